@@ -1,0 +1,153 @@
+"""Replay a stored table as a stream, in arrival order, for backfills and tests.
+
+A live job reads a broker; to rerun it over a table of past messages the
+rows must arrive in their original order and in small enough steps that the
+event-time watermark moves as it did live.  :func:`stage_replay` cuts the
+table into slices by arrival time and writes one Parquet file per slice;
+:func:`replay_stream` reads them with Spark's file source, one file per
+micro-batch, in slice order.  The file source records what it has read in
+the query checkpoint, so a restarted query continues where it stopped.
+
+Slices follow the progress of event time rather than the clock: arrival
+minutes are grouped while the largest event time seen so far stays within
+one slice length, so a stretch with only late arrivals becomes one batch,
+while every batch raises the largest event time by at most about a slice.
+
+Ending the replay, an optional end-of-input row with the greatest possible
+event time moves the watermark past every window, so windows still open at
+the end of the table are emitted, as when a live stream is drained.  Jobs
+drop that row right after the watermark (:func:`drop_end_of_input`).
+"""
+
+from __future__ import annotations
+
+import time
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+END_OF_INPUT = "end_of_input"
+SLICE = "slice"
+# Largest number of arrival buckets planned on the driver.
+MAX_BUCKETS = 2_000_000
+
+
+@dataclass(frozen=True)
+class Replay:
+    """A staged replay: its folder, row schema and number of slices."""
+
+    path: str
+    schema: StructType
+    slices: int
+
+
+def stage_replay(
+    frame: DataFrame,
+    folder: str,
+    arrival: str,
+    progress_ms: Column,
+    slice_minutes: float = 5.0,
+    bucket_seconds: int = 60,
+    end_row: dict | None = None,
+) -> Replay:
+    """Write ``frame`` under ``folder`` as arrival-ordered slices.
+
+    ``arrival`` is the timestamp column giving arrival order; ``progress_ms``
+    the event time (epoch ms, may be null) that drives the watermark.  With
+    ``end_row`` (column values of a final row, typically carrying a far
+    future event time) an end-of-input slice is added.
+    """
+    spark = frame.sparkSession
+    bucket_us = int(bucket_seconds * 1_000_000)
+    slice_ms = int(slice_minutes * 60_000)
+    bucket = F.floor(F.unix_micros(F.col(arrival)) / F.lit(bucket_us)).cast("long")
+    tagged = frame.withColumn("_bucket", bucket).withColumn("_progress", progress_ms.cast("long"))
+
+    # One row per arrival bucket: a table bounded by the time span, not the data.
+    per_bucket = tagged.groupBy("_bucket").agg(F.max("_progress").alias("_top"))
+    buckets = per_bucket.count()
+    if buckets > MAX_BUCKETS:
+        raise ValueError(f"{buckets} arrival buckets; use a larger bucket_seconds")
+    so_far = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plan = per_bucket.withColumn("_seen", F.max("_top").over(so_far)).withColumn(
+        "_step", F.coalesce(F.floor(F.col("_seen") / F.lit(slice_ms)), F.lit(-(2**62))).cast("long")
+    )
+    # Dense slice numbers in arrival order.
+    plan = plan.withColumn(SLICE, F.dense_rank().over(Window.orderBy("_step")) - 1).select(
+        "_bucket", SLICE
+    )
+    slices = plan.agg(F.max(SLICE)).first()[0]
+    slices = 0 if slices is None else int(slices) + 1
+
+    staged = tagged.join(F.broadcast(plan), "_bucket").drop("_bucket", "_progress")
+    staged.repartition(SLICE).write.mode("errorifexists").partitionBy(SLICE).parquet(folder)
+
+    schema = StructType(
+        [*frame.schema.fields, StructField(END_OF_INPUT, BooleanType()), StructField(SLICE, LongType())]
+    )
+    if end_row is not None:
+        row = {f.name: None for f in frame.schema.fields}
+        row.update(end_row)
+        marker = spark.createDataFrame(
+            [tuple(row[f.name] for f in frame.schema.fields)], frame.schema
+        ).withColumn(END_OF_INPUT, F.lit(True))
+        marker.coalesce(1).write.mode("append").parquet(f"{folder}/{SLICE}={slices}")
+        slices += 1
+    _order_files(spark, folder)
+    return Replay(folder, schema, slices)
+
+
+def _order_files(spark: SparkSession, folder: str) -> None:
+    """Give slice files increasing modification times, the file source's order."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{SLICE}="):
+            number = int(name.split("=", 1)[1])
+            for child in fs.listStatus(status.getPath()):
+                if child.getPath().getName().endswith(".parquet"):
+                    found.append((number, child.getPath()))
+    base = int(time.time() * 1000) - 1000 * (len(found) + 1)
+    for i, (_, path) in enumerate(sorted(found, key=lambda item: (item[0], item[1].getName()))):
+        fs.setTimes(path, base + 1000 * i, -1)
+
+
+def replay_stream(spark: SparkSession, replay: Replay) -> DataFrame:
+    """Stream the staged slices, one file (one slice) per micro-batch."""
+    return (
+        spark.readStream.schema(replay.schema)
+        .option("maxFilesPerTrigger", 1)
+        .option("maxFileAge", "36500d")
+        .parquet(replay.path)
+        .withColumn(END_OF_INPUT, F.coalesce(F.col(END_OF_INPUT), F.lit(False)))
+        .drop(SLICE)
+    )
+
+
+def drop_end_of_input(stream: DataFrame) -> DataFrame:
+    """Remove the end-of-input row of a replay; a no-op for other streams."""
+    if END_OF_INPUT in stream.columns:
+        return stream.where(~F.col(END_OF_INPUT)).drop(END_OF_INPUT)
+    return stream
+
+
+def run_to_end(query, poll_seconds: float = 0.2, timeout_seconds: float | None = None) -> None:
+    """Wait until a query has consumed everything available, then stop it."""
+    query.processAllAvailable()
+    query.stop()
+
+
+__all__ = [
+    "END_OF_INPUT",
+    "Replay",
+    "drop_end_of_input",
+    "replay_stream",
+    "run_to_end",
+    "stage_replay",
+]
