@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
+import shutil
 import tempfile
 import uuid
 
@@ -14,11 +16,34 @@ SESSION_TIME_ZONE = "UTC"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the session settings every job relies on."""
+    """Apply the session settings every job relies on and ship the package."""
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    ship_package(spark)
     return spark
 
 
+_shipped: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (pandas UDFs, mapInPandas).
+
+    The package is zipped once per Spark context into a fresh folder under
+    the checkpoint root and added with ``addPyFile``, so executors need no
+    separate installation.
+    """
+    context = spark.sparkContext
+    if id(context) in _shipped:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = tempfile.mkdtemp(prefix="scoreline-package-")
+    archive = shutil.make_archive(
+        os.path.join(target, "scoreline"), "zip", os.path.dirname(package_dir), "scoreline"
+    )
+    context.addPyFile(archive)
+    _shipped.add(id(context))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

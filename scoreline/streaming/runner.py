@@ -1,0 +1,75 @@
+"""Run a streaming job over a stored table, from its first row to its last.
+
+The table is replayed in arrival order (:mod:`scoreline.sources.replay`),
+the job of :mod:`scoreline.streaming` runs until the replay is consumed, and
+its output folder is returned.  Outputs and checkpoints live in fresh
+folders under the session's checkpoint folder.  Used for backfills through
+the live code path and to test the live jobs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from scoreline.operators.messages import attribute_millis
+from scoreline.session import configure, fresh_folder
+from scoreline.sources import read_table
+from scoreline.sources.replay import Replay, replay_stream, stage_replay
+
+# Event time of the end-of-input row: the last millisecond of year 9999.
+END_OF_TIME_MS = 253402300799999
+DEFAULT_SLICE_MINUTES = 5.0
+
+_staged: dict[tuple, Replay] = {}
+
+
+def message_replay(
+    spark: SparkSession, data_dir: str, slice_minutes: float = DEFAULT_SLICE_MINUTES
+) -> Replay:
+    """``game_messages`` staged in publish-time order, ending with an end-of-input row."""
+    configure(spark)
+    key = ("game_messages", data_dir, slice_minutes, id(spark))
+    if key not in _staged:
+        messages = read_table(spark, data_dir, "game_messages")
+        _staged[key] = stage_replay(
+            messages,
+            fresh_folder(spark, "replay-game-messages"),
+            arrival="publish_time",
+            progress_ms=attribute_millis(F.col("attributes")),
+            slice_minutes=slice_minutes,
+            end_row={"attributes": {"timestamp_ms": str(END_OF_TIME_MS)}},
+        )
+    return _staged[key]
+
+
+def log_replay(spark: SparkSession, data_dir: str, slice_minutes: float = 60.0) -> Replay:
+    """``backend_logs`` staged in publish-time order."""
+    configure(spark)
+    key = ("backend_logs", data_dir, slice_minutes, id(spark))
+    if key not in _staged:
+        logs = read_table(spark, data_dir, "backend_logs")
+        _staged[key] = stage_replay(
+            logs,
+            fresh_folder(spark, "replay-backend-logs"),
+            arrival="publish_time",
+            progress_ms=F.unix_millis(F.col("publish_time")),
+            slice_minutes=slice_minutes,
+        )
+    return _staged[key]
+
+
+def run_on_replay(spark: SparkSession, replay: Replay, start, name: str, **options) -> str:
+    """Start a job on a replay, wait until it has read everything, return its output folder."""
+    output = fresh_folder(spark, f"{name}-output")
+    checkpoint = fresh_folder(spark, f"{name}-checkpoint")
+    query = start(replay_stream(spark, replay), output, checkpoint, **options)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"{name} failed: {query.exception()}")
+    return output
+
+
