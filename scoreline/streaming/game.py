@@ -9,12 +9,14 @@ adding duplicates; together with the checkpoint this gives exactly-once
 results across restarts.  ``read_*`` functions turn an output folder into
 the job's final result.
 
-Watermarks.  A window job sets its watermark on the *window end* column, not
-on the raw event time: Spark then drops an event exactly when the watermark
-has passed its window end (plus the allowed lateness), and the message-id
-de-duplication, keyed by (message_id, window end), forgets ids on the same
-schedule.  Jobs without windows de-duplicate under a watermark on the
-broker's publish time, which never drops an event.
+Watermarks.  A window job sets its watermark on the event time, with the
+allowed lateness plus the slack as delay, and then works on the ``window``
+column only: Spark's late-row filter and state eviction then both compare
+the *window end* with the watermark, so an event is dropped exactly when the
+watermark has passed its window end, and the message-id de-duplication,
+keyed by (message_id, window), forgets ids on the same schedule.  Jobs
+without windows de-duplicate under a watermark on the broker's publish
+time, which never drops an event.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from scoreline.functions import local_label
 from scoreline.operators import scoring
-from scoreline.operators.messages import parse_game_messages, window_end
+from scoreline.operators.messages import parse_game_messages
 from scoreline.sources.replay import END_OF_INPUT, drop_end_of_input
 
 # Copies of a redelivered message arrive within this publish-time delay.
@@ -69,23 +71,23 @@ def unique_messages(stream: DataFrame) -> DataFrame:
 def windowed_events(
     stream: DataFrame, length_minutes: int, lateness_minutes: int, slack_minutes: int
 ) -> DataFrame:
-    """Accepted, de-duplicated events with ``window_end``, under a window-end watermark.
+    """Accepted, de-duplicated events with a ``window`` column, event time dropped.
 
     An event is dropped once the watermark (largest event time read minus
-    the slack) has passed its window end plus the lateness.
+    lateness and slack) has passed its window end.
     """
     parsed = parse_game_messages(stream)
     keep = F.col("accepted")
     if END_OF_INPUT in parsed.columns:
         keep = keep | F.col(END_OF_INPUT)
-    timed = parsed.where(keep).withColumn("window_end", window_end(F.col("event_time"), length_minutes))
     delay = f"{lateness_minutes + slack_minutes} minutes"
-    watermarked = drop_end_of_input(timed.withWatermark("window_end", delay))
-    return watermarked.dropDuplicates(["message_id", "window_end"])
+    watermarked = drop_end_of_input(parsed.where(keep).withWatermark("event_time", delay))
+    windowed = watermarked.withColumn("window", F.window("event_time", f"{length_minutes} minutes"))
+    return windowed.drop("event_time").dropDuplicates(["message_id", "window"])
 
 
-def _window_start(length_minutes: int):
-    return F.col("window_end") - F.make_dt_interval(mins=F.lit(length_minutes))
+def _window_start(length_minutes: int = 0):
+    return F.col("window.start")
 
 
 # ---------------------------------------------------------------- ingestion
@@ -165,14 +167,30 @@ def start_team_leaderboard(
     window end and ``LATE`` after.  Windows expire at end + lateness.
     """
     events = windowed_events(stream, window_minutes, lateness_minutes, slack_minutes)
-    totals = events.groupBy("team", "window_end").agg(F.sum(F.col("score").cast("long")).alias("total_score"))
+    totals = events.groupBy("team", "window").agg(F.sum(F.col("score").cast("long")).alias("total_score"))
     holder: dict = {}
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        # The window closed once the largest event time read before this
+        # batch, minus the slack, reached its end.  The previous batch's
+        # progress holds that maximum; Spark's own watermark trails it by the
+        # lateness as well.
         progress = holder["query"].lastProgress if "query" in holder else None
-        mark = ((progress or {}).get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
-        watermark = F.to_timestamp(F.lit(mark.replace("T", " ").rstrip("Z")))
-        timing = F.when(F.col("window_end") > watermark, F.lit("EARLY")).otherwise(F.lit("LATE"))
+        times = (progress or {}).get("eventTime") or {}
+        marks = [
+            F.to_timestamp(F.lit(times["watermark"].replace("T", " ").rstrip("Z")))
+            + F.make_dt_interval(mins=F.lit(lateness_minutes))
+            if "watermark" in times
+            else F.lit(None).cast("timestamp"),
+            F.to_timestamp(F.lit(times["max"].replace("T", " ").rstrip("Z")))
+            - F.make_dt_interval(mins=F.lit(slack_minutes))
+            if "max" in times
+            else F.lit(None).cast("timestamp"),
+        ]
+        closed_at = F.coalesce(F.greatest(*marks), F.lit(None).cast("timestamp"))
+        timing = F.when(
+            closed_at.isNull() | (F.col("window.end") > closed_at), F.lit("EARLY")
+        ).otherwise(F.lit("LATE"))
         start = _window_start(window_minutes)
         return batch.select(
             "team",
@@ -221,12 +239,12 @@ def start_clean_team_scores(
     ``<output>/../<name>_spammers`` as the job's metric.
     """
     events = windowed_events(stream, window_minutes, 0, slack_minutes)
-    per_user_team = events.groupBy("window_end", "user", "team").agg(
+    per_user_team = events.groupBy("window", "user", "team").agg(
         F.sum(F.col("score").cast("long")).alias("total_score")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("window_start", _window_start(window_minutes)).drop("window_end").persist()
+        rows = batch.withColumn("window_start", _window_start(window_minutes)).drop("window").persist()
         try:
             flagged = scoring.spammers_per_window(rows)
             flagged.write.mode("overwrite").parquet(f"{output}_spammers/batch={batch_id}")
@@ -393,8 +411,7 @@ def start_windowed_team_milestones(
         "message_id",
         "publish_time",
         "score",
-        F.unix_millis("window_end").alias("window_end_ms"),
-        "window_end",
+        F.unix_millis(F.col("window.end")).alias("window_end_ms"),
     )
     emitted = keyed.groupBy("team", "window_start").applyInPandasWithState(
         _milestone_function(threshold, True),
@@ -443,14 +460,13 @@ def start_archive_windows(
     keep = F.col("event_time").isNotNull()
     if END_OF_INPUT in timed.columns:
         keep = keep | F.col(END_OF_INPUT)
-    timed = timed.where(keep).withColumn("window_end", window_end(F.col("event_time"), window_minutes))
-    events = drop_end_of_input(timed.withWatermark("window_end", f"{slack_minutes} minutes"))
-    unique = events.dropDuplicates(["message_id", "window_end"])
+    events = drop_end_of_input(timed.where(keep).withWatermark("event_time", f"{slack_minutes} minutes"))
+    windowed = events.withColumn("window", F.window("event_time", f"{window_minutes} minutes"))
+    unique = windowed.drop("event_time").dropDuplicates(["message_id", "window"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        start = _window_start(window_minutes)
         rows = batch.select(
-            window_folder(start, F.col("window_end")).alias("window"),
+            window_folder(F.col("window.start"), F.col("window.end")).alias("window"),
             F.lit(batch_id).alias("batch"),
             F.col("value"),
         )
