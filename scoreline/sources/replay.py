@@ -21,6 +21,7 @@ drop that row right after the watermark (:func:`drop_end_of_input`).
 
 from __future__ import annotations
 
+import datetime
 import time
 from dataclasses import dataclass
 
@@ -93,8 +94,12 @@ def stage_replay(
         marker = spark.createDataFrame(
             [tuple(row[f.name] for f in frame.schema.fields)], frame.schema
         ).withColumn(END_OF_INPUT, F.lit(True))
-        marker.coalesce(1).write.mode("append").parquet(f"{folder}/{SLICE}={slices}")
-        slices += 1
+        # Two end-of-input batches: the first moves the watermark to the end
+        # of time, the second lets every stateful operator evict with it
+        # (Spark drops late rows by the previous batch's watermark).
+        for _ in range(2):
+            marker.coalesce(1).write.mode("append").parquet(f"{folder}/{SLICE}={slices}")
+            slices += 1
     _order_files(spark, folder)
     return Replay(folder, schema, slices)
 
@@ -130,17 +135,22 @@ def replay_stream(spark: SparkSession, replay: Replay) -> DataFrame:
     )
 
 
-def drop_end_of_input(stream: DataFrame) -> DataFrame:
-    """Remove the end-of-input row of a replay; a no-op for other streams."""
-    if END_OF_INPUT in stream.columns:
-        return stream.where(~F.col(END_OF_INPUT)).drop(END_OF_INPUT)
-    return stream
+def drop_end_of_input(stream: DataFrame, event_time: str | None = None) -> DataFrame:
+    """Remove the end-of-input row of a replay; a no-op for other streams.
+
+    Call it right after ``withWatermark`` and name the watermark column: the
+    condition then refers to it, so the optimizer cannot push the filter
+    below the watermark, which must still see the row.
+    """
+    if END_OF_INPUT not in stream.columns:
+        return stream
+    keep = ~F.col(END_OF_INPUT)
+    if event_time is not None:
+        keep = keep | (F.col(event_time) < F.lit(_BEFORE_ALL_TIME))
+    return stream.where(keep).drop(END_OF_INPUT)
 
 
-def run_to_end(query, poll_seconds: float = 0.2, timeout_seconds: float | None = None) -> None:
-    """Wait until a query has consumed everything available, then stop it."""
-    query.processAllAvailable()
-    query.stop()
+_BEFORE_ALL_TIME = datetime.datetime(1, 1, 1)
 
 
 __all__ = [
@@ -148,6 +158,5 @@ __all__ = [
     "Replay",
     "drop_end_of_input",
     "replay_stream",
-    "run_to_end",
     "stage_replay",
 ]

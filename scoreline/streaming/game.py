@@ -9,6 +9,10 @@ adding duplicates; together with the checkpoint this gives exactly-once
 results across restarts.  ``read_*`` functions turn an output folder into
 the job's final result.
 
+Spark decides lateness with the watermark of the previous micro-batch, so a
+late event is dropped up to two triggers' worth of event-time progress after
+the watermark passed its window; keep triggers short against the lateness.
+
 Watermarks.  A window job sets its watermark on the event time, with the
 allowed lateness plus the slack as delay, and then works on the ``window``
 column only: Spark's late-row filter and state eviction then both compare
@@ -81,7 +85,7 @@ def windowed_events(
     if END_OF_INPUT in parsed.columns:
         keep = keep | F.col(END_OF_INPUT)
     delay = f"{lateness_minutes + slack_minutes} minutes"
-    watermarked = drop_end_of_input(parsed.where(keep).withWatermark("event_time", delay))
+    watermarked = drop_end_of_input(parsed.where(keep).withWatermark("event_time", delay), "event_time")
     windowed = watermarked.withColumn("window", F.window("event_time", f"{length_minutes} minutes"))
     return windowed.drop("event_time").dropDuplicates(["message_id", "window"])
 
@@ -287,7 +291,7 @@ def start_mean_session_length(
     if END_OF_INPUT in parsed.columns:
         keep = keep | F.col(END_OF_INPUT)
     events = drop_end_of_input(
-        parsed.where(keep).withWatermark("event_time", f"{slack_minutes} minutes")
+        parsed.where(keep).withWatermark("event_time", f"{slack_minutes} minutes"), "event_time"
     ).dropDuplicates(["message_id", "event_time"])
     gap = f"{gap_minutes * 60 * 1_000_000 - 1} microseconds"
     found = events.groupBy("user", F.session_window("event_time", gap)).agg(F.count(F.lit(1)).alias("events"))
@@ -412,6 +416,7 @@ def start_windowed_team_milestones(
         "publish_time",
         "score",
         F.unix_millis(F.col("window.end")).alias("window_end_ms"),
+        "window",
     )
     emitted = keyed.groupBy("team", "window_start").applyInPandasWithState(
         _milestone_function(threshold, True),
@@ -460,7 +465,9 @@ def start_archive_windows(
     keep = F.col("event_time").isNotNull()
     if END_OF_INPUT in timed.columns:
         keep = keep | F.col(END_OF_INPUT)
-    events = drop_end_of_input(timed.where(keep).withWatermark("event_time", f"{slack_minutes} minutes"))
+    events = drop_end_of_input(
+        timed.where(keep).withWatermark("event_time", f"{slack_minutes} minutes"), "event_time"
+    )
     windowed = events.withColumn("window", F.window("event_time", f"{window_minutes} minutes"))
     unique = windowed.drop("event_time").dropDuplicates(["message_id", "window"])
 

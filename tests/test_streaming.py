@@ -41,8 +41,8 @@ def script():
         if 60 <= minute < 120:
             rows.append(_message(i, minute, minute, "spam_blue", "blue", 90))
             i += 1
-    # Late but allowed for the leaderboard (window 0:00 ends 1:00; read at max 1:30).
-    rows.append(_message(i, 10, 90, "u1_red", "red", 40))
+    # Late but allowed for the leaderboard (window 0:00 ends 1:00; read at max 1:50).
+    rows.append(_message(i, 10, 110, "u1_red", "red", 40))
     # Far too late (window 0:00 expires at 3:00; read at max 3:50).
     rows.append(_message(i + 1, 5, 230, "u3_blue", "blue", 70))
     # Bad payload and bad attribute.
