@@ -10,8 +10,9 @@ table in one task:
    time per bucket is a small aggregate, one row per bucket.
 2. A running maximum over the bucket rows gives, for every bucket, the
    largest event time of all earlier buckets.  The bucket table grows with
-   the time span, not with the data, and its size is checked before it is
-   broadcast.
+   the time span, not with the data; it is joined back without a hint, so
+   adaptive execution broadcasts it when its measured size allows and
+   falls back to a sort-merge join otherwise.
 3. Within a bucket, a window ordered by arrival adds the largest event time
    of the earlier rows of the same bucket.
 """
@@ -22,8 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 1
-# Largest number of arrival buckets broadcast to every task.
-MAX_BROADCAST_BUCKETS = 5_000_000
 
 
 def with_seen_max(
@@ -44,9 +43,6 @@ def with_seen_max(
         "_bucket", F.floor(F.unix_micros(F.col(arrival)) / F.lit(bucket_us)).cast("long")
     )
     tops = bucketed.groupBy("_bucket").agg(F.max(event_ms).alias("_top"))
-    count = tops.count()
-    if count > MAX_BROADCAST_BUCKETS:
-        raise ValueError(f"{count} arrival buckets; use a larger bucket_seconds")
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = tops.select("_bucket", F.max("_top").over(earlier).alias("_prior"))
     in_bucket = (
@@ -55,7 +51,7 @@ def with_seen_max(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        bucketed.join(F.broadcast(prior), "_bucket")
+        bucketed.join(prior, "_bucket")
         .withColumn(name, _greatest(F.col("_prior"), F.max(event_ms).over(in_bucket)))
         .drop("_bucket", "_prior")
     )

@@ -19,7 +19,7 @@ from scoreline.operators.milestones import DEFAULT_THRESHOLD, running_milestones
 from scoreline.operators.sessions import sessions, sessions_by_end_window
 from scoreline.session import configure
 from scoreline.sinks import append_checked, write_lines, write_windowed_lines
-from scoreline.sources import read_table
+from scoreline.sources import read_table, spread
 
 MINUTE_MS = 60 * 1000
 # Default time range of the hourly report, as Pacific local minutes.
@@ -40,7 +40,7 @@ APPENDED_SCHEMA = StructType(
 
 def _parsed(spark: SparkSession, data_dir: str, observation: Observation | str | None) -> DataFrame:
     configure(spark)
-    lines = read_table(spark, data_dir, "game_lines")
+    lines = spread(read_table(spark, data_dir, "game_lines"), "value")
     return ev.observe_parse(ev.parse_game_lines(lines), observation)
 
 
@@ -227,7 +227,7 @@ def backfill_team_milestones(
     depend on file order.
     """
     configure(spark)
-    parsed = ev.parse_game_lines(read_table(spark, data_dir, "game_lines"))
+    parsed = ev.parse_game_lines(spread(read_table(spark, data_dir, "game_lines"), "value"))
     events = ev.accepted_events(parsed, keep=["value"])
     found = running_milestones(events, threshold=threshold, order=["value"])
     return found.select("team", "event_time", "total_score")

@@ -11,7 +11,7 @@ from scoreline.operators import bags, words
 from scoreline.functions import whole_match
 from scoreline.session import configure
 from scoreline.sinks import write_lines, write_windowed_lines
-from scoreline.sources import read_table
+from scoreline.sources import read_table, spread
 
 # Words kept by the filtered count unless another pattern is given.
 DEFAULT_PATTERN = "Flourish|stomach"
@@ -20,7 +20,7 @@ WINDOW_MINUTES = 10
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, data_dir, "text_lines")
+    return spread(read_table(spark, data_dir, "text_lines"), "value")
 
 
 def word_count(

@@ -1,5 +1,5 @@
 """Readers for the input tables and replays of tables as streams."""
 
-from scoreline.sources.tables import read_table, table_path
+from scoreline.sources.tables import read_table, spread, table_path
 
-__all__ = ["read_table", "table_path"]
+__all__ = ["read_table", "spread", "table_path"]
