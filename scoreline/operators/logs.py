@@ -2,7 +2,7 @@
 
 Spark's JSON readers are lenient -- ``try_parse_json`` accepts trailing text
 and ``from_json`` accepts single quotes and ``NaN`` -- so the validity gate is
-Python's standard ``json`` parser, run over Arrow batches in a pandas UDF.
+Python's standard ``json`` parser, run over Arrow batches with ``mapInPandas``.
 Everything after the gate (routing, key removal) is built-in Spark SQL.
 """
 
@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # JSON white space allowed around a message.
 JSON_SPACE = " \t\n\r"
@@ -57,15 +56,21 @@ def json_object_problem(text: str | None) -> str | None:
     return None
 
 
-@F.pandas_udf(StringType())
-def json_problem(values: pd.Series) -> pd.Series:
-    """Vectorised :func:`json_object_problem` over a batch of messages."""
-    return values.map(json_object_problem)
+def classify_json(logs: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``error`` (null for a valid object) and ``record`` (the trimmed object text).
 
+    The check runs in ``mapInPandas`` over Arrow batches.  Being a plan
+    barrier, it is evaluated once per message even when later filters test
+    ``error`` in several places; a scalar pandas UDF would be re-run for
+    every filter Catalyst pushes below its projection.
+    """
+    schema = StructType([*logs.schema.fields, StructField("error", StringType())])
 
-def classify_json(logs: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``error`` (null for a valid object) and ``record`` (the trimmed object text)."""
-    checked = logs.withColumn("error", json_problem(F.col(value)))
+    def check(batches):
+        for batch in batches:
+            yield batch.assign(error=batch[value].map(json_object_problem))
+
+    checked = logs.mapInPandas(check, schema)
     return checked.withColumn(
         "record", F.when(F.col("error").isNull(), F.btrim(F.col(value), F.lit(JSON_SPACE)))
     )

@@ -16,9 +16,14 @@ from scoreline.sources import read_table
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct message of ``backend_logs``."""
+    """One row per distinct message of ``backend_logs``.
+
+    Rows sharing a message id are identical copies, so a plain ``distinct``
+    removes them; unlike keeping the first row per id, it aggregates on the
+    map side before the shuffle.
+    """
     configure(spark)
-    return read_table(spark, data_dir, "backend_logs").dropDuplicates(["message_id"])
+    return read_table(spark, data_dir, "backend_logs").select("message_id", "publish_time", "value").distinct()
 
 
 def json_logs(spark: SparkSession, data_dir: str) -> DataFrame:
