@@ -73,3 +73,46 @@ def run_on_replay(spark: SparkSession, replay: Replay, start, name: str, **optio
     return output
 
 
+
+
+def run_until_watermark_end(
+    spark: SparkSession,
+    replay: Replay,
+    start,
+    name: str,
+    settle_batches: int = 3,
+    timeout_seconds: float = 3600.0,
+    **options,
+) -> str:
+    """Like :func:`run_on_replay`, for jobs that keep running timer batches.
+
+    A processing-time stateful job never reports itself idle, so this waits
+    until the end-of-input row has moved the watermark to the end of time
+    and a few more batches have fired the remaining timers, then stops it.
+    """
+    import time
+
+    output = fresh_folder(spark, f"{name}-output")
+    checkpoint = fresh_folder(spark, f"{name}-checkpoint")
+    query = start(replay_stream(spark, replay), output, checkpoint, **options)
+    deadline = time.monotonic() + timeout_seconds
+    finished_at = None
+    try:
+        while query.isActive and time.monotonic() < deadline:
+            query.awaitTermination(0.5)
+            progress = query.lastProgress
+            if not progress:
+                continue
+            mark = (progress.get("eventTime") or {}).get("watermark", "")
+            if finished_at is None and mark.startswith("9999"):
+                finished_at = progress["batchId"]
+            if finished_at is not None and progress["batchId"] >= finished_at + settle_batches:
+                break
+        else:
+            if query.isActive:
+                raise TimeoutError(f"{name} did not finish within {timeout_seconds} s")
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(f"{name} failed: {query.exception()}")
+    return output

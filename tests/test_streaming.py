@@ -16,7 +16,8 @@ from scoreline.session import fresh_folder
 from scoreline.sources.replay import stage_replay
 from scoreline.streaming import game as live
 from scoreline.streaming import logs as live_logs
-from scoreline.streaming.runner import END_OF_TIME_MS, run_on_replay
+from scoreline.streaming import panes as labelled
+from scoreline.streaming.runner import END_OF_TIME_MS, run_on_replay, run_until_watermark_end
 
 BASE = dt.datetime(2026, 10, 31)
 SCHEMA = "message_id string, publish_time timestamp, attributes map<string,string>, value string"
@@ -89,6 +90,15 @@ def test_team_leaderboard(spark, game_dir, replay):
     assert panes.where(F.col("timing") == "LATE").count() >= 1
 
 
+def test_labelled_team_panes(spark, game_dir, replay):
+    out = run_until_watermark_end(spark, replay, labelled.start_team_panes, "panes", timeout_seconds=600)
+    got = labelled.read_final_panes(spark, out).select("team", "window_start", "total_score")
+    want = streams.team_leaderboard(spark, game_dir).select("team", "window_start", "total_score")
+    same(got, want)
+    timings = {r.timing for r in spark.read.parquet(out).select("timing").distinct().collect()}
+    assert {"ON_TIME", "LATE"} <= timings
+
+
 def test_user_leaderboard(spark, game_dir, replay):
     out = run_on_replay(spark, replay, live.start_user_leaderboard, "user")
     same(
