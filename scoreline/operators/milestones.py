@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_THRESHOLD = 5000
-DEFAULT_BUCKET_MS = 60 * 60 * 1000
+# Time bucket of the ordered pass.  One bucket of the busiest team is one
+# task's sort; the per-(team, bucket) offset table grows as buckets shrink,
+# and stays small (teams x buckets) either way.
+DEFAULT_BUCKET_MS = 60 * 1000
 
 
 def passes_multiple(old: str, new: str, threshold: int) -> Column:

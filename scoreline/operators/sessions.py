@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 MINUTE_MS = 60 * 1000
 DEFAULT_GAP_MS = 5 * MINUTE_MS
-DEFAULT_BUCKET_MS = 60 * MINUTE_MS
+# Time bucket of the ordered pass.  One bucket of the busiest user is one
+# task's sort, so at large scale pick it so that this fits a task; smaller
+# buckets only grow the per-(user, bucket) carry tables.
+DEFAULT_BUCKET_MS = 15 * MINUTE_MS
 
 
 def sessions(

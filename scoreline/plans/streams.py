@@ -270,7 +270,7 @@ def team_milestones(spark: SparkSession, data_dir: str, threshold: int = 5000) -
     """Messages at which a team's running total, in arrival order, passes a multiple."""
     events = message_events(spark, data_dir).withColumn("arrival_us", F.unix_micros("publish_time"))
     found = running_milestones(
-        events, threshold=threshold, order=["message_id"], time_ms="arrival_us", bucket_ms=3_600_000_000
+        events, threshold=threshold, order=["message_id"], time_ms="arrival_us", bucket_ms=60_000_000
     )
     return found.select("message_id", "team", "total_score", F.current_timestamp().alias("processing_time"))
 
@@ -292,7 +292,7 @@ def windowed_team_milestones(
         order=["message_id"],
         key=["team", "window_start_ms"],
         time_ms="arrival_us",
-        bucket_ms=3_600_000_000,
+        bucket_ms=60_000_000,
     )
     return found.select(
         "message_id",
