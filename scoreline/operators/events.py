@@ -28,6 +28,10 @@ def parse_game_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add the parsed event columns and an ``accepted`` flag to every line.
 
     Rows are never dropped here, so accepted plus rejected equals the input.
+    The fields are produced by a one-element ``inline`` (a generator), so a
+    later filter on ``accepted`` stays above it: Catalyst would otherwise
+    inline the parsing into the filter, evaluating it twice, and push it
+    below any repartition that spreads the lines over more tasks.
     """
     parts = _fields(F.col(value))
 
@@ -36,18 +40,23 @@ def parse_game_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
     score = parse_int32(field(2))
     millis = parse_int64(field(3))
+    parsed = F.struct(
+        F.size(parts).alias("fields"),
+        field(0).alias("user"),
+        field(1).alias("team"),
+        score.alias("score"),
+        millis.alias("timestamp_ms"),
+    )
     accepted = F.coalesce(
-        (F.size(parts) >= 4) & score.isNotNull() & millis.isNotNull(), F.lit(False)
+        (F.col("fields") >= 4) & F.col("score").isNotNull() & F.col("timestamp_ms").isNotNull(),
+        F.lit(False),
+    )
+    return (
+        lines.select("*", F.inline(F.array(parsed)))
+        .withColumn("accepted", accepted)
+        .drop("fields")
+        .withColumn("event_time", millis_to_instant(F.col("timestamp_ms")))
     )
-    return lines.withColumns(
-        {
-            "user": field(0),
-            "team": field(1),
-            "score": score,
-            "timestamp_ms": millis,
-            "accepted": accepted,
-        }
-    ).withColumn("event_time", millis_to_instant(F.col("timestamp_ms")))
 
 
 def observe_parse(parsed: DataFrame, observation: Observation | str | None) -> DataFrame:
