@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from scoreline.functions import local_label, millis_to_instant
 from scoreline.operators import scoring
 from scoreline.operators.arrival import counted_before, with_seen_max
-from scoreline.operators.messages import attribute_millis, parse_game_messages
+from scoreline.operators.messages import TIME_ATTRIBUTE, TIME_TEXT, message_millis, parse_game_messages
 from scoreline.operators.milestones import running_milestones
 from scoreline.operators.sessions import sessions, sessions_by_end_window
 from scoreline.plans import logs as log_jobs
-from scoreline.session import configure
-from scoreline.sources import read_table
+from scoreline.session import configure, materialize
+from scoreline.sources import read_table, table_path
 
 MINUTE_MS = 60_000
 EVENT_COLUMNS = ["message_id", "user", "team", "score", "timestamp_ms", "event_time"]
@@ -33,9 +33,20 @@ USER_REFRESH_MINUTES = 10
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per message id of ``game_messages`` (redelivered copies are identical)."""
+    """One row per message id of ``game_messages``: id, publish time, payload, time attribute.
+
+    Redelivered copies are identical rows, so a ``distinct`` over the columns
+    the jobs use removes them with a map-side hash aggregate; only the time
+    attribute is kept from the attribute map, which cannot be a grouping key.
+    """
     configure(spark)
-    return read_table(spark, data_dir, "game_messages").dropDuplicates(["message_id"])
+    table = read_table(spark, data_dir, "game_messages")
+    return table.select(
+        "message_id",
+        "publish_time",
+        "value",
+        F.try_element_at(F.col("attributes"), F.lit(TIME_ATTRIBUTE)).alias(TIME_TEXT),
+    ).distinct()
 
 
 def message_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +57,34 @@ def message_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_staged_events: dict[tuple, DataFrame] = {}
+
+
+def seen_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted events with ``seen_ms``, the largest event time read before each.
+
+    Every live-job result starts from this table, so it is computed once per
+    session and input table and kept as Parquet under the checkpoint root;
+    the jobs then read only the columns they need.
+    """
+    key = (id(spark.sparkContext), data_dir, _table_version(spark, data_dir, "game_messages"))
+    if key not in _staged_events:
+        events = with_seen_max(message_events(spark, data_dir)).drop("value")
+        _staged_events[key] = materialize(events, "seen-events")
+    return _staged_events[key]
+
+
+def _table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Size and modification time of a table, so a replaced table is staged again."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path)
+    modified = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (status.getLength(), status.getFileCount(), modified.getModificationTime())
+
+
 def _seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_seen_max(message_events(spark, data_dir))
+    return seen_events(spark, data_dir)
 
 
 def _windowed(frame: DataFrame, minutes: int) -> DataFrame:
@@ -58,7 +95,7 @@ def _windowed(frame: DataFrame, minutes: int) -> DataFrame:
 
 def ingest_game_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events of accepted messages, one per message id, timed by their attribute."""
-    return message_events(spark, data_dir).select(*EVENT_COLUMNS)
+    return _seen(spark, data_dir).select(*EVENT_COLUMNS)
 
 
 def rejected_game_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +106,13 @@ def rejected_game_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time total per user over every accepted event; nothing is too late."""
-    totals = scoring.sum_scores(message_events(spark, data_dir), "user")
+    totals = scoring.sum_scores(_seen(spark, data_dir), "user")
     return totals.withColumn("processing_time", F.current_timestamp())
 
 
 def user_leaderboard_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refresh: users with new events in each 10-minute arrival period, full totals."""
-    events = message_events(spark, data_dir)
+    events = _seen(spark, data_dir)
     period_us = USER_REFRESH_MINUTES * MINUTE_MS * 1000
     period = F.floor(F.unix_micros("publish_time") / F.lit(period_us)).cast("long")
     per_period = events.groupBy("user", period.alias("period")).agg(
@@ -268,7 +305,7 @@ def game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_milestones(spark: SparkSession, data_dir: str, threshold: int = 5000) -> DataFrame:
     """Messages at which a team's running total, in arrival order, passes a multiple."""
-    events = message_events(spark, data_dir).withColumn("arrival_us", F.unix_micros("publish_time"))
+    events = _seen(spark, data_dir).withColumn("arrival_us", F.unix_micros("publish_time"))
     found = running_milestones(
         events, threshold=threshold, order=["message_id"], time_ms="arrival_us", bucket_ms=60_000_000
     )
@@ -307,7 +344,8 @@ def archive_stream_windows(
     spark: SparkSession, data_dir: str, window_minutes: int = 10, slack_minutes: int = 0
 ) -> DataFrame:
     """Raw payloads of messages with a valid time attribute, by 10-minute window, late ones dropped."""
-    timed = messages(spark, data_dir).withColumn("event_ms", attribute_millis(F.col("attributes")))
+    unique = messages(spark, data_dir)
+    timed = unique.withColumn("event_ms", message_millis(unique))
     timed = timed.where(millis_to_instant(F.col("event_ms")).isNotNull())
     seen = _windowed(with_seen_max(timed), window_minutes)
     counted = seen.where(counted_before(F.col("window_end_ms"), slack_ms=slack_minutes * MINUTE_MS))

@@ -8,7 +8,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Times in the data are absolute instants; labels are rendered by explicit
 # time-zone conversion, which assumes a UTC session.
@@ -71,3 +71,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run."""
     return posixpath.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` once to a fresh folder under the checkpoint root and read it back.
+
+    Used where several branches of a plan, or several jobs, consume the same
+    expensive intermediate: the lineage is cut, each consumer scans only the
+    columns it needs, and a lost executor costs a re-read, not a recompute.
+    """
+    folder = fresh_folder(frame.sparkSession, purpose)
+    frame.write.mode("errorifexists").parquet(folder)
+    return frame.sparkSession.read.parquet(folder)
