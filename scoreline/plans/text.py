@@ -93,10 +93,10 @@ def windowed_word_count(
 
     Each line (each repeated copy too) draws one instant uniformly from
     ``[min_time, max_time)`` (default: now to now + 1 hour, UTC); all its
-    words share it.  ``rand(seed)`` is seeded per input split, so a retried
-    task draws the same times.  With ``output`` each window's ``word: n``
-    lines go to a folder named by its UTC bounds, optionally in ``shards``
-    files.
+    words share it.  The draw happens right after the scan, where
+    ``rand(seed)`` sees a fixed split and row order, so retries repeat it.
+    With ``output`` each window's ``word: n`` lines go to a folder named by
+    its UTC bounds, optionally in ``shards`` files.
     """
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     lo = min_time or now
@@ -107,7 +107,10 @@ def windowed_word_count(
         raise ValueError("max_time must be after min_time")
     length_ms = window_minutes * 60 * 1000
     drawn = F.lit(lo_ms) + F.floor(F.rand(seed) * F.lit(hi_ms - lo_ms)).cast("long")
-    timed = _lines(spark, data_dir).withColumn("line_ms", drawn)
+    # Draw before any shuffle: rand is seeded per input split and the scan
+    # order is fixed, so a retried task draws the same times.
+    configure(spark)
+    timed = spread(read_table(spark, data_dir, "text_lines").withColumn("line_ms", drawn), "value")
     start_ms = F.col("line_ms") - F.pmod(F.col("line_ms"), F.lit(length_ms))
     windowed = timed.withColumn("window_start", F.timestamp_millis(start_ms))
     counts = words.count_words(words.words(windowed, keep=["window_start"]), by=["window_start"])
