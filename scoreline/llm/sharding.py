@@ -66,8 +66,12 @@ def _draw(key: Column, level: str, children: Column, parent: Column) -> Column:
         uniform = (bits + F.lit(0.5)) / F.lit(float(1 << 53))
         return F.struct((-F.log(uniform) / child["weight"]).alias("wait"), child["name"].alias("name"))
 
-    siblings = F.filter(children, lambda child: child["parent"] == parent)
-    return F.array_min(F.transform(siblings, waiting))["name"]
+    def shortest(above: Column) -> Column:
+        siblings = F.filter(children, lambda child: child["parent"] == above)
+        return F.array_min(F.transform(siblings, waiting))["name"]
+
+    # Going through a one-element array computes the parent once, not once per child.
+    return F.transform(F.array(parent), shortest)[0]
 
 
 def assign_shards(frame: DataFrame, key: str, shards: Sequence[Shard], prefix: str = "") -> DataFrame:
