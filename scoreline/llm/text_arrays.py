@@ -114,19 +114,22 @@ _SPACES = separators()
 class WordBlock:
     """Word hashes of a block; text ``i`` owns ``hashes[offsets[i]:offsets[i + 1]]``.
 
-    ``starts`` and ``ends`` are the words' byte positions in the block.
+    ``stems`` holds the hashes of the words' first bytes, ``starts`` and
+    ``ends`` their byte positions in the block.
     """
 
     hashes: np.ndarray
+    stems: np.ndarray
     offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
 
-def word_hashes(block: TextBlock, separator: np.ndarray = _SPACES, lower: bool = True) -> WordBlock:
+def word_hashes(block: TextBlock, separator: np.ndarray = _SPACES, lower: bool = True, stem_bytes: int = 0) -> WordBlock:
     """Hash every word of every text; words never run across texts.
 
-    ``lower`` folds A-Z, so that only ASCII case is ignored.
+    ``lower`` folds A-Z, so that only ASCII case is ignored.  With
+    ``stem_bytes``, the first so many bytes of each word are hashed as well.
     """
     data = _LOWER[block.data] if lower else block.data
     inside = np.zeros(len(data) + 2, bool)
@@ -139,8 +142,10 @@ def word_hashes(block: TextBlock, separator: np.ndarray = _SPACES, lower: bool =
     ends[borders - 1] |= inside[borders]
     starts = np.flatnonzero(begins)
     stops = np.flatnonzero(ends) + 1
-    hashes = slice_hashes(prefix_hashes(data), starts, stops)
-    return WordBlock(hashes, np.searchsorted(starts, block.offsets), starts, stops)
+    running = prefix_hashes(data)
+    hashes = slice_hashes(running, starts, stops)
+    stems = slice_hashes(running, starts, np.minimum(starts + stem_bytes, stops)) if stem_bytes else hashes[:0]
+    return WordBlock(hashes, stems, np.searchsorted(starts, block.offsets), starts, stops)
 
 
 def text_of_item(offsets: np.ndarray) -> np.ndarray:
