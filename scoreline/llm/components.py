@@ -16,7 +16,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     step sums up per node before the shuffle and writes its result, so neither
     the driver nor a task ever holds a component.
     """
-    current = materialize(edges.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "graph")
+    pairs = edges.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    current = materialize(pairs.distinct(), "graph")
     state = None
     while True:
         found = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % (1 << 40))).first()

@@ -3,10 +3,9 @@
 Every distinct shingle set is posted under the first coordinates of its
 signature.  Sets that share a posting list are compared by how many coordinates
 of their whole signatures collide; pairs above a threshold are confirmed on
-their full shingle sets.  A first round only confirms each set's best partners,
-which joins most of every group of copies.  The second round skips all that is
-joined already and looks only at pairs of different components.  Long posting
-lists are compared in blocks, so no list has to fit into one task.
+their full shingle sets, each in the first list that both share.  Pairs that
+confirmed links of their list connect already are skipped.  Long posting lists
+are compared in blocks, so no list has to fit into one task.
 """
 
 from __future__ import annotations
@@ -98,96 +97,112 @@ def _collisions(sketches: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _best_partners(sets: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each set with its closest partner and with its closest earlier one."""
-    rows = np.arange(len(sets))
-    closest = counts.argmax(1)
-    earlier = np.tril(counts).argmax(1)
-    left, right = np.concatenate([rows, rows]), np.concatenate([closest, earlier])
-    near = counts[left, right] >= LEAST_COLLISIONS
-    return left[near], right[near]
+def _close_pairs(postings: np.ndarray, sketches: np.ndarray, coordinate: int) -> np.ndarray:
+    """Which sets of a list are close, leaving out pairs that share an earlier list."""
+    close = np.triu(_collisions(sketches) >= LEAST_COLLISIONS)
+    for earlier in postings.T[:coordinate]:
+        close &= earlier[:, None] != earlier[None, :]
+    return close
 
 
-def _unjoined_pairs(sets: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All close pairs of sets that are not in the same component yet."""
-    return np.nonzero(np.triu((counts >= LEAST_COLLISIONS) & (labels[:, None] != labels[None, :])))
+def _compare_lists(members: DataFrame) -> DataFrame:
+    """``class_id, posting, low, high, partners`` for every set with close partners in a block.
 
-
-def _compare_lists(members: DataFrame, choose) -> DataFrame:
-    """Pairs ``a, b, collisions`` that ``choose`` picks in each list of ``posting, class_id, label, sketch``."""
-    sizes = members.groupBy("posting").agg(
-        F.count("*").alias("list_sets"), (F.min("label") != F.max("label")).alias("unjoined")
-    )
-    blocks = F.ceil(F.col("list_sets") / BLOCK_SETS).cast("int")
-    own = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
+    A set that is only the later one of its pairs comes with no partners.
+    """
+    sizes = members.groupBy("posting").agg(F.count("*").alias("list_sets"))
     dealt = (
-        members.join(sizes.filter("list_sets > 1 and unjoined"), "posting")
-        .withColumn("blocks", blocks)
-        .withColumn("own_block", own)
+        members.join(sizes, "posting")
+        .withColumn("blocks", F.ceil(F.col("list_sets") / BLOCK_SETS).cast("int"))
+        .withColumn("own_block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("own_block", "other_block"))
         .withColumn("high", F.greatest("own_block", "other_block"))
-        .select("posting", "low", "high", "class_id", "label", "sketch")
+        .select("posting", "low", "high", "class_id", "postings", "sketch")
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, ["posting", "low", "high"]):
-            sets, labels = table["class_id"].to_numpy(), table["label"].to_numpy()
-            joined = b"".join(table["sketch"].to_pylist())
-            sketches = np.frombuffer(joined, np.uint8).reshape(len(sets), COORDINATES)
-            found = []
+            sets = table["class_id"].to_numpy()
+            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(sets), COORDINATES)
+            postings = table["postings"].combine_chunks().flatten().to_numpy().reshape(len(sets), POSTED_COORDINATES)
+            lists = table["posting"].to_numpy()
+            rows, partners = [], []
             for start, end in zip(cuts[:-1], cuts[1:]):
                 if end - start > 1:
-                    counts = _collisions(sketches[start:end])
-                    left, right = choose(sets[start:end], labels[start:end], counts)
-                    found.append((sets[start:end][left], sets[start:end][right], counts[left, right].astype(np.int32)))
-            if found:
-                a, b, counts = (np.concatenate(column) for column in zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(counts)], ["a", "b", "collisions"]
-                )
+                    close = _close_pairs(postings[start:end], sketches[start:end], int(lists[start]) >> 32)
+                    for at in np.flatnonzero(close.any(0) | close.any(1)):
+                        rows.append(start + at)
+                        partners.append(sets[start:end][close[at]])
+            yield pa.RecordBatch.from_arrays(
+                [table[name].take(pa.array(rows, pa.int64())).combine_chunks() for name in names]
+                + [pa.array(partners, pa.list_(pa.int64()))],
+                [*names, "partners"],
+            )
 
+    names = ["class_id", "posting", "low", "high"]
     return (
         dealt.repartition("posting", "low", "high")
         .sortWithinPartitions("posting", "low", "high", "class_id")
-        .mapInArrow(run, "a long, b long, collisions int")
-        .filter("a != b")
-        .distinct()
+        .mapInArrow(run, "class_id long, posting long, low int, high int, partners array<long>")
     )
 
 
-def _sets_of(documents: DataFrame, classes: DataFrame) -> DataFrame:
-    """``class_id, shingles`` of the given classes, computed anew from one whole text each."""
+def _similar(one: np.ndarray, other: np.ndarray) -> bool:
+    both = np.concatenate([one, other])
+    both.sort(kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= SIMILAR_PERCENT * (len(both) - shared)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles.tobytes() for shingles in shingle_sets(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("class_id").cast(pa.int64()), pa.array(sets, pa.binary())], ["class_id", "shingles"]
-            )
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("class_id"), "text")
-    return texts.join(classes, "class_id", "left_semi").mapInArrow(run, "class_id long, shingles binary")
+def _block_links(sets: np.ndarray, shingles: list[np.ndarray], partners: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Confirmed links that connect all similar sets of a block; connected pairs are skipped."""
+    links = []
+    joined = np.unique(sets, return_inverse=True)[1]
+    for at, names in enumerate(partners):
+        left = np.flatnonzero(np.isin(sets, names)) if len(names) else names
+        while len(left := left[joined[left] != joined[at]]):
+            other, left = left[0], left[1:]
+            if _similar(shingles[at], shingles[other]):
+                links.append((int(sets[at]), int(sets[other])))
+                joined[joined == joined[other]] = joined[at]
+    return links
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _confirmed_links(documents: DataFrame, close: DataFrame) -> DataFrame:
+    """``a, b``: links between classes, confirmed on shingle sets computed from the whole texts."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for one, other in zip(batch.column("one"), batch.column("other")):
-                left = np.frombuffer(one.as_buffer(), np.uint64)
-                right = np.frombuffer(other.as_buffer(), np.uint64)
-                both = np.concatenate([left, right])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                linked.append(100 * shared >= SIMILAR_PERCENT * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            sets = pa.array([shingles.tobytes() for shingles in shingle_sets(batch.column("text"))], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("class_id"), batch.column("blocks"), sets], ["class_id", "blocks", "shingles"]
+            )
 
-    one = sets.select(F.col("class_id").alias("a"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("class_id").alias("b"), F.col("shingles").alias("other"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(run, "a long, b long")
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, ["posting", "low", "high"]):
+            sets, partners = table["class_id"].to_numpy(), table["partners"].to_pylist()
+            shingles = [np.frombuffer(value.as_buffer(), np.uint64) for value in table["shingles"]]
+            links = []
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                links += _block_links(sets[a:b], shingles[a:b], [np.array(p, np.int64) for p in partners[a:b]])
+            left, right = zip(*links) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+
+    block = "struct<posting:bigint,low:int,high:int,partners:array<bigint>>"
+    wanted = close.groupBy("class_id").agg(F.collect_list(F.struct("posting", "low", "high", "partners")).alias("blocks"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("class_id"), "text")
+    return (
+        # The same join at every size: neither side is bounded.
+        texts.hint("merge").join(wanted, "class_id")
+        .select("class_id", "blocks", "text")
+        .mapInArrow(compute, f"class_id long, blocks array<{block}>, shingles binary")
+        .select("class_id", "shingles", F.explode("blocks").alias("block"))
+        .select("block.*", "class_id", "shingles")
+        .repartition("posting", "low", "high")
+        .sortWithinPartitions("posting", "low", "high", "class_id")
+        .mapInArrow(confirm, "a long, b long")
+    )
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -209,34 +224,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
     postings = classes.select("class_id", F.explode("postings").alias("posting"))
     lists = postings.groupBy("posting").count().filter("count > 1").select("posting")
-    members = materialize(
-        postings.join(lists, "posting").join(classes.select("class_id", "sketch"), "class_id"), "posting-lists"
-    )
-
-    close = materialize(
-        _compare_lists(members.withColumn("label", F.col("class_id")), _best_partners), "close-pairs"
-    )
-    # Of all lists' proposals, each set keeps its closest partner and its closest earlier one.
-    ends = close.select(F.col("a").alias("class_id"), "b", "a", "collisions").unionByName(
-        close.select(F.col("b").alias("class_id"), "b", "a", "collisions")
-    )
-    best = F.max(F.struct("collisions", "a", "b"))
-    first_pairs = (
-        ends.groupBy("class_id").agg(best.alias("pair"))
-        .unionByName(close.groupBy(F.col("a").alias("class_id")).agg(best.alias("pair")))
-        .select("pair.a", "pair.b")
-        .distinct()
-    )
-    sets = materialize(_sets_of(documents, ends.select("class_id").distinct()), "shingle-sets")
-    links = materialize(_confirm(first_pairs, sets), "confirmed-pairs")
-    joined = materialize(connected_components(links), "components")
-
-    labelled = members.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
-        "label", F.coalesce("component", "class_id")
-    )
-    rest = _compare_lists(labelled.drop("component"), _unjoined_pairs).select("a", "b").distinct()
-    more = _confirm(rest.join(first_pairs, ["a", "b"], "left_anti"), sets)
-    components = connected_components(links.unionByName(more))
+    members = postings.join(lists, "posting").join(classes, "class_id")
+    close = materialize(_compare_lists(members), "close-sets")
+    components = connected_components(_confirmed_links(documents, close))
 
     named = classes.select("set_key", "class_id").join(
         components.withColumnRenamed("node", "class_id"), "class_id", "left"
