@@ -253,7 +253,9 @@ def remove_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFr
     """
 
     @F.udf("string")
-    def shorten(text: str, repeats: list) -> str:
+    def shorten(text: str | None, repeats: list | None) -> str | None:
+        if not repeats:
+            return text
         data = text.encode()
         spans = []
         for start, end in _merged(repeats, length):
@@ -264,7 +266,5 @@ def remove_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFr
             spans.append((start, end))
         return _without(data, spans).decode()
 
-    shortened = repeated_passages(documents, length).withColumn(
-        "text", F.when(F.col("repeats").isNotNull(), shorten("text", "repeats")).otherwise(F.col("text"))
-    )
+    shortened = repeated_passages(documents, length).withColumn("text", shorten("text", "repeats"))
     return shortened.filter(F.col("repeats").isNull() | (F.trim("text") != "")).select(*documents.columns)
