@@ -9,6 +9,7 @@ from scoreline.functions.text import (
 )
 from scoreline.functions.time import (
     LABEL_FORMAT,
+    MAX_MILLIS,
     PACIFIC,
     local_label,
     local_minute_to_millis,
@@ -18,6 +19,7 @@ from scoreline.functions.time import (
 
 __all__ = [
     "LABEL_FORMAT",
+    "MAX_MILLIS",
     "PACIFIC",
     "letter_runs",
     "local_label",

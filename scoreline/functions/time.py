@@ -15,12 +15,12 @@ LABEL_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 MINUTE_FORMAT = "%Y-%m-%d-%H-%M"
 
 # Largest magnitude of epoch milliseconds whose microseconds fit a timestamp.
-_MAX_MILLIS = (2**63 - 1) // 1000
+MAX_MILLIS = (2**63 - 1) // 1000
 
 
 def millis_to_instant(ms: Column) -> Column:
     """Epoch milliseconds as a timestamp; null where the value cannot be one."""
-    return F.when(ms.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(ms))
+    return F.when(ms.between(-MAX_MILLIS, MAX_MILLIS), F.timestamp_millis(ms))
 
 
 def window_start_millis(ms: Column, length_ms: int) -> Column:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import shutil
+import signal
 import stat
 import subprocess
 import tempfile
@@ -73,6 +74,25 @@ def _first_lines(data: bytes) -> str:
     return " | ".join(LINE_BREAK.split(text.strip())[:LOG_LINES])
 
 
+def _run_in_group(command: list[str], timeout: float, workdir: str) -> subprocess.CompletedProcess:
+    """Run a program; on a timeout, end it together with every process it started."""
+    process = subprocess.Popen(
+        command,
+        stdin=subprocess.DEVNULL,
+        stdout=subprocess.PIPE,
+        stderr=subprocess.PIPE,
+        cwd=workdir,
+        start_new_session=True,
+    )
+    try:
+        out, log = process.communicate(timeout=timeout)
+    except subprocess.TimeoutExpired as expired:
+        os.killpg(process.pid, signal.SIGKILL)
+        out, log = process.communicate()
+        raise subprocess.TimeoutExpired(command, timeout, out, log) from expired
+    return subprocess.CompletedProcess(command, process.returncode, out, log)
+
+
 def run_once(program_path: str, call: Call, value: str | None) -> tuple[bytes | None, str | None]:
     """Call the program for one value; returns (result bytes, None) or (None, error)."""
     if value is None:
@@ -84,13 +104,7 @@ def run_once(program_path: str, call: Call, value: str | None) -> tuple[bytes |
         if sum(len(a) for a in args) > MAX_ARGUMENT_CHARS:
             return None, f"arguments exceed {MAX_ARGUMENT_CHARS} characters"
         try:
-            done = subprocess.run(
-                [program_path, *args],
-                stdin=subprocess.DEVNULL,
-                capture_output=True,
-                timeout=call.timeout,
-                cwd=workdir,
-            )
+            done = _run_in_group([program_path, *args], call.timeout, workdir)
         except subprocess.TimeoutExpired as err:
             return None, f"timed out after {call.timeout} s; log: {_first_lines(err.stderr or b'')}"
         except (OSError, ValueError) as err:

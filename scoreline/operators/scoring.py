@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreline.functions import local_label, window_start_millis
+from scoreline.functions import MAX_MILLIS, local_label, window_start_millis
 
 HOUR_MS = 60 * 60 * 1000
 MINUTE_MS = 60 * 1000
@@ -35,9 +35,16 @@ def sum_scores(events: DataFrame, key: str, by: list[str] | None = None) -> Data
 def with_window(
     events: DataFrame, length_ms: int, millis: str = "timestamp_ms", name: str = "window_start"
 ) -> DataFrame:
-    """Add the start of the epoch-aligned window holding each event."""
-    start = window_start_millis(F.col(millis), length_ms)
-    return events.withColumn(name, F.timestamp_millis(start))
+    """Add the start of the epoch-aligned window holding each event.
+
+    Event times may be any 64-bit number.  Those that no timestamp can hold
+    belong to no window; their events are left out here and count only in
+    all-time totals.
+    """
+    ms = F.col(millis)
+    start = window_start_millis(ms, length_ms)
+    inside = ms.between(length_ms - MAX_MILLIS, MAX_MILLIS)
+    return events.where(inside).withColumn(name, F.when(inside, F.timestamp_millis(start)))
 
 
 def event_millis(events: DataFrame) -> DataFrame:

@@ -33,9 +33,10 @@ def sessions(
 
     ``events`` needs ``key`` and ``event_ms`` (epoch milliseconds).  Returns
     ``key, session_start, session_end, events, minutes`` with
-    ``session_end = last event + gap`` and whole minutes truncated.
+    ``session_end = last event + gap`` and whole minutes truncated.  Events
+    without a time that a timestamp can hold belong to no session.
     """
-    timed = events.select(key, "event_ms").withColumn(
+    timed = events.where(F.col("event_ms").isNotNull()).select(key, "event_ms").withColumn(
         "bucket", F.floor(F.col("event_ms") / F.lit(bucket_ms))
     )
 

@@ -93,9 +93,14 @@ def _windowed(frame: DataFrame, minutes: int) -> DataFrame:
     return frame.withColumn("window_start_ms", start).withColumn("window_end_ms", start + F.lit(length))
 
 
+def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted events where their order of arrival does not matter."""
+    return parse_game_messages(messages(spark, data_dir)).where(F.col("accepted"))
+
+
 def ingest_game_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events of accepted messages, one per message id, timed by their attribute."""
-    return _seen(spark, data_dir).select(*EVENT_COLUMNS)
+    return _accepted(spark, data_dir).select(*EVENT_COLUMNS)
 
 
 def rejected_game_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +111,7 @@ def rejected_game_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time total per user over every accepted event; nothing is too late."""
-    totals = scoring.sum_scores(_seen(spark, data_dir), "user")
+    totals = scoring.sum_scores(_accepted(spark, data_dir), "user")
     return totals.withColumn("processing_time", F.current_timestamp())
 
 

@@ -22,18 +22,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-_shipped: set[int] = set()
+_shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (pandas UDFs, mapInPandas).
 
-    The package is zipped once per Spark context into a fresh folder under
-    the checkpoint root and added with ``addPyFile``, so executors need no
-    separate installation.
+    The package is zipped once per application into a fresh folder of the
+    driver and added with ``addPyFile``, which hands it to every executor.
     """
     context = spark.sparkContext
-    if id(context) in _shipped:
+    if context.applicationId in _shipped:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = tempfile.mkdtemp(prefix="scoreline-package-")
@@ -41,7 +40,7 @@ def ship_package(spark: SparkSession) -> None:
         os.path.join(target, "scoreline"), "zip", os.path.dirname(package_dir), "scoreline"
     )
     context.addPyFile(archive)
-    _shipped.add(id(context))
+    _shipped.add(context.applicationId)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

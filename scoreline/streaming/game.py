@@ -19,8 +19,8 @@ column only: Spark's late-row filter and state eviction then both compare
 the *window end* with the watermark, so an event is dropped exactly when the
 watermark has passed its window end, and the message-id de-duplication,
 keyed by (message_id, window), forgets ids on the same schedule.  Jobs
-without windows de-duplicate under a watermark on the broker's publish
-time, which never drops an event.
+without windows de-duplicate under a watermark on the time of reading: no
+message can be late against that, however long the broker held it back.
 """
 
 from __future__ import annotations
@@ -35,9 +35,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from scoreline.functions import local_label
 from scoreline.operators import scoring
 from scoreline.operators.messages import parse_game_messages
+from scoreline.session import configure
 from scoreline.sources.replay import END_OF_INPUT, drop_end_of_input
 
-# Copies of a redelivered message arrive within this publish-time delay.
+# Copies of a redelivered message are read within this time of each other.
 REDELIVERY_DELAY = "10 minutes"
 # Default watermark slack behind the largest event time read so far.
 DEFAULT_SLACK_MINUTES = 0
@@ -67,9 +68,10 @@ def _batch_writer(output: str, prepare=None, partition_by: list[str] | None = No
 
 
 def unique_messages(stream: DataFrame) -> DataFrame:
-    """One row per message id, under a publish-time watermark (nothing is late)."""
-    watermarked = stream.withWatermark("publish_time", REDELIVERY_DELAY)
-    return drop_end_of_input(watermarked).dropDuplicatesWithinWatermark(["message_id"])
+    """One row per message id; however old a message is, it is never dropped as late."""
+    configure(stream.sparkSession)
+    watermarked = stream.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", REDELIVERY_DELAY)
+    return drop_end_of_input(watermarked).dropDuplicatesWithinWatermark(["message_id"]).drop("read_at")
 
 
 def windowed_events(
@@ -80,6 +82,7 @@ def windowed_events(
     An event is dropped once the watermark (largest event time read minus
     lateness and slack) has passed its window end.
     """
+    configure(stream.sparkSession)
     parsed = parse_game_messages(stream)
     keep = F.col("accepted")
     if END_OF_INPUT in parsed.columns:
@@ -338,6 +341,8 @@ def _milestone_function(threshold: int, windowed: bool):
             state.remove()
             return
         batch = pd.concat(list(frames), ignore_index=True)
+        if windowed and int(batch["window_end_ms"].iloc[0]) <= state.getCurrentWatermarkMs():
+            return  # the window closed before these events were read
         batch = batch.sort_values(["publish_time", "message_id"], kind="stable")
         total = int(state.get[0]) if state.exists else 0
         rows = []

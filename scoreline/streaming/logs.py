@@ -1,6 +1,6 @@
 """Structured Streaming jobs over backend JSON log messages.
 
-Messages are de-duplicated by id under a publish-time watermark, validated
+Messages are de-duplicated by id under a read-time watermark, validated
 with the strict JSON gate of :mod:`scoreline.operators.logs`, and written per
 micro-batch with overwrite, so a replayed batch does not add rows twice.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreline.operators import logs
+from scoreline.session import configure
 from scoreline.sources.replay import drop_end_of_input
 
 REDELIVERY_DELAY = "10 minutes"
@@ -21,8 +22,10 @@ UNROUTED = "unrouted"
 
 
 def unique_logs(stream: DataFrame) -> DataFrame:
-    watermarked = drop_end_of_input(stream.withWatermark("publish_time", REDELIVERY_DELAY))
-    return watermarked.dropDuplicatesWithinWatermark(["message_id"])
+    """One row per message id; however old a message is, it is never dropped as late."""
+    configure(stream.sparkSession)
+    watermarked = stream.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", REDELIVERY_DELAY)
+    return drop_end_of_input(watermarked).dropDuplicatesWithinWatermark(["message_id"]).drop("read_at")
 
 
 def _start(frame: DataFrame, write, checkpoint: str, trigger) -> StreamingQuery:
