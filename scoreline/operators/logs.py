@@ -1,18 +1,19 @@
 """JSON log messages: strict validation, dead letters and routing by ``_Dest``.
 
-Spark's JSON readers are lenient -- ``try_parse_json`` accepts trailing text
-and ``from_json`` accepts single quotes and ``NaN`` -- so the validity gate is
-Python's standard ``json`` parser, run over Arrow batches with ``mapInPandas``.
-Everything after the gate (routing, key removal) is built-in Spark SQL.
+All of it is built-in Spark SQL.  ``try_parse_json`` alone would accept text
+after the object, so a message is parsed as the first element of an array
+whose second element is the message's own hash: only if the message is one
+complete value does the hash come second.  Routed records keep their text;
+just the ``_Dest`` member is cut out, so no number or string is re-encoded.
 """
 
 from __future__ import annotations
 
-import json
+import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 # JSON white space allowed around a message.
 JSON_SPACE = " \t\n\r"
@@ -21,83 +22,79 @@ DEST_KEY = "_Dest"
 DEFAULT_DESTINATIONS = ("T3", "T4")
 
 
-class _Duplicate(ValueError):
-    pass
+def is_json_object(body: Column) -> Column:
+    """True if ``body``, without white space around it, is exactly one standard JSON object.
 
-
-def _no_constant(name: str):
-    raise ValueError(f"non-standard constant {name}")
-
-
-def _unique_keys(pairs):
-    seen = {}
-    for key, value in pairs:
-        if key in seen:
-            raise _Duplicate(f"repeated key {key!r}")
-        seen[key] = value
-    return seen
-
-
-def json_object_problem(text: str | None) -> str | None:
-    """Why ``text`` is not exactly one standard JSON object, or None if it is."""
-    if text is None:
-        return "null message"
-    body = text.strip(JSON_SPACE)
-    if not body:
-        return "empty message"
-    try:
-        parsed = json.loads(body, parse_constant=_no_constant, object_pairs_hook=_unique_keys)
-    except _Duplicate as err:
-        return f"duplicate key: {err}"
-    except (ValueError, RecursionError) as err:
-        return f"invalid JSON: {str(err)[:120]}"
-    if not isinstance(parsed, dict):
-        return f"not a JSON object: {type(parsed).__name__}"
-    return None
+    Objects with a repeated key are refused, and so are numbers of more than
+    1,000 digits, which Spark's parser does not read.
+    """
+    mark = F.md5(body)
+    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
+    return body.startswith("{") & F.coalesce(F.try_variant_get(framed, "$[1]", "string") == mark, F.lit(False))
 
 
-def classify_json(logs: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``error`` (null for a valid object) and ``record`` (the trimmed object text).
+def _derive(frame: DataFrame, value: Column, columns: Callable[[Column], list[Column]]) -> DataFrame:
+    """Add columns that share one costly value.
 
-    The check runs in ``mapInPandas`` over Arrow batches.  Being a plan
-    barrier, it is evaluated once per message even when later filters test
-    ``error`` in several places; a scalar pandas UDF would be re-run for
-    every filter Catalyst pushes below its projection.
+    The generator keeps later filters above it, so the value is computed once
+    per row however often the new columns are tested.
     """
-    schema = StructType([*logs.schema.fields, StructField("error", StringType())])
+    return frame.select("*", F.inline(F.transform(F.array(value), lambda v: F.struct(*columns(v)))))
 
-    def check(batches):
-        for batch in batches:
-            yield batch.assign(error=batch[value].map(json_object_problem))
 
-    checked = logs.mapInPandas(check, schema)
-    return checked.withColumn(
-        "record", F.when(F.col("error").isNull(), F.btrim(F.col(value), F.lit(JSON_SPACE)))
+def classify_json(logs: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``error`` (null for a valid object) and ``record`` (the trimmed object text)."""
+    body = F.btrim(F.col(value), F.lit(JSON_SPACE))
+    error = (
+        F.when(body.isNull(), F.lit("null message"))
+        .when(body == "", F.lit("empty message"))
+        .when(~body.startswith("{"), F.lit("not a JSON object"))
+        .when(~is_json_object(body), F.lit("broken JSON, text after the object, or a repeated key"))
     )
+    return _derive(logs, error, lambda e: [e.alias("error"), F.when(e.isNull(), body).alias("record")])
 
 
 def destination(record: Column) -> Column:
     """``_Dest`` of a valid record when it is a JSON string, else null."""
-    parsed = F.try_parse_json(record)
-    dest = F.try_variant_get(parsed, f"$.{DEST_KEY}", "string")
-    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{DEST_KEY}", "variant"))
-    return F.when(kind == F.lit("STRING"), dest)
+    found = F.try_variant_get(F.try_parse_json(record), f"$.{DEST_KEY}", "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string"))
 
 
 def without_key(record: Column, key: str = DEST_KEY) -> Column:
-    """The object's JSON text without ``key``; other keys and values unchanged."""
-    fields = F.from_json(record, "map<string,variant>")
-    return F.to_json(F.map_filter(fields, lambda k, v: k != F.lit(key)))
+    """A valid object's text without its member ``key``, whose value is a string.
+
+    Everything else stays as it is written.  Nested objects may have members
+    of that name too; then the one is cut without which the object itself no
+    longer has the key.
+    """
+    # Any letter of the key may be written as an escape.
+    name = "".join(rf"(?:{re.escape(c)}|(?i:\\u{ord(c):04x}))" for c in key)
+    member = rf'(?<!\\)"{name}"\s*:\s*"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    pattern = rf"{member}\s*,|,\s*{member}|{member}"
+    found = F.regexp_extract_all(record, F.lit(pattern), F.lit(0))
+    between = F.split(record, pattern, -1)
+
+    def cut(number: Column) -> Column:
+        kept = F.transform(found, lambda text, i: F.when(i != number, text).otherwise(F.lit("")))
+        return F.array_join(F.zip_with(between, kept, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+    cuts = F.transform(F.sequence(F.lit(0), F.size(found) - 1), cut)
+    right = F.filter(cuts, lambda text: F.try_variant_get(F.try_parse_json(text), f"$.{key}", "variant").isNull())
+    return F.when(F.regexp_count(record, F.lit(pattern)) < 2, F.regexp_replace(record, pattern, "")).otherwise(
+        F.get(right, F.lit(0))
+    )
 
 
 def route(checked: DataFrame, destinations=DEFAULT_DESTINATIONS) -> DataFrame:
     """Add ``dest`` (declared destination or null) and ``reason`` for unrouted rows."""
-    declared = F.array(*[F.lit(d) for d in destinations])
-    dest = destination(F.col("record"))
-    routed = F.col("error").isNull() & F.array_contains(declared, dest)
-    reason = (
-        F.when(F.col("error").isNotNull(), F.lit("invalid_json"))
-        .when(dest.isNull(), F.lit("no_dest"))
-        .when(~F.array_contains(declared, dest), F.lit("undeclared"))
-    )
-    return checked.withColumn("dest", F.when(routed, dest)).withColumn("reason", reason)
+
+    def columns(dest: Column) -> list[Column]:
+        declared = F.coalesce(dest.isin(*destinations), F.lit(False))
+        reason = (
+            F.when(F.col("error").isNotNull(), F.lit("invalid_json"))
+            .when(dest.isNull(), F.lit("no_dest"))
+            .when(~declared, F.lit("undeclared"))
+        )
+        return [F.when(declared, dest).alias("dest"), reason.alias("reason")]
+
+    return _derive(checked, destination(F.col("record")), columns)

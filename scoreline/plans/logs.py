@@ -14,6 +14,9 @@ from scoreline.operators import logs
 from scoreline.session import configure
 from scoreline.sources import read_table
 
+# Table that takes the messages the log job cannot store.
+DEAD_LETTER_TABLE = "BQErrorLog"
+
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct message of ``backend_logs``.
@@ -38,6 +41,16 @@ def rejected_json_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.where(F.col("error").isNotNull()).select("message_id", "value", "error")
 
 
+def dead_letter_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages as the dead-letter table keeps them, with their target table and error."""
+    return rejected_json_logs(spark, data_dir).select(
+        "message_id",
+        F.lit(DEAD_LETTER_TABLE).alias("target_table"),
+        F.col("value").alias("source_message"),
+        F.col("error").alias("error_message"),
+    )
+
+
 def routed_logs(
     spark: SparkSession, data_dir: str, destinations=logs.DEFAULT_DESTINATIONS
 ) -> DataFrame:

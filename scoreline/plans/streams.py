@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from scoreline.functions import local_label, millis_to_instant
 from scoreline.operators import scoring
 from scoreline.operators.arrival import counted_before, with_seen_max
-from scoreline.operators.messages import TIME_ATTRIBUTE, TIME_TEXT, message_millis, parse_game_messages
+from scoreline.operators.messages import (
+    TIME_ATTRIBUTE,
+    TIME_TEXT,
+    message_faults,
+    message_millis,
+    parse_game_messages,
+)
 from scoreline.operators.milestones import running_milestones
 from scoreline.operators.sessions import sessions, sessions_by_end_window
 from scoreline.plans import logs as log_jobs
@@ -67,7 +73,7 @@ def seen_events(spark: SparkSession, data_dir: str) -> DataFrame:
     session and input table and kept as Parquet under the checkpoint root;
     the jobs then read only the columns they need.
     """
-    key = (id(spark.sparkContext), data_dir, _table_version(spark, data_dir, "game_messages"))
+    key = (spark.sparkContext.applicationId, data_dir, _table_version(spark, data_dir, "game_messages"))
     if key not in _staged_events:
         events = with_seen_max(message_events(spark, data_dir)).drop("value")
         _staged_events[key] = materialize(events, "seen-events")
@@ -104,9 +110,8 @@ def ingest_game_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_game_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages whose payload or time attribute is invalid: (message_id, value)."""
-    parsed = parse_game_messages(messages(spark, data_dir))
-    return parsed.where(~F.col("accepted")).select("message_id", "value")
+    """Messages that ingestion sets aside, each with its time attribute and all its faults."""
+    return message_faults(messages(spark, data_dir)).where(F.size("reasons") > 0)
 
 
 def user_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

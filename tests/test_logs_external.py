@@ -74,9 +74,33 @@ def test_routing_matches_brute_force(spark, log_dir):
     assert rejected == {m for m, r in unrouted.items() if r == "invalid_json"}
 
 
-def test_duplicate_keys_rejected():
-    assert logs.json_object_problem('{"a": 1, "a": 2}') is not None
-    assert logs.json_object_problem('{"a": {"b": 1}}') is None
+def test_json_gate(spark):
+    # Messages made up for the test.
+    good = ['{"a": {"b": 1}}', ' {"a": 1e400}\n', '{"a": "\\ud800"}', '{"a": ' + "7" * 50 + "}", "{}"]
+    bad = ['{"a": 1, "a": 2}', '{"a": 1} x', '{"a": 1},', '{"a": 1}]', '{"a": 1}, {"b": 2}', '{"a": 01}', "{", "null", " "]
+    frame = spark.createDataFrame([(v,) for v in good + bad + [None]], "value string")
+    rows = logs.classify_json(frame).collect()
+    assert [r.value for r in rows if r.error is None] == good
+    assert all((r.record is None) == (r.error is not None) for r in rows)
+
+
+def test_routed_records_keep_their_text(spark):
+    # Records made up for the test: odd numbers, escapes, nested and escaped keys.
+    cases = {
+        '{"_Dest": "T3", "x": 1e400}': '{ "x": 1e400}',
+        '{"x": 12345678901234567890123456789012345678901234567890, "_Dest":"T3"}':
+            '{"x": 12345678901234567890123456789012345678901234567890}',
+        '{"a": "\\ud800", "_Dest" : "T3", "b": 1.50}': '{"a": "\\ud800", "b": 1.50}',
+        '{"_Dest": "T3"}': "{}",
+        '{"in": {"_Dest": "T4"}, "_Dest": "T3", "l": [{"_Dest": "T3"}]}': '{"in": {"_Dest": "T4"}, "l": [{"_Dest": "T3"}]}',
+        '{"in": {"_Dest": "T4"}, "\\u005fDest": "T3"}': '{"in": {"_Dest": "T4"}}',
+        '{"s": "\\"_Dest\\": \\"T3\\"", "_Dest": "T3"}': '{"s": "\\"_Dest\\": \\"T3\\""}',
+    }
+    frame = spark.createDataFrame([(v,) for v in cases], "value string")
+    routed = logs.route(logs.classify_json(frame)).select("value", "dest", logs.without_key(logs.F.col("record")).alias("r"))
+    rows = routed.collect()
+    assert {r.value: r.r for r in rows} == cases
+    assert {r.dest for r in rows} == {"T3"}
 
 
 def test_tables_agree(spark, sf001):
