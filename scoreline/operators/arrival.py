@@ -8,8 +8,9 @@ table in one task:
 
 1. Arrival time is cut into buckets (default one second); the largest event
    time per bucket is a small aggregate, one row per bucket.
-2. A running maximum over the bucket rows gives, for every bucket, the
-   largest event time of all earlier buckets.  The bucket table grows with
+2. A running maximum, over whole spans of buckets first and then within each
+   span, gives for every bucket the largest event time of all earlier
+   buckets; only the one row per span is ordered in a single task.  The bucket table grows with
    the time span, not with the data; it is joined back without a hint, so
    adaptive execution broadcasts it when its measured size allows and
    falls back to a sort-merge join otherwise.
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 1
+BUCKETS_PER_SPAN = 3600
 
 
 def with_seen_max(
@@ -43,8 +45,14 @@ def with_seen_max(
         "_bucket", F.floor(F.unix_micros(F.col(arrival)) / F.lit(bucket_us)).cast("long")
     )
     tops = bucketed.groupBy("_bucket").agg(F.max(event_ms).alias("_top"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = tops.select("_bucket", F.max("_top").over(earlier).alias("_prior"))
+    tops = tops.withColumn("_span", F.floor(F.col("_bucket") / F.lit(BUCKETS_PER_SPAN)))
+    earlier_spans = Window.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = tops.groupBy("_span").agg(F.max("_top").alias("_top"))
+    before = spans.select("_span", F.max("_top").over(earlier_spans).alias("_before"))
+    in_span = Window.partitionBy("_span").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prior = tops.join(before, "_span").select(
+        "_bucket", _greatest(F.col("_before"), F.max("_top").over(in_span)).alias("_prior")
+    )
     in_bucket = (
         Window.partitionBy("_bucket")
         .orderBy(arrival, tie_break)

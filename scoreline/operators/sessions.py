@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 MINUTE_MS = 60 * 1000
 DEFAULT_GAP_MS = 5 * MINUTE_MS
-# Time bucket of the ordered pass.  One bucket of the busiest user is one
-# task's sort, so at large scale pick it so that this fits a task; smaller
-# buckets only grow the per-(user, bucket) carry tables.
+# Time bucket of the ordered pass.  One bucket of a user is one task's sort of
+# at most one row per millisecond, however many events the user sends.
 DEFAULT_BUCKET_MS = 15 * MINUTE_MS
 
 
@@ -36,9 +35,9 @@ def sessions(
     ``session_end = last event + gap`` and whole minutes truncated.  Events
     without a time that a timestamp can hold belong to no session.
     """
-    timed = events.where(F.col("event_ms").isNotNull()).select(key, "event_ms").withColumn(
-        "bucket", F.floor(F.col("event_ms") / F.lit(bucket_ms))
-    )
+    # Events of the same millisecond are one row, which bounds what a bucket has to sort.
+    moments = events.where(F.col("event_ms").isNotNull()).groupBy(key, "event_ms").agg(F.count(F.lit(1)).alias("n"))
+    timed = moments.withColumn("bucket", F.floor(F.col("event_ms") / F.lit(bucket_ms)))
 
     # Last event of every earlier bucket of the key (one row per key and bucket).
     per_bucket = timed.groupBy(key, "bucket").agg(F.max("event_ms").alias("bucket_last"))
@@ -72,7 +71,7 @@ def sessions(
         "start_ms", F.coalesce(F.col("local_start"), F.col("carried_start"))
     )
     grouped = assigned.groupBy(key, "start_ms").agg(
-        F.max("event_ms").alias("last_ms"), F.count(F.lit(1)).alias("events")
+        F.max("event_ms").alias("last_ms"), F.sum("n").alias("events")
     )
     end_ms = F.col("last_ms") + F.lit(gap_ms)
     return grouped.select(
