@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoreline.operators import bags, words
 from scoreline.functions import whole_match
-from scoreline.session import configure
+from scoreline.session import configure, materialize
 from scoreline.sinks import write_lines, write_windowed_lines
 from scoreline.sources import read_table, spread
 
@@ -153,3 +153,23 @@ def compare_contents(
     if fail_on_difference:
         bags.assert_same_bag(left, right, ["value"])
     return bags.bag_difference(left, right, ["value"])
+
+
+def word_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How characteristic each word is of each file: its share there, weighed by its rarity.
+
+    The weight is the word's share of the file's words times the natural
+    logarithm of all files over the files that hold the word.
+    """
+    lines = _lines(spark, data_dir)
+    counts = materialize(words.count_words(words.words(lines, keep=["file"]), by=["file"]), "word-counts")
+    totals = counts.groupBy("file").agg(F.sum("count").alias("file_words"))
+    spread_of_word = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files_with_word"))
+    files = read_table(spark, data_dir, "text_lines").select("file").distinct().count()
+    share = F.col("count") / F.col("file_words")
+    return (
+        counts.join(totals, "file")
+        .join(spread_of_word, "word")
+        .select("file", "word", "count", "files_with_word",
+                (share * F.log(F.lit(files) / F.col("files_with_word"))).alias("weight"))
+    )
