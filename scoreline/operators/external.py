@@ -5,8 +5,8 @@ row it is called with a fresh result-file path first and the row's value as
 the next argument -- an argument list, never a shell string.  A call fails
 when the value is null, the arguments exceed the limit, the program times
 out (it is killed), exits non-zero or leaves no result file; failures are
-returned as rows with the exit code and the first lines of its output, so
-one bad row does not fail the job.  Calls within a task run on a small
+returned as rows with the cause, the exit code and the first line of each
+output, so one bad row does not fail the job.  Calls within a task run on a small
 thread pool (``concurrency``), since they wait on child processes.
 """
 
@@ -19,30 +19,37 @@ import signal
 import stat
 import subprocess
 import tempfile
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 # Largest total length, in characters, of the arguments after the program.
 MAX_ARGUMENT_CHARS = 131_072
 DEFAULT_TIMEOUT_SECONDS = 3600
-LOG_LINES = 5
 LINE_BREAK = re.compile(r"\r\n|\r|\n")
 
 PROGRAMS_DIR = os.path.join(os.path.dirname(__file__), "programs")
 # A program that writes its second argument to the file named by its first.
 WRITE_ARGUMENT = os.path.join(PROGRAMS_DIR, "write_argument.sh")
+# The same, but these refuse empty arguments and arguments with non-ASCII characters.
+WRITE_NON_EMPTY = os.path.join(PROGRAMS_DIR, "write_non_empty.sh")
+WRITE_ASCII = os.path.join(PROGRAMS_DIR, "write_ascii.sh")
 
-LINES_SCHEMA = StructType(
-    [StructField("key", StringType()), StructField("line", StringType()), StructField("error", StringType())]
-)
-BYTES_SCHEMA = StructType(
-    [StructField("key", StringType()), StructField("result", BinaryType()), StructField("error", StringType())]
-)
+FAILURE_SCHEMA = "argument string, cause string, exit_code int, error_line string, output_line string"
+
+
+@dataclass(frozen=True)
+class Failure:
+    """Why a call failed: ``not_started``, ``timeout``, ``exit`` or ``no_result``."""
+
+    cause: str
+    exit_code: int | None = None
+    error_line: str | None = None
+    output_line: str | None = None
 
 
 @dataclass(frozen=True)
@@ -69,9 +76,8 @@ def _local_program(name: str) -> str:
     return path
 
 
-def _first_lines(data: bytes) -> str:
-    text = data.decode("utf-8", errors="replace")
-    return " | ".join(LINE_BREAK.split(text.strip())[:LOG_LINES])
+def _first_line(data: bytes | None) -> str | None:
+    return LINE_BREAK.split(data.decode("utf-8", errors="replace"), maxsplit=1)[0] if data else None
 
 
 def _run_in_group(command: list[str], timeout: float, workdir: str) -> subprocess.CompletedProcess:
@@ -93,65 +99,69 @@ def _run_in_group(command: list[str], timeout: float, workdir: str) -> subproces
     return subprocess.CompletedProcess(command, process.returncode, out, log)
 
 
-def run_once(program_path: str, call: Call, value: str | None) -> tuple[bytes | None, str | None]:
-    """Call the program for one value; returns (result bytes, None) or (None, error)."""
+def run_once(program_path: str, call: Call, value: str | None) -> tuple[bytes | None, Failure | None]:
+    """Call the program for one value; returns (result bytes, None) or (None, failure)."""
     if value is None:
-        return None, "value is null"
+        return None, Failure("not_started")
     workdir = tempfile.mkdtemp(prefix="call-", dir=os.getcwd())
     try:
         result_path = os.path.join(workdir, "result")
         args = [result_path, *call.extra_args, value]
         if sum(len(a) for a in args) > MAX_ARGUMENT_CHARS:
-            return None, f"arguments exceed {MAX_ARGUMENT_CHARS} characters"
+            return None, Failure("not_started")
         try:
             done = _run_in_group([program_path, *args], call.timeout, workdir)
         except subprocess.TimeoutExpired as err:
-            return None, f"timed out after {call.timeout} s; log: {_first_lines(err.stderr or b'')}"
-        except (OSError, ValueError) as err:
-            return None, f"could not start: {err}"
+            return None, Failure("timeout", None, _first_line(err.stderr), _first_line(err.output))
+        except (OSError, ValueError):
+            return None, Failure("not_started")
+        printed = _first_line(done.stderr), _first_line(done.stdout)
         if done.returncode != 0:
-            log = _first_lines(done.stderr or done.stdout or b"")
-            return None, f"exit code {done.returncode}; log: {log}"
+            return None, Failure("exit", done.returncode, *printed)
         if not os.path.exists(result_path):
-            return None, "no result file"
+            return None, Failure("no_result", done.returncode, *printed)
         with open(result_path, "rb") as handle:
             return handle.read(), None
     finally:
         shutil.rmtree(workdir, ignore_errors=True)
 
 
-def _run_partition(batches, name: str, call: Call, as_lines: bool):
-    program_path = _local_program(name)
-    with ThreadPoolExecutor(max_workers=max(1, call.concurrency)) as pool:
-        for batch in batches:
-            keys = batch["key"].tolist()
-            values = batch["value"].tolist()
-            values = [None if v is None or (isinstance(v, float) and pd.isna(v)) else v for v in values]
-            outcomes = list(pool.map(lambda v: run_once(program_path, call, v), values))
-            rows = []
-            for key, (data, error) in zip(keys, outcomes):
-                if error is not None:
-                    rows.append((key, None, error))
-                elif as_lines:
-                    text = data.decode("utf-8", errors="replace")
-                    parts = LINE_BREAK.split(text)
-                    if parts and parts[-1] == "":
-                        parts.pop()
-                    rows.extend((key, line, None) for line in parts)
-                else:
-                    rows.append((key, data, None))
-            yield pd.DataFrame(rows, columns=["key", "line" if as_lines else "result", "error"])
-
-
-def command_lines(rows: DataFrame, program_name: str, call: Call) -> DataFrame:
-    """Per row of (key, value): one row per result-file line, or one error row."""
-    return rows.select("key", "value").mapInPandas(
-        lambda it: _run_partition(it, program_name, call, True), LINES_SCHEMA
-    )
+def _result_lines(data: bytes) -> list[str]:
+    lines = LINE_BREAK.split(data.decode("utf-8", errors="replace"))
+    return lines[:-1] if lines[-1] == "" else lines
 
 
-def command_bytes(rows: DataFrame, program_name: str, call: Call) -> DataFrame:
-    """Per row of (key, value): the whole result file as bytes, or an error row."""
-    return rows.select("key", "value").mapInPandas(
-        lambda it: _run_partition(it, program_name, call, False), BYTES_SCHEMA
-    )
+def _run_all(rows: DataFrame, call: Call, result: str, split: Callable[[bytes], list]) -> DataFrame:
+    """One row per part of each successful call's result, one row per failed call."""
+    schema = f"key string, {result}, {FAILURE_SCHEMA}"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        program_path = _local_program(call.program)
+        with ThreadPoolExecutor(max_workers=max(1, call.concurrency)) as pool:
+            for batch in batches:
+                keys, values = batch.column("key").to_pylist(), batch.column("value").to_pylist()
+                found = []
+                for key, value, (data, failure) in zip(
+                    keys, values, pool.map(lambda v: run_once(program_path, call, v), values)
+                ):
+                    if failure:
+                        found.append((key, None, value, *astuple(failure)))
+                    else:
+                        found += [(key, part, *[None] * 5) for part in split(data)]
+                columns = list(zip(*found)) or [()] * len(types)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    part = pa.binary() if result.endswith("binary") else pa.string()
+    types = [pa.string(), part, pa.string(), pa.string(), pa.int32(), pa.string(), pa.string()]
+    names = ["key", result.split()[0], "argument", "cause", "exit_code", "error_line", "output_line"]
+    return rows.select("key", "value").mapInArrow(run, schema)
+
+
+def command_lines(rows: DataFrame, call: Call) -> DataFrame:
+    """Per row of (key, value): one row per result-file line, or one row that tells the failure."""
+    return _run_all(rows, call, "line string", _result_lines)
+
+
+def command_bytes(rows: DataFrame, call: Call) -> DataFrame:
+    """Per row of (key, value): the whole result file as bytes, or one row that tells the failure."""
+    return _run_all(rows, call, "result binary", lambda data: [data])

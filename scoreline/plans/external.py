@@ -1,4 +1,8 @@
-"""Batch jobs passing keyed rows (table ``command_inputs``) through external programs."""
+"""Batch jobs passing keyed rows (table ``command_inputs``) through external programs.
+
+Every job runs its programs once and keeps all outcomes; with ``failures`` the
+failed calls of that same run are written to the folder of that name.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.operators import external as ext
-from scoreline.session import configure
-from scoreline.sources import read_table
+from scoreline.session import configure, materialize
+from scoreline.sources import read_table, spread
+
+FAILURE_COLUMNS = ["key", "stage", "argument", "cause", "exit_code", "error_line", "output_line"]
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,29 +21,39 @@ def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "command_inputs")
 
 
-def command_line_results(
+def _outcomes(run, rows: DataFrame, call: ext.Call, stage: int = 1) -> DataFrame:
+    """All outcomes of one program, written once, with the rows dealt to tasks by key."""
+    found = run(spread(rows, "key"), call).withColumn("stage", F.lit(stage))
+    return materialize(found, "program-outcomes")
+
+
+def _call(spark: SparkSession, program: str, extra_args: tuple[str, ...], timeout: float, concurrency: int) -> ext.Call:
+    return ext.Call(ext.ship(spark, program), tuple(extra_args), timeout, concurrency)
+
+
+def _results(outcomes: DataFrame, column: str, failures: str | None) -> DataFrame:
+    if failures:
+        failed_calls(outcomes).write.parquet(failures)
+    return outcomes.where(F.col("cause").isNull()).select("key", column)
+
+
+def failed_calls(outcomes: DataFrame) -> DataFrame:
+    """The failed calls among outcomes: what was passed, why it failed and what was printed."""
+    return outcomes.where(F.col("cause").isNotNull()).select(*FAILURE_COLUMNS)
+
+
+def external_command_lines(
     spark: SparkSession,
     data_dir: str,
     program: str = ext.WRITE_ARGUMENT,
     extra_args: tuple[str, ...] = (),
     concurrency: int = 2,
     timeout: float = ext.DEFAULT_TIMEOUT_SECONDS,
+    failures: str | None = None,
 ) -> DataFrame:
-    """Every outcome: (key, line, error) with error null on success."""
-    call = ext.Call(ext.ship(spark, program), tuple(extra_args), timeout, concurrency)
-    return ext.command_lines(_inputs(spark, data_dir), call.program, call)
-
-
-def external_command_lines(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Lines of each successful call's result file: (key, line)."""
-    results = command_line_results(spark, data_dir, **options)
-    return results.where(F.col("error").isNull()).select("key", "line")
-
-
-def failed_command_rows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Rows whose call failed, with the exit code and first log lines."""
-    results = command_line_results(spark, data_dir, **options)
-    return results.where(F.col("error").isNotNull()).select("key", "error")
+    call = _call(spark, program, extra_args, timeout, concurrency)
+    return _results(_outcomes(ext.command_lines, _inputs(spark, data_dir), call), "line", failures)
 
 
 def external_command_bytes(
@@ -47,11 +63,29 @@ def external_command_bytes(
     extra_args: tuple[str, ...] = (),
     concurrency: int = 2,
     timeout: float = ext.DEFAULT_TIMEOUT_SECONDS,
+    failures: str | None = None,
 ) -> DataFrame:
     """Whole result file of each successful call: (key, result bytes)."""
-    call = ext.Call(ext.ship(spark, program), tuple(extra_args), timeout, concurrency)
-    results = ext.command_bytes(_inputs(spark, data_dir), call.program, call)
-    return results.where(F.col("error").isNull()).select("key", "result")
+    call = _call(spark, program, extra_args, timeout, concurrency)
+    return _results(_outcomes(ext.command_bytes, _inputs(spark, data_dir), call), "result", failures)
+
+
+def chain_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    first: str,
+    second: str,
+    concurrency: int = 2,
+    timeout: float = ext.DEFAULT_TIMEOUT_SECONDS,
+) -> DataFrame:
+    """Outcomes of two programs in turn: stage one's failures and all of stage two.
+
+    Each line that the first program writes is the argument of one call of the second.
+    """
+    one = _outcomes(ext.command_lines, _inputs(spark, data_dir), _call(spark, first, (), timeout, concurrency))
+    lines = one.where(F.col("cause").isNull()).select("key", F.col("line").alias("value"))
+    two = _outcomes(ext.command_lines, lines, _call(spark, second, (), timeout, concurrency), stage=2)
+    return one.where(F.col("cause").isNotNull()).unionByName(two)
 
 
 def external_command_chain(
@@ -61,11 +95,19 @@ def external_command_chain(
     second: str = ext.WRITE_ARGUMENT,
     concurrency: int = 2,
     timeout: float = ext.DEFAULT_TIMEOUT_SECONDS,
+    failures: str | None = None,
+) -> DataFrame:
+    """Lines of rows that passed through two programs: (key, line)."""
+    return _results(chain_outcomes(spark, data_dir, first, second, concurrency, timeout), "line", failures)
+
+
+def failed_command_rows(
+    spark: SparkSession,
+    data_dir: str,
+    first: str = ext.WRITE_NON_EMPTY,
+    second: str = ext.WRITE_ASCII,
+    concurrency: int = 2,
+    timeout: float = ext.DEFAULT_TIMEOUT_SECONDS,
 ) -> DataFrame:
-    """Rows through two programs: each stage-one line is the argument of stage two."""
-    one = ext.Call(ext.ship(spark, first), (), timeout, concurrency)
-    two = ext.Call(ext.ship(spark, second), (), timeout, concurrency)
-    stage_one = ext.command_lines(_inputs(spark, data_dir), one.program, one)
-    passed = stage_one.where(F.col("error").isNull()).select("key", F.col("line").alias("value"))
-    stage_two = ext.command_lines(passed, two.program, two)
-    return stage_two.where(F.col("error").isNull()).select("key", "line")
+    """Failed calls of either stage of a chain whose programs refuse some arguments."""
+    return failed_calls(chain_outcomes(spark, data_dir, first, second, concurrency, timeout))

@@ -83,6 +83,6 @@ def test_a_timeout_ends_the_children_of_a_program_too(scratch_dir):
         file.write(f"#!/bin/sh\n(sleep 3; touch {mark}) &\nwait\n")
     os.chmod(script, 0o755)
     result, error = run_once(script, Call(program=script, timeout=1), "x")
-    assert result is None and "timed out" in error
+    assert result is None and error.cause == "timeout"
     time.sleep(3)
     assert not os.path.exists(mark)

@@ -139,8 +139,20 @@ def test_command_lines_round_trip(spark, command_dir):
     expected = [(str(i), str(i)) for i in range(100)]
     expected += [("a", "two"), ("a", "lines"), ("b", "$(echo hi); 'q' \"d\" ✓")]
     assert got == sorted(expected)
-    failed = {r.key: r.error for r in external.failed_command_rows(spark, command_dir).collect()}
-    assert set(failed) == {"c", "e"}
+
+
+def test_failures_of_both_stages(spark, command_dir, scratch_dir):
+    rows = external.failed_command_rows(spark, command_dir).collect()
+    found = {r.key: (r.stage, r.cause, r.exit_code, r.error_line, r.output_line) for r in rows}
+    assert found == {
+        "b": (2, "exit", 3, "refused", None),
+        "c": (1, "not_started", None, None, None),
+        "d": (1, "exit", 3, "refused", None),
+        "e": (1, "not_started", None, None, None),
+    }
+    assert {r.key: r.argument for r in rows}["e"] == "x" * 140000
+    external.external_command_lines(spark, command_dir, failures=f"{scratch_dir}/failures")
+    assert {r.key for r in spark.read.parquet(f"{scratch_dir}/failures").collect()} == {"c", "e"}
 
 
 def test_command_bytes_and_chain(spark, command_dir):
@@ -155,15 +167,13 @@ def test_command_failures(tmp_path):
     failing = tmp_path / "fail.sh"
     failing.write_text("#!/bin/sh\necho broken >&2\nexit 3\n")
     failing.chmod(failing.stat().st_mode | stat.S_IXUSR)
-    data, error = ext.run_once(str(failing), ext.Call("fail.sh"), "v")
-    assert data is None and "exit code 3" in error and "broken" in error
+    assert ext.run_once(str(failing), ext.Call("fail.sh"), "v") == (None, ext.Failure("exit", 3, "broken"))
     slow = tmp_path / "slow.sh"
     slow.write_text("#!/bin/sh\nsleep 30\n")
     slow.chmod(slow.stat().st_mode | stat.S_IXUSR)
-    data, error = ext.run_once(str(slow), ext.Call("slow.sh", timeout=0.5), "v")
-    assert data is None and "timed out" in error
+    assert ext.run_once(str(slow), ext.Call("slow.sh", timeout=0.5), "v") == (None, ext.Failure("timeout"))
     silent = tmp_path / "silent.sh"
     silent.write_text("#!/bin/sh\nexit 0\n")
     silent.chmod(silent.stat().st_mode | stat.S_IXUSR)
-    assert ext.run_once(str(silent), ext.Call("silent.sh"), "v") == (None, "no result file")
+    assert ext.run_once(str(silent), ext.Call("silent.sh"), "v") == (None, ext.Failure("no_result", 0))
     assert not [p for p in os.listdir(os.getcwd()) if p.startswith("call-")]
