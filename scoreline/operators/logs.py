@@ -1,6 +1,6 @@
 """JSON log messages: strict validation, dead letters and routing by ``_Dest``.
 
-All of it is built-in Spark SQL.  ``try_parse_json`` alone would accept text
+Validation and routing are built-in Spark SQL.  ``try_parse_json`` alone would accept text
 after the object, so a message is parsed as the first element of an array
 whose second element is the message's own hash: only if the message is one
 complete value does the hash come second.  Routed records keep their text;
@@ -9,9 +9,12 @@ just the ``_Dest`` member is cut out, so no number or string is re-encoded.
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,3 +101,45 @@ def route(checked: DataFrame, destinations=DEFAULT_DESTINATIONS) -> DataFrame:
         return [F.when(declared, dest).alias("dest"), reason.alias("reason")]
 
     return _derive(checked, destination(F.col("record")), columns)
+
+
+def _typed_paths(value, path: str = "") -> Iterator[tuple[str, str]]:
+    """(path, type) of a parsed JSON value and of everything in it; numbers come as their type's name."""
+    if isinstance(value, dict):
+        yield path, "object"
+        for key, member in value.items():
+            yield from _typed_paths(member, f"{path}/{key.replace('~', '~0').replace('/', '~1')}")
+    elif isinstance(value, list):
+        yield path, "array"
+        for member in value:
+            yield from _typed_paths(member, f"{path}/*")
+    elif isinstance(value, _Number):
+        yield path, value.type
+    else:
+        yield path, "null" if value is None else "boolean" if isinstance(value, bool) else "string"
+
+
+@dataclass(frozen=True)
+class _Number:
+    type: str
+
+
+def field_types(records: DataFrame) -> DataFrame:
+    """``dest, path, type``: each distinct path and type of every valid record, ``_Dest`` aside.
+
+    Nesting has no fixed depth, which SQL functions cannot follow, so records
+    are walked in Python.
+    """
+    integer, number = _Number("integer"), _Number("number")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for dest, record in zip(batch.column("dest").to_pylist(), batch.column("record").to_pylist()):
+                fields = json.loads(record, parse_int=lambda text: integer, parse_float=lambda text: number)
+                fields.pop(DEST_KEY, None)
+                rows += [(dest, path.encode("utf-8", "replace").decode(), kind) for path, kind in set(_typed_paths(fields))]
+            columns = list(zip(*rows)) or [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["dest", "path", "type"])
+
+    return records.select("dest", "record").mapInArrow(run, "dest string, path string, type string")

@@ -7,7 +7,7 @@ Messages redelivered by the broker are identical rows sharing a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.operators import logs
@@ -67,3 +67,13 @@ def unrouted_logs(
     """Messages that cannot be routed, with the reason."""
     routed = logs.route(logs.classify_json(messages(spark, data_dir)), destinations)
     return routed.where(F.col("dest").isNull()).select("message_id", "value", "reason")
+
+
+def log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and types found in each destination's records, with how many messages have them."""
+    valid = logs.classify_json(messages(spark, data_dir)).where(F.col("error").isNull())
+    found = logs.field_types(valid.withColumn("dest", logs.destination(F.col("record"))))
+    counts = found.groupBy("dest", "path", "type").agg(F.count(F.lit(1)).alias("messages"))
+    # The record itself is listed once per message, under an empty path.
+    size = F.max(F.when(F.col("path") == "", F.col("messages"))).over(Window.partitionBy("dest"))
+    return counts.withColumn("dest_messages", size).where(F.col("path") != "")

@@ -103,6 +103,25 @@ def test_routed_records_keep_their_text(spark):
     assert {r.dest for r in rows} == {"T3"}
 
 
+def test_log_schema(spark, scratch_dir):
+    # Log messages made up for the test.
+    values = ['{"_Dest": "T3", "a/b": [1, 2.0, {"~": null}]}', '{"_Dest": "T3", "a/b": true}', '{"_Dest": 3}', '{"x": "y"}']
+    frame = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "message_id string, value string")
+    frame.selectExpr("message_id", "current_timestamp() AS publish_time", "value").write.parquet(
+        f"{scratch_dir}/backend_logs.parquet"
+    )
+    rows = {tuple(r) for r in log_jobs.log_schema(spark, scratch_dir).collect()}
+    assert rows == {
+        ("T3", "/a~1b", "array", 1, 2),
+        ("T3", "/a~1b", "boolean", 1, 2),
+        ("T3", "/a~1b/*", "integer", 1, 2),
+        ("T3", "/a~1b/*", "number", 1, 2),
+        ("T3", "/a~1b/*", "object", 1, 2),
+        ("T3", "/a~1b/*/~0", "null", 1, 2),
+        (None, "/x", "string", 1, 2),
+    }
+
+
 def test_tables_agree(spark, sf001):
     ids = log_jobs.messages(spark, sf001).count()
     assert log_jobs.json_logs(spark, sf001).count() + log_jobs.rejected_json_logs(spark, sf001).count() == ids
