@@ -1,8 +1,7 @@
 """scoreline: game-event, text and log data jobs on Spark SQL and Structured Streaming.
 
 The package is a library of DataFrame -> DataFrame operators (``operators``),
-column expressions (``functions``), table readers and stream replays
-(``sources``), writers (``sinks``), ready-made batch jobs (``plans``) and
+column expressions (``functions``), table readers (``sources``), writers (``sinks``), ready-made batch jobs (``plans``) and
 streaming jobs (``streaming``).
 """
 

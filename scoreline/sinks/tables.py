@@ -14,21 +14,34 @@ def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def ensure_table(spark: SparkSession, database: str, table: str, schema: StructType) -> str:
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def table_name(database: str, table: str) -> str:
+    """The quoted, qualified name of a table."""
+    return f"{_quoted(database)}.{_quoted(table)}"
+
+
+def ensure_table(
+    spark: SparkSession, database: str, table: str, schema: StructType, partition_by: list[str] | None = None
+) -> str:
     """Create the database and table if missing; fail if the table differs.
 
-    Returns the qualified table name.  Nullability is not compared.
+    Partition columns come last in ``schema``.  Returns the qualified table
+    name.  Nullability is not compared.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    name = f"`{database}`.`{table}`"
-    if spark.catalog.tableExists(f"{database}.{table}"):
+    name = table_name(database, table)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    if spark.catalog.tableExists(name):
         found = spark.table(name).schema
         if _shape(found) != _shape(schema):
             raise SchemaMismatch(
                 f"table {database}.{table} has columns {_shape(found)}, expected {_shape(schema)}"
             )
     else:
-        spark.createDataFrame([], schema).write.format("parquet").saveAsTable(name)
+        empty = spark.createDataFrame([], schema).write.format("parquet")
+        empty.partitionBy(*(partition_by or [])).saveAsTable(name)
     return name
 
 

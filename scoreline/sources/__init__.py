@@ -1,4 +1,4 @@
-"""Readers for the input tables and replays of tables as streams."""
+"""Readers for the input tables."""
 
 from scoreline.sources.tables import read_table, spread, table_path
 

@@ -1,13 +1,16 @@
 """Structured Streaming jobs over game event messages.
 
 Every job takes a streaming DataFrame with the message columns
-(``message_id, publish_time, attributes, value``), an output folder and a
-checkpoint folder, and returns the started :class:`StreamingQuery`.  Outputs
-are written by ``foreachBatch`` into ``<output>/batch=<id>`` with overwrite,
-so a micro-batch replayed after a failure replaces its own files instead of
-adding duplicates; together with the checkpoint this gives exactly-once
-results across restarts.  ``read_*`` functions turn an output folder into
-the job's final result.
+(``message_id, publish_time, attributes, value``), an output and a checkpoint
+folder, and returns the started :class:`StreamingQuery`.  The output is a
+folder or a catalog table (:class:`scoreline.sinks.live.LiveTable`), written
+by ``foreachBatch`` with one partition per micro-batch: a micro-batch that
+runs again after a failure replaces its own rows, which together with the
+checkpoint gives exactly-once results across restarts.  ``read_*`` functions
+turn an output into the job's final result.
+
+Jobs that only need events also take a stream of parsed events, such as
+:mod:`scoreline.streaming.boards` keeps to feed two jobs from one parse.
 
 Spark decides lateness with the watermark of the previous micro-batch, so a
 late event is dropped up to two triggers' worth of event-time progress after
@@ -36,7 +39,7 @@ from scoreline.functions import local_label
 from scoreline.operators import scoring
 from scoreline.operators.messages import parse_game_messages
 from scoreline.session import configure
-from scoreline.sources.replay import END_OF_INPUT, drop_end_of_input
+from scoreline.sinks.live import LiveTable, beside, read_batches, write_batch
 
 # Copies of a redelivered message are read within this time of each other.
 REDELIVERY_DELAY = "10 minutes"
@@ -54,24 +57,29 @@ def _start(frame: DataFrame, write, checkpoint: str, trigger: dict | None, mode:
     return writer.foreachBatch(write).start()
 
 
-def _batch_writer(output: str, prepare=None, partition_by: list[str] | None = None):
-    """foreachBatch function writing each micro-batch to ``output/batch=<id>``."""
+def _batch_writer(output: str | LiveTable, checkpoint: str, prepare=None, partition_by: list[str] | None = None):
+    """foreachBatch function writing each micro-batch to ``output``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch, batch_id) if prepare else batch
-        writer = rows.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{output}/batch={batch_id}")
+        write_batch(rows, output, checkpoint, batch_id, partition_by)
 
     return write
 
 
+def accepted_events(stream: DataFrame) -> DataFrame:
+    """Accepted events of a stream of messages; a stream of events is taken as it is."""
+    configure(stream.sparkSession)
+    if "event_time" in stream.columns:
+        return stream
+    return parse_game_messages(stream).where(F.col("accepted"))
+
+
 def unique_messages(stream: DataFrame) -> DataFrame:
     """One row per message id; however old a message is, it is never dropped as late."""
     configure(stream.sparkSession)
     watermarked = stream.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", REDELIVERY_DELAY)
-    return drop_end_of_input(watermarked).dropDuplicatesWithinWatermark(["message_id"]).drop("read_at")
+    return watermarked.dropDuplicatesWithinWatermark(["message_id"]).drop("read_at")
 
 
 def windowed_events(
@@ -82,13 +90,7 @@ def windowed_events(
     An event is dropped once the watermark (largest event time read minus
     lateness and slack) has passed its window end.
     """
-    configure(stream.sparkSession)
-    parsed = parse_game_messages(stream)
-    keep = F.col("accepted")
-    if END_OF_INPUT in parsed.columns:
-        keep = keep | F.col(END_OF_INPUT)
-    delay = f"{lateness_minutes + slack_minutes} minutes"
-    watermarked = drop_end_of_input(parsed.where(keep).withWatermark("event_time", delay), "event_time")
+    watermarked = accepted_events(stream).withWatermark("event_time", f"{lateness_minutes + slack_minutes} minutes")
     windowed = watermarked.withColumn("window", F.window("event_time", f"{length_minutes} minutes"))
     return windowed.drop("event_time").dropDuplicates(["message_id", "window"])
 
@@ -100,7 +102,7 @@ def _window_start(length_minutes: int = 0):
 # ---------------------------------------------------------------- ingestion
 
 
-def start_ingest_messages(stream: DataFrame, output: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_ingest_messages(stream: DataFrame, output: str | LiveTable, checkpoint: str, trigger=None) -> StreamingQuery:
     """Typed events of accepted messages and quarantined rejected messages.
 
     Written per batch under ``status=accepted`` and ``status=rejected``.
@@ -115,52 +117,52 @@ def start_ingest_messages(stream: DataFrame, output: str, checkpoint: str, trigg
             status.alias("status"),
         )
 
-    return _start(parsed, _batch_writer(output, prepare, ["status"]), checkpoint, trigger)
+    return _start(parsed, _batch_writer(output, checkpoint, prepare, ["status"]), checkpoint, trigger)
 
 
-def read_ingested(spark, output: str) -> DataFrame:
-    return spark.read.parquet(output).where(F.col("status") == "accepted").select(*EVENT_COLUMNS)
+def read_ingested(spark, output: str | LiveTable) -> DataFrame:
+    return read_batches(spark, output).where(F.col("status") == "accepted").select(*EVENT_COLUMNS)
 
 
-def read_quarantined(spark, output: str) -> DataFrame:
-    return spark.read.parquet(output).where(F.col("status") == "rejected").select("message_id", "value")
+def read_quarantined(spark, output: str | LiveTable) -> DataFrame:
+    return read_batches(spark, output).where(F.col("status") == "rejected").select("message_id", "value")
 
 
 # ------------------------------------------------------------- leaderboards
 
 
 def start_user_leaderboard(
-    stream: DataFrame, output: str, checkpoint: str, trigger=None
+    stream: DataFrame, output: str | LiveTable, checkpoint: str, trigger=None
 ) -> StreamingQuery:
     """All-time total per user, re-emitted for users with new events at each trigger.
 
     No event is ever too late.  In production use a processing-time trigger
     of about ten minutes; every refresh is appended as new rows.
     """
-    events = parse_game_messages(unique_messages(stream)).where(F.col("accepted"))
+    events = accepted_events(unique_messages(stream))
     totals = events.groupBy("user").agg(F.sum(F.col("score").cast("long")).alias("total_score"))
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.withColumn("processing_time", F.current_timestamp())
 
-    return _start(totals, _batch_writer(output, prepare), checkpoint, trigger, mode="update")
+    return _start(totals, _batch_writer(output, checkpoint, prepare), checkpoint, trigger, mode="update")
 
 
-def read_user_panes(spark, output: str) -> DataFrame:
+def read_user_panes(spark, output: str | LiveTable) -> DataFrame:
     """Every refresh written by :func:`start_user_leaderboard`."""
-    return spark.read.parquet(output).select("user", "total_score", "processing_time", "batch")
+    return read_batches(spark, output).select("user", "total_score", "processing_time", "batch")
 
 
-def read_user_leaderboard(spark, output: str) -> DataFrame:
+def read_user_leaderboard(spark, output: str | LiveTable) -> DataFrame:
     """The latest total of every user."""
     panes = read_user_panes(spark, output)
-    latest = panes.groupBy("user").agg(F.max_by(F.struct("total_score", "processing_time"), "batch").alias("p"))
+    latest = panes.groupBy("user").agg(F.max_by(F.struct("total_score", "processing_time"), "processing_time").alias("p"))
     return latest.select("user", "p.total_score", "p.processing_time")
 
 
 def start_team_leaderboard(
     stream: DataFrame,
-    output: str,
+    output: str | LiveTable,
     checkpoint: str,
     trigger=None,
     window_minutes: int = 60,
@@ -208,21 +210,21 @@ def start_team_leaderboard(
             F.current_timestamp().alias("processing_time"),
         )
 
-    query = _start(totals, _batch_writer(output, prepare), checkpoint, trigger, mode="update")
+    query = _start(totals, _batch_writer(output, checkpoint, prepare), checkpoint, trigger, mode="update")
     holder["query"] = query
     return query
 
 
-def read_team_panes(spark, output: str) -> DataFrame:
+def read_team_panes(spark, output: str | LiveTable) -> DataFrame:
     """Every emission written by :func:`start_team_leaderboard`."""
-    return spark.read.parquet(output)
+    return read_batches(spark, output)
 
 
-def read_team_leaderboard(spark, output: str) -> DataFrame:
+def read_team_leaderboard(spark, output: str | LiveTable) -> DataFrame:
     """The last emission of every team and window."""
     panes = read_team_panes(spark, output)
     fields = ["total_score", "window_label", "timing", "processing_time"]
-    latest = panes.groupBy("team", "window_start").agg(F.max_by(F.struct(*fields), "batch").alias("p"))
+    latest = panes.groupBy("team", "window_start").agg(F.max_by(F.struct(*fields), "processing_time").alias("p"))
     return latest.select("team", "window_start", *[f"p.{f}" for f in fields])
 
 
@@ -231,7 +233,7 @@ def read_team_leaderboard(spark, output: str) -> DataFrame:
 
 def start_clean_team_scores(
     stream: DataFrame,
-    output: str,
+    output: str | LiveTable,
     checkpoint: str,
     trigger=None,
     window_minutes: int = 60,
@@ -242,8 +244,8 @@ def start_clean_team_scores(
     Per (window, user, team) totals are emitted once, when the watermark
     passes the window end, so every micro-batch holds complete windows; the
     spam flagging and anti join then run as batch operations on them.  The
-    flagged users of each batch are written next to the totals under
-    ``<output>/../<name>_spammers`` as the job's metric.
+    flagged users of each batch are written next to the totals, to
+    ``<output>_spammers``; :func:`flagged_users` counts them per window.
     """
     events = windowed_events(stream, window_minutes, 0, slack_minutes)
     per_user_team = events.groupBy("window", "user", "team").agg(
@@ -254,30 +256,36 @@ def start_clean_team_scores(
         rows = batch.withColumn("window_start", _window_start(window_minutes)).drop("window").persist()
         try:
             flagged = scoring.spammers_per_window(rows)
-            flagged.write.mode("overwrite").parquet(f"{output}_spammers/batch={batch_id}")
-            clean = scoring.clean_team_totals(rows, flagged)
-            clean.select(
+            write_batch(flagged, beside(output, "_spammers"), checkpoint, batch_id)
+            clean = scoring.clean_team_totals(rows, flagged).select(
                 "team",
                 "window_start",
                 "total_score",
                 local_label(F.col("window_start")).alias("window_label"),
                 F.current_timestamp().alias("processing_time"),
-            ).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+            )
+            write_batch(clean, output, checkpoint, batch_id)
         finally:
             rows.unpersist()
 
     return _start(per_user_team, write, checkpoint, trigger, mode="append")
 
 
-def read_clean_team_scores(spark, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(
+def read_clean_team_scores(spark, output: str | LiveTable) -> DataFrame:
+    return read_batches(spark, output).select(
         "team", "window_start", "total_score", "window_label", "processing_time"
     )
 
 
+def flagged_users(spark, output: str | LiveTable) -> DataFrame:
+    """The job's metric: how many users were flagged in each window."""
+    flagged = read_batches(spark, beside(output, "_spammers"))
+    return flagged.groupBy("window_start").agg(F.count(F.lit(1)).alias("flagged_users"))
+
+
 def start_mean_session_length(
     stream: DataFrame,
-    output: str,
+    output: str | LiveTable,
     checkpoint: str,
     trigger=None,
     gap_minutes: int = 5,
@@ -289,13 +297,8 @@ def start_mean_session_length(
     Sessions use a gap one microsecond short, so covers that only touch stay
     apart; the microsecond is added back to the session end.
     """
-    parsed = parse_game_messages(stream)
-    keep = F.col("accepted")
-    if END_OF_INPUT in parsed.columns:
-        keep = keep | F.col(END_OF_INPUT)
-    events = drop_end_of_input(
-        parsed.where(keep).withWatermark("event_time", f"{slack_minutes} minutes"), "event_time"
-    ).dropDuplicates(["message_id", "event_time"])
+    watermarked = accepted_events(stream).withWatermark("event_time", f"{slack_minutes} minutes")
+    events = watermarked.dropDuplicates(["message_id", "event_time"])
     gap = f"{gap_minutes * 60 * 1_000_000 - 1} microseconds"
     found = events.groupBy("user", F.session_window("event_time", gap)).agg(F.count(F.lit(1)).alias("events"))
     start_us = F.unix_micros(F.col("session_window.start"))
@@ -315,11 +318,11 @@ def start_mean_session_length(
             F.current_timestamp().alias("processing_time"),
         )
 
-    return _start(means, _batch_writer(output, prepare), checkpoint, trigger, mode="append")
+    return _start(means, _batch_writer(output, checkpoint, prepare), checkpoint, trigger, mode="append")
 
 
-def read_mean_session_length(spark, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("window_start", "mean_duration", "window_label")
+def read_mean_session_length(spark, output: str | LiveTable) -> DataFrame:
+    return read_batches(spark, output).select("window_start", "mean_duration", "window_label")
 
 
 # ------------------------------------------------------------- milestones
@@ -371,7 +374,7 @@ def _tdiv(a: int, n: int) -> int:
 
 def start_team_milestones(
     stream: DataFrame,
-    output: str,
+    output: str | LiveTable,
     checkpoint: str,
     trigger=None,
     threshold: int = 5000,
@@ -382,7 +385,7 @@ def start_team_milestones(
     each micro-batch; the total per team lives in the state store and
     survives restarts.
     """
-    events = parse_game_messages(unique_messages(stream)).where(F.col("accepted"))
+    events = accepted_events(unique_messages(stream))
     keyed = events.select("team", F.lit(None).cast("timestamp").alias("window_start"), "message_id",
                           "publish_time", "score")
     emitted = keyed.groupBy("team", "window_start").applyInPandasWithState(
@@ -396,12 +399,12 @@ def start_team_milestones(
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.select("message_id", "team", "total_score", F.current_timestamp().alias("processing_time"))
 
-    return _start(emitted, _batch_writer(output, prepare), checkpoint, trigger)
+    return _start(emitted, _batch_writer(output, checkpoint, prepare), checkpoint, trigger)
 
 
 def start_windowed_team_milestones(
     stream: DataFrame,
-    output: str,
+    output: str | LiveTable,
     checkpoint: str,
     trigger=None,
     threshold: int = 5000,
@@ -436,12 +439,12 @@ def start_windowed_team_milestones(
             "message_id", "team", "window_start", "total_score", F.current_timestamp().alias("processing_time")
         )
 
-    return _start(emitted, _batch_writer(output, prepare), checkpoint, trigger)
+    return _start(emitted, _batch_writer(output, checkpoint, prepare), checkpoint, trigger)
 
 
-def read_milestones(spark, output: str, windowed: bool = False) -> DataFrame:
+def read_milestones(spark, output: str | LiveTable, windowed: bool = False) -> DataFrame:
     columns = ["message_id", "team", *(["window_start"] if windowed else []), "total_score", "processing_time"]
-    return spark.read.parquet(output).select(*columns)
+    return read_batches(spark, output).select(*columns)
 
 
 # ------------------------------------------------------------- raw payloads
@@ -466,13 +469,9 @@ def start_archive_windows(
     from scoreline.sinks.files import window_folder
     from scoreline.functions import millis_to_instant
 
+    configure(stream.sparkSession)
     timed = stream.withColumn("event_time", millis_to_instant(attribute_millis(F.col("attributes"))))
-    keep = F.col("event_time").isNotNull()
-    if END_OF_INPUT in timed.columns:
-        keep = keep | F.col(END_OF_INPUT)
-    events = drop_end_of_input(
-        timed.where(keep).withWatermark("event_time", f"{slack_minutes} minutes"), "event_time"
-    )
+    events = timed.where(F.col("event_time").isNotNull()).withWatermark("event_time", f"{slack_minutes} minutes")
     windowed = events.withColumn("window", F.window("event_time", f"{window_minutes} minutes"))
     unique = windowed.drop("event_time").dropDuplicates(["message_id", "window"])
 
@@ -506,22 +505,20 @@ def read_archive(spark, output: str) -> DataFrame:
     )
 
 
-def start_tail(stream: DataFrame, output: str | None, checkpoint: str, trigger=None, console: bool = False):
+def start_tail(stream: DataFrame, output: str | LiveTable | None, checkpoint: str, trigger=None, console: bool = False):
     """``Received at <payload>`` for every delivery, as it arrives.
 
     With ``console`` the lines go to the console sink; with ``output`` they
     are also kept per batch.
     """
-    lines = drop_end_of_input(stream).select(F.concat(F.lit("Received at "), F.col("value")).alias("line"))
+    lines = stream.select(F.concat(F.lit("Received at "), F.col("value")).alias("line"))
     if console:
         return (
             lines.writeStream.format("console").option("truncate", "false")
             .option("checkpointLocation", checkpoint).start()
         )
-    return _start(lines, _batch_writer(output), checkpoint, trigger)
-
-
-def read_tail(spark, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("line")
+    return _start(lines, _batch_writer(output, checkpoint), checkpoint, trigger)
 
 
+def read_tail(spark, output: str | LiveTable) -> DataFrame:
+    return read_batches(spark, output).select("line")

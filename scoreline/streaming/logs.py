@@ -1,8 +1,9 @@
-"""Structured Streaming jobs over backend JSON log messages.
+"""Structured Streaming jobs over backend JSON log messages, into catalog tables.
 
-Messages are de-duplicated by id under a read-time watermark, validated
-with the strict JSON gate of :mod:`scoreline.operators.logs`, and written per
-micro-batch with overwrite, so a replayed batch does not add rows twice.
+Messages are de-duplicated by id under a read-time watermark and validated
+with the strict JSON gate of :mod:`scoreline.operators.logs`.  Every table is
+created when first needed and holds one partition per micro-batch, so a batch
+that runs again after a failure does not add rows twice.
 """
 
 from __future__ import annotations
@@ -12,22 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreline.operators import logs
-from scoreline.session import configure
-from scoreline.sources.replay import drop_end_of_input
+from scoreline.sinks.live import LiveTable, read_batches, write_batch
+from scoreline.streaming.game import unique_messages
 
-REDELIVERY_DELAY = "10 minutes"
 LOG_TABLE = "logs"
 DEAD_LETTERS = "dead_letters"
 UNROUTED = "unrouted"
 
 
-def unique_logs(stream: DataFrame) -> DataFrame:
-    """One row per message id; however old a message is, it is never dropped as late."""
-    configure(stream.sparkSession)
-    watermarked = stream.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", REDELIVERY_DELAY)
-    return drop_end_of_input(watermarked).dropDuplicatesWithinWatermark(["message_id"]).drop("read_at")
-
-
 def _start(frame: DataFrame, write, checkpoint: str, trigger) -> StreamingQuery:
     writer = frame.writeStream.option("checkpointLocation", checkpoint)
     if trigger:
@@ -35,8 +28,8 @@ def _start(frame: DataFrame, write, checkpoint: str, trigger) -> StreamingQuery:
     return writer.foreachBatch(write).start()
 
 
-def start_json_to_table(stream: DataFrame, output: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Valid records to ``<output>/logs``; others to ``<output>/dead_letters``.
+def start_json_to_table(stream: DataFrame, database: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Valid records to the table ``logs``; others to ``dead_letters``.
 
     A dead letter keeps the message, its intended target table and the error.
     """
@@ -44,59 +37,61 @@ def start_json_to_table(stream: DataFrame, output: str, checkpoint: str, trigger
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = logs.classify_json(batch).persist()
         try:
-            checked.where(F.col("error").isNull()).select("message_id", "record").write.mode(
-                "overwrite"
-            ).parquet(f"{output}/{LOG_TABLE}/batch={batch_id}")
-            checked.where(F.col("error").isNotNull()).select(
+            valid = checked.where(F.col("error").isNull()).select("message_id", "record")
+            write_batch(valid, LiveTable(database, LOG_TABLE), checkpoint, batch_id)
+            dead = checked.where(F.col("error").isNotNull()).select(
                 "message_id", "value", F.lit(LOG_TABLE).alias("target"), "error"
-            ).write.mode("overwrite").parquet(f"{output}/{DEAD_LETTERS}/batch={batch_id}")
+            )
+            write_batch(dead, LiveTable(database, DEAD_LETTERS), checkpoint, batch_id)
         finally:
             checked.unpersist()
 
-    return _start(unique_logs(stream), write, checkpoint, trigger)
+    return _start(unique_messages(stream), write, checkpoint, trigger)
 
 
-def read_json_table(spark, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/{LOG_TABLE}").select("message_id", "record")
+def read_json_table(spark, database: str) -> DataFrame:
+    return read_batches(spark, LiveTable(database, LOG_TABLE)).select("message_id", "record")
 
 
-def read_dead_letters(spark, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/{DEAD_LETTERS}").select("message_id", "value", "target", "error")
+def read_dead_letters(spark, database: str) -> DataFrame:
+    return read_batches(spark, LiveTable(database, DEAD_LETTERS)).select("message_id", "value", "target", "error")
 
 
 def start_route_logs(
     stream: DataFrame,
-    output: str,
+    database: str,
     checkpoint: str,
     trigger=None,
     destinations=logs.DEFAULT_DESTINATIONS,
 ) -> StreamingQuery:
-    """Each declared destination's records to ``<output>/dest=<name>``; others to ``unrouted``.
+    """Each declared destination's records to the table of that name; others to ``unrouted``.
 
-    Destination folders are created by the first batch that routes to them.
+    Catalogs ignore the case of table names, so destinations that differ only
+    in case, or one called ``unrouted``, are refused.
     """
+    names = [name.lower() for name in [*destinations, UNROUTED]]
+    if len(set(names)) < len(names):
+        raise ValueError(f"destinations {list(destinations)} need tables of the same name")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         routed = logs.route(logs.classify_json(batch), destinations).persist()
         try:
-            routed.where(F.col("dest").isNotNull()).select(
-                "dest", "message_id", logs.without_key(F.col("record")).alias("record"),
-                F.lit(batch_id).alias("batch"),
-            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "dest", "batch"
-            ).parquet(f"{output}/routed")
-            routed.where(F.col("dest").isNull()).select("message_id", "value", "reason").write.mode(
-                "overwrite"
-            ).parquet(f"{output}/{UNROUTED}/batch={batch_id}")
+            for name in destinations:
+                records = routed.where(F.col("dest") == name).select(
+                    "message_id", logs.without_key(F.col("record")).alias("record")
+                )
+                write_batch(records, LiveTable(database, name), checkpoint, batch_id)
+            rest = routed.where(F.col("dest").isNull()).select("message_id", "value", "reason")
+            write_batch(rest, LiveTable(database, UNROUTED), checkpoint, batch_id)
         finally:
             routed.unpersist()
 
-    return _start(unique_logs(stream), write, checkpoint, trigger)
+    return _start(unique_messages(stream), write, checkpoint, trigger)
 
 
-def read_routed(spark, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/routed").select("dest", "message_id", "record")
+def read_routed(spark, database: str, destination: str) -> DataFrame:
+    return read_batches(spark, LiveTable(database, destination)).select("message_id", "record")
 
 
-def read_unrouted(spark, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/{UNROUTED}").select("message_id", "value", "reason")
+def read_unrouted(spark, database: str) -> DataFrame:
+    return read_batches(spark, LiveTable(database, UNROUTED)).select("message_id", "value", "reason")

@@ -38,8 +38,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from scoreline.operators.messages import parse_game_messages
-from scoreline.sources.replay import END_OF_INPUT, drop_end_of_input
+from scoreline.streaming.game import accepted_events
 
 MINUTE_MS = 60_000
 # Polling timers expire at the next micro-batch, so every key sees each new watermark.
@@ -219,13 +218,7 @@ def start_team_panes(
         early_delay_ms=early_delay_minutes * MINUTE_MS,
         late_delay_ms=late_delay_minutes * MINUTE_MS,
     )
-    parsed = parse_game_messages(stream)
-    keep = F.col("accepted")
-    if END_OF_INPUT in parsed.columns:
-        keep = keep | F.col(END_OF_INPUT)
-    events = drop_end_of_input(
-        parsed.where(keep).withWatermark("event_time", f"{slack_minutes} minutes"), "event_time"
-    )
+    events = accepted_events(stream).withWatermark("event_time", f"{slack_minutes} minutes")
     ms = F.unix_millis("event_time")
     keyed = events.select(
         "team",

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from scoreline.operators.external import Call, run_once
 from scoreline.plans import game
 from scoreline.streaming import game as live
-from scoreline.streaming import logs as live_logs
+from tests.replay import stream_of
 
 START = datetime(2026, 10, 31, tzinfo=timezone.utc)
-MESSAGE = "message_id string, publish_time timestamp, attributes map<string,string>, value string"
 
 
 def message(number, event_minute, publish_minute, score=3):
@@ -23,27 +22,15 @@ def message(number, event_minute, publish_minute, score=3):
     return (f"m{number}", START + timedelta(minutes=publish_minute), {"timestamp_ms": str(ms)}, line)
 
 
-def stream_of(spark, folder, batches):
-    """A stream that reads each of the given lists of messages in a batch of its own."""
-    for number, rows in enumerate(batches):
-        path = os.path.join(folder, f"{number}.parquet")
-        spark.createDataFrame(rows, MESSAGE).coalesce(1).write.parquet(path)
-        for file in os.listdir(path):
-            if file.startswith("part-"):
-                os.utime(os.path.join(path, file), (1_700_000_000 + number,) * 2)
-    return spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(os.path.join(folder, "*.parquet"))
-
-
 def test_messages_far_behind_the_newest_are_kept_once(spark, scratch_dir):
     batches = [[message(1, 0, 60)], [message(2, 0, 30), message(1, 0, 60)], [message(3, 0, 90)], [message(4, 0, 0)]]
     stream = stream_of(spark, os.path.join(scratch_dir, "in"), batches)
-    for name, unique in (("games", live.unique_messages), ("logs", live_logs.unique_logs)):
-        query = (
-            unique(stream).writeStream.format("memory").queryName(name)
-            .option("checkpointLocation", os.path.join(scratch_dir, name)).trigger(availableNow=True).start()
-        )
-        query.awaitTermination()
-        assert sorted(row.message_id for row in spark.table(name).collect()) == ["m1", "m2", "m3", "m4"]
+    query = (
+        live.unique_messages(stream).writeStream.format("memory").queryName("lagging")
+        .option("checkpointLocation", os.path.join(scratch_dir, "state")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert sorted(row.message_id for row in spark.table("lagging").collect()) == ["m1", "m2", "m3", "m4"]
 
 
 def test_windowed_milestones_drop_events_of_closed_windows(spark, scratch_dir):
