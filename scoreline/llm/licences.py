@@ -59,7 +59,7 @@ NOTICES = {
     ),
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "Public domain": ("This is free and unencumbered software released into the public domain.",),
-    "All rights reserved": ("Copyright by the author. All rights reserved.",),
+    "All rights reserved": ("Copyright by the author. All rights reserved.", "All rights reserved."),
 }
 
 # Sentences that speak of licences without granting one.

@@ -156,6 +156,23 @@ def test_licence_notices_are_found(spark):
     assert [(row.doc_id, row.line, row.family) for row in found] == [(1, 1, "MIT")]
 
 
+def test_plain_notices_of_every_family_are_found(spark):
+    plain = {
+        "Apache": "Licensed under the Apache License, Version 2.0.",
+        "BSD": "Use of this source code is governed by a BSD-style license.",
+        "CC BY": "Licensed under CC BY 4.0.",
+        "CC BY-NC": "Licensed under CC BY-NC 4.0.",
+        "GPL": "This work is licensed under the GNU General Public License, version 3.",
+        "MIT": "Released under the MIT License.",
+        "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Public domain": "This is free and unencumbered software released into the public domain.",
+        "All rights reserved": "All rights reserved.",
+    }
+    rows = [(at, f"{prose(30)}\n{line}\n{prose(30)}") for at, line in enumerate(plain.values())]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.line, row.family) for row in found) == [(at, 1, name) for at, name in enumerate(plain)]
+
+
 def test_classifiers_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     toxic = toxicity.toxicity_scores(spark, sf001).filter("held_out").join(labels, "doc_id")
