@@ -12,10 +12,11 @@ number among those of equal length.
 
 from __future__ import annotations
 
-import base64
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,8 @@ from scoreline.session import materialize, ship_package
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 VOCABULARY = "byte_bpe_50k.json"
+# The fast encoder overflows or slows down without bound on longer runs of white space or of other characters.
+LONGEST_RUN = 10_000
 
 # How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,6 +65,40 @@ def byte_ranks(vocabulary: str) -> dict[bytes, int]:
     }
 
 
+def token_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """Token ids of a text as the tokenizer in the JSON file gives them.
+
+    A faster encoder with the same merges takes most texts.  Those that hold
+    an added token, such as the end-of-text mark, or a very long run go to the
+    tokenizer itself, which is loaded when the first of them comes up.
+    """
+    import tiktoken
+
+    fast = tiktoken.Encoding(
+        "bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=byte_ranks(vocabulary), special_tokens={}
+    )
+    added = [token["content"] for token in json.loads(vocabulary)["added_tokens"]]
+
+    @cache
+    def whole():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(vocabulary)
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added) or _has_long_run(text):
+            return whole().encode(text).ids
+        return fast.encode_ordinary(text)
+
+    return encode
+
+
+def _has_long_run(text: str) -> bool:
+    return len(text) > LONGEST_RUN and any(
+        run.end() - run.start() > LONGEST_RUN for run in re.finditer(r"\s+|\S+", text)
+    )
+
+
 def tokenize(documents: DataFrame, vocabulary_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Token ids of each whole text and an end mark, cut into pieces of at most ``capacity``.
 
@@ -72,27 +109,23 @@ def tokenize(documents: DataFrame, vocabulary_path: str, capacity: int = SEQUENC
     spark = documents.sparkSession
     ship_package(spark)
     with open(vocabulary_path, encoding="utf-8") as file:
-        ranks = byte_ranks(file.read())
-    shared = spark.sparkContext.broadcast({base64.b64encode(token): rank for token, rank in ranks.items()})
+        shared = spark.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        known = {base64.b64decode(token): rank for token, rank in shared.value.items()}
-        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=known, special_tokens={})
+        encode = token_encoder(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
-                yield _pieces(batch.slice(start, 1000), encoding, capacity)
+                yield _pieces(batch.slice(start, 1000), encode, capacity)
 
     return documents.select("doc_id", "text").mapInArrow(
         run, "doc_id long, piece int, start long, length long, ids binary"
     )
 
 
-def _pieces(batch: pa.RecordBatch, encoding, capacity: int) -> pa.RecordBatch:
+def _pieces(batch: pa.RecordBatch, encode: Callable[[str], list[int]], capacity: int) -> pa.RecordBatch:
     rows: list[tuple] = []
     for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-        ids = np.append(np.array(encoding.encode_ordinary(text or ""), "<u4"), np.uint32(END_OF_DOCUMENT))
+        ids = np.append(np.array(encode(text or ""), "<u4"), np.uint32(END_OF_DOCUMENT))
         start, piece = 0, 0
         while start < len(ids):
             length = (len(ids) - start) % capacity or capacity

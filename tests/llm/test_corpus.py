@@ -116,13 +116,15 @@ def test_packing_places_every_token_once(documents):
     assert max(filled.values()) <= capacity and len(filled) <= -(-sum(filled.values()) // capacity) + 1
 
 
-def test_tokens_equal_the_tokenizer_of_the_vocabulary(documents):
+def test_tokens_equal_the_tokenizer_of_the_vocabulary(spark, documents):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(packing.default_vocabulary())
-    tokenizer.encode_special_tokens = True
-    got = Counter(bytes(row.ids) for row in packing.tokenize(documents, packing.default_vocabulary(), 1 << 20).collect())
-    whole = (tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for _, text in ROWS)
+    # Made-up texts: the end-of-text mark inside a text, and very long runs.
+    rows = [(20, "one<|endoftext|> two"), (21, "a" + " " * 1_000_000 + "b"), (22, "\n" * 1_000_000), (23, "xy" * 100_000)]
+    texts = documents.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = Counter(bytes(row.ids) for row in packing.tokenize(texts, packing.default_vocabulary(), 1 << 20).collect())
+    whole = (tokenizer.encode(text or "").ids + [0] for _, text in [*ROWS, *rows])
     assert got == Counter(np.array(ids, "<u4").tobytes() for ids in whole)
 
 
