@@ -249,6 +249,32 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with all its columns; rows without an id stay."""
-    dropped = near_duplicate_groups(documents).filter("not kept and doc_id is not null").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """One row of each near-duplicate group, with all its columns.
+
+    Rows are told apart by id and text together, so different texts under one
+    id, or without an id, are grouped by their texts alone.  The row with the
+    smallest id stays, one without an id only if no other has one.  Rows
+    without words all stay.
+    """
+    keyed = documents.withColumn("document_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(keyed.select(F.col("document_row").alias("doc_id"), "text")).filter("n_shingles > 0")
+    # Only groups of several rows lose any.
+    shared = groups.groupBy("component_id").count().filter("count > 1").select("component_id")
+    members = materialize(
+        groups.join(shared, "component_id")
+        .groupBy("component_id", F.col("doc_id").alias("document_row"))
+        .agg(F.count("*").alias("copies")),
+        "grouped-rows",
+    )
+    first = (
+        members.join(keyed.select("document_row", "doc_id"), "document_row")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document_row")).alias("first"))
+    )
+    dropped = members.join(first, "component_id").filter("document_row != first.document_row").select("document_row")
+    kept = keyed.join(dropped, "document_row", "left_anti")
+    repeated = members.filter("copies > 1").select("document_row")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "document_row", "left_semi").dropDuplicates(["document_row"])
+        kept = kept.join(repeated, "document_row", "left_anti").unionByName(once)
+    return kept.select(*documents.columns)

@@ -63,6 +63,16 @@ def test_near_duplicates_match_all_pairs(documents):
     assert found == {(key, len(shingles(text))): leader[key] for key, text in ROWS}
 
 
+def test_one_row_of_each_group_outlives_both_stages(spark):
+    texts = [prose(120) for _ in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (3, texts[2]), (3, texts[3])]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = near_duplicates.keep_one_of_each(table)
+    left = passages.remove_passages(kept)
+    want = Counter([(1, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[3])])
+    assert Counter(map(tuple, kept.collect())) == want == Counter(map(tuple, left.collect()))
+
+
 def test_repeated_passages_match_all_windows(documents):
     length, texts = 400, [(text or "").encode() for _, text in ROWS]
     seen = Counter(text[i : i + length] for text in texts for i in range(len(text) - length + 1))
