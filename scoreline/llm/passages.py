@@ -6,6 +6,7 @@ stand, so the corpus falls into small groups that can be searched apart.
 Neighbouring windows whose anchor stands at the same place form a fragment; equal fragments are merged
 into one with a count.  A group with a single fragment needs no search.  The
 others are joined into texts of bounded size and searched with a suffix array.
+Groups too large for one task have their windows hashed and counted instead.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from scoreline.llm.text_arrays import TextBlock, prefix_hashes, slice_hashes, te
 from scoreline.session import materialize, ship_package
 
 PASSAGE_BYTES = 400
-# Bytes that one suffix array covers, unless a single group is larger.
+# Bytes that one suffix array covers at most.
 SEARCH_BYTES = 1 << 21
 
 
@@ -96,15 +97,16 @@ def _cut_fragments(keyed: DataFrame, length: int) -> DataFrame:
 
 
 def _fragment_bytes(keyed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """``anchor, content, copies, windows, bytes`` of one example of each wanted fragment."""
+    """``anchor, content, large, copies, windows, bytes`` of one example of each wanted fragment."""
     by_row = wanted.groupBy("passage_row").agg(
-        F.collect_list(F.struct("anchor", "content", "copies", "start", "windows")).alias("wanted")
+        F.collect_list(F.struct("anchor", "content", "large", "copies", "start", "windows")).alias("wanted")
     )
     texts = keyed.select("passage_row", F.col("text").cast("binary").alias("data")).join(by_row, "passage_row")
     piece = texts.select("data", F.explode("wanted").alias("piece"))
     return piece.select(
         "piece.anchor",
         "piece.content",
+        "piece.large",
         "piece.copies",
         "piece.windows",
         F.expr(f"substring(data, int(piece.start) + 1, int(piece.windows) + {length - 1})").alias("bytes"),
@@ -164,6 +166,53 @@ def _search_text(table: pa.Table, length: int) -> pa.RecordBatch:
     )
 
 
+def _count_windows(fragments: DataFrame, length: int) -> DataFrame:
+    """Like ``_search``, but every window is a row of its own, so groups may have any size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                windows = part.column("windows").to_numpy()
+                running = prefix_hashes(np.frombuffer(b"".join(part.column("bytes").to_pylist()), np.uint8))
+                owner = np.repeat(np.arange(len(windows)), windows)
+                at = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+                begins = np.cumsum(windows + length - 1) - (windows + length - 1)
+                hashes = slice_hashes(running, begins[owner] + at, begins[owner] + at + length)
+                columns = [part.column(name).take(pa.array(owner)) for name in ("anchor", "content", "copies")]
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.array(at), pa.array(hashes.view(np.int64))],
+                    ["anchor", "content", "copies", "at", "window"],
+                )
+
+    windows = fragments.select("anchor", "content", "copies", "windows", "bytes").mapInArrow(
+        run, "anchor long, content long, copies long, at long, window long"
+    )
+    # The same fragment may come more than once, so places are compared, not counted.
+    repeated = (
+        windows.groupBy("anchor", "window")
+        .agg(
+            (
+                (F.max("copies") > 1) | (F.min("content") != F.max("content")) | (F.min("at") != F.max("at"))
+            ).alias("repeated")
+        )
+        .filter("repeated")
+        .select("anchor", "window")
+    )
+    return (
+        windows.join(repeated, ["anchor", "window"])
+        .groupBy("anchor", "content")
+        .agg(F.sort_array(F.collect_set("at")).alias("at"))
+        .select(
+            "anchor",
+            "content",
+            F.expr("filter(at, (x, i) -> i = 0 or at[i - 1] < x - 1)").alias("first"),
+            F.expr("filter(at, (x, i) -> i = size(at) - 1 or at[i + 1] > x + 1)").alias("last"),
+        )
+        .select("anchor", "content", F.arrays_zip("first", "last").alias("repeats"))
+    )
+
+
 def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     """The documents with ``repeats``, the byte spans covered by strings that start elsewhere too.
 
@@ -177,18 +226,29 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> Data
     cut = materialize(_cut_fragments(keyed.filter(F.octet_length("text") >= length), length), "fragments")
     shared = (
         cut.groupBy("anchor")
-        .agg(F.count("*").alias("met"), (F.min("content") == F.max("content")).alias("single"))
+        .agg(
+            F.count("*").alias("met"),
+            (F.min("content") == F.max("content")).alias("single"),
+            (F.sum(F.col("windows") + length) > SEARCH_BYTES).alias("large"),
+        )
         .filter("met > 1")
-        .select("anchor", "single")
+        .select("anchor", "single", "large")
     )
     candidates = materialize(cut.join(shared, "anchor"), "shared-fragments")
 
     searched = candidates.filter("not single")
     example = F.min(F.struct("passage_row", "start", "windows")).alias("example")
-    wanted = searched.groupBy("anchor", "content").agg(F.count("*").alias("copies"), example).select(
-        "anchor", "content", "copies", "example.*"
+    wanted = searched.groupBy("anchor", "content", "large").agg(F.count("*").alias("copies"), example).select(
+        "anchor", "content", "large", "copies", "example.*"
     )
-    found = _search(_fragment_bytes(keyed, wanted, length), length)
+    fragments = _fragment_bytes(keyed, wanted, length)
+    if searched.filter("large").isEmpty():
+        found = _search(fragments, length)
+    else:
+        fragments = materialize(fragments, "fragment-bytes")
+        found = _search(fragments.filter("not large"), length).unionByName(
+            _count_windows(fragments.filter("large"), length)
+        )
     spans = (
         candidates.filter("single")
         .select("passage_text", F.struct("start", (F.col("start") + F.col("windows") - 1).alias("last")).alias("span"))

@@ -73,7 +73,9 @@ def test_one_row_of_each_group_outlives_both_stages(spark):
     assert Counter(map(tuple, kept.collect())) == want == Counter(map(tuple, left.collect()))
 
 
-def test_repeated_passages_match_all_windows(documents):
+@pytest.mark.parametrize("search_bytes", [passages.SEARCH_BYTES, 1])
+def test_repeated_passages_match_all_windows(documents, monkeypatch, search_bytes):
+    monkeypatch.setattr(passages, "SEARCH_BYTES", search_bytes)
     length, texts = 400, [(text or "").encode() for _, text in ROWS]
     seen = Counter(text[i : i + length] for text in texts for i in range(len(text) - length + 1))
     want = Counter()
@@ -93,6 +95,23 @@ def test_repeated_passages_match_all_windows(documents):
     assert {1, 2, 3, 4, 9, 10, 13} <= {row.doc_id for row in kept.collect()}
 
 
+def test_no_search_exceeds_its_size_however_common_a_passage_is(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SEARCH_BYTES", 20_000)
+
+    def bounded(fragments, length, search=passages._search):
+        sizes = fragments.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("size"))
+        assert sizes.filter("size > 20000").isEmpty()
+        return search(fragments, length)
+
+    monkeypatch.setattr(passages, "_search", bounded)
+    common = prose(60)[:410]
+    rows = [(at, f"{prose(60)} {at} {common} {at} {prose(60)}") for at in range(200)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for row in found:
+        (start, end), = passages._merged([r.asDict() for r in row.repeats], 400)
+        assert common in row.text[start:end] and end - start <= len(common) + 10
+
+
 def test_contained_items_match_set_containment(spark, documents):
     items = spark.createDataFrame(
         [(0, SHARED), (1, prose(30)), (2, None), (3, ""), (4, " ".join(BASE.split()[20:40]))], "item_id long, text string"
