@@ -19,6 +19,12 @@ from scoreline.session import materialize
 from scoreline.sources import read_table
 
 
+# Longer passages are cut if other documents hold them too.
+PASSAGE_WORDS = 50
+# Ordinary text of one word more is longer than this: few runs of 51 words in the four languages have fewer bytes.
+PASSAGE_BYTES = 256
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the co-trained classifiers reject."""
     return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
@@ -30,8 +36,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that other documents hold as well."""
-    return remove_passages(docs)
+    """Cut out passages of more than 50 words that occur elsewhere as well."""
+    return remove_passages(docs, PASSAGE_BYTES, PASSAGE_WORDS)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -305,10 +305,11 @@ def document_passages(spark: SparkSession, data_dir: str, length: int = PASSAGE_
     )
 
 
-def remove_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+def remove_passages(documents: DataFrame, length: int = PASSAGE_BYTES, most_words: int = 0) -> DataFrame:
     """The documents without their repeated passages, and without those of which nothing is left.
 
-    Only whole characters are cut out.  Other columns stay as they are; a
+    Passages shorter than ``PASSAGE_BYTES`` go only if they have more than
+    ``most_words`` words.  Only whole characters are cut out.  Other columns stay as they are; a
     document that was null or empty before stays too.
     """
 
@@ -323,8 +324,10 @@ def remove_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFr
                 start += 1
             while end < len(data) and end > start and data[end] & 0xC0 == 0x80:
                 end -= 1
-            spans.append((start, end))
+            if end - start >= PASSAGE_BYTES or len(data[start:end].split()) > most_words:
+                spans.append((start, end))
         return _without(data, spans).decode()
 
-    shortened = repeated_passages(documents, length).withColumn("text", shorten("text", "repeats"))
-    return shortened.filter(F.col("repeats").isNull() | (F.trim("text") != "")).select(*documents.columns)
+    shortened = repeated_passages(documents, length).withColumn("shortened", shorten("text", "repeats"))
+    left = shortened.filter(F.col("shortened").eqNullSafe(F.col("text")) | (F.trim("shortened") != ""))
+    return left.withColumn("text", F.col("shortened")).select(*documents.columns)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from scoreline.llm import (
     chat,
     decontaminate,
@@ -95,6 +96,15 @@ def test_repeated_passages_match_all_windows(documents, monkeypatch, search_byte
     assert {1, 2, 3, 4, 9, 10, 13} <= {row.doc_id for row in kept.collect()}
 
 
+def test_pipeline_cuts_shared_passages_of_more_than_fifty_words(spark):
+    words = [word[:5] for word in VOCABULARY]
+    long, short = " ".join(words[:51]), " ".join(words[100:148])
+    rows = [(at, f"{at} {prose(80)} | {passage} | {at} {prose(80)}") for at, passage in enumerate([long, long, short, short])]
+    kept = corpus_pipeline.repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert len(kept) == 4
+    assert {row.doc_id for row in kept if long in row.text or short in row.text} == {2, 3}
+
+
 def test_no_search_exceeds_its_size_however_common_a_passage_is(spark, monkeypatch):
     monkeypatch.setattr(passages, "SEARCH_BYTES", 20_000)
 
