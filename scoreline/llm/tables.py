@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -47,6 +48,16 @@ def unsigned_crc32(text: Column) -> Column:
     return F.crc32(F.coalesce(text, F.lit("")).cast("binary"))
 
 
+def ascii_lower(name: str) -> Column:
+    """Column ``name`` with A-Z lower-cased and all other characters as they are."""
+    text = F.col(name)
+    # The built-in function is much faster, and does the same to a text without other characters.
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    )
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Regroup sorted batches so that rows with equal keys never straddle two of them.
 
