@@ -28,12 +28,9 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _occurrences(documents: DataFrame, least_letters: int) -> DataFrame:
-    """``doc_id, text_hash, position`` and the line's hashes for every line that is long enough.
-
-    ``first`` marks a document's first occurrence of a line.
-    """
-    lines = (
+def _hashed_lines(documents: DataFrame, least_letters: int) -> DataFrame:
+    """``doc_id, text_hash, position`` and the line's hashes for every line that is long enough."""
+    return (
         # A shorter text has no such line.
         documents.filter(F.octet_length("text") >= least_letters)
         .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(_lines(F.col("text"))).alias("position", "line"))
@@ -49,6 +46,10 @@ def _occurrences(documents: DataFrame, least_letters: int) -> DataFrame:
             F.xxhash64(F.lit(1), "line").alias("line_hash_2"),
         )
     )
+
+
+def _in_ranges(lines: DataFrame) -> DataFrame:
+    """The lines in ranges of line and document; ``first`` marks a document's first occurrence of a line."""
     # The ranges already hold the rows of a line and document together, so the window moves none.
     in_document = Window.partitionBy(*_LINE, "doc_id").orderBy("position")
     return lines.repartitionByRange(*_LINE, "doc_id").withColumn("first", F.row_number().over(in_document) == 1)
@@ -68,7 +69,9 @@ def kept_line_bitmaps(
     Bit ``i % 64`` of ``kept_lines[i div 64]`` is set if line ``i`` stays;
     behind the end of the array all lines stay.
     """
-    occurrences = materialize(_occurrences(documents, least_letters), "line-hashes")
+    # Written first, since dealing out ranges reads its input twice.
+    hashed = materialize(_hashed_lines(documents, least_letters), "line-hashes")
+    occurrences = materialize(_in_ranges(hashed), "line-ranges")
     shared = (
         occurrences.filter("first")
         .groupBy(*_LINE)
@@ -76,6 +79,8 @@ def kept_line_bitmaps(
         .filter(F.col("documents") >= least_documents)
         .select(*_LINE, "keeper")
     )
+    # With a table on both sides, Spark can split the rows of a very common line between tasks.
+    shared = materialize(shared, "shared-lines")
     bit = F.expr("shiftleft(1L, position % 64)")
     words = (
         occurrences.join(shared, _LINE)
