@@ -29,8 +29,14 @@ def window_start_millis(ms: Column, length_ms: int) -> Column:
 
 
 def local_label(ts: Column, tz: str = PACIFIC, fmt: str = LABEL_FORMAT) -> Column:
-    """Render an instant as local wall time (needs a UTC session)."""
-    return F.date_format(F.from_utc_timestamp(ts, tz), fmt)
+    """Render an instant as local wall time (needs a UTC session).
+
+    Null within a day of the first and last timestamp, where no timestamp can
+    hold the local time.
+    """
+    day_ms = 24 * 60 * 60 * 1000
+    held = F.unix_millis(ts).between(day_ms - MAX_MILLIS, MAX_MILLIS - day_ms)
+    return F.when(held, F.date_format(F.from_utc_timestamp(ts, tz), fmt))
 
 
 def local_minute_to_millis(text: str, tz: str = PACIFIC) -> int:

@@ -38,12 +38,14 @@ def running_milestones(
     key: list[str] | None = None,
     bucket_ms: int = DEFAULT_BUCKET_MS,
     time_ms: str = "timestamp_ms",
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Events at which the running total of their key passes a multiple.
 
     ``events`` needs the key columns, ``score``, ``time_ms`` and the ``order``
     columns (tie-breaks after time).  Returns the input columns plus
-    ``total_score``, the running total after the event.
+    ``total_score``, the running total after the event.  ``carried`` holds the
+    ``total_score`` that keys have already; without it all start from 0.
     """
     key = key or ["team"]
     order = [time_ms, *(order or [])]
@@ -55,6 +57,10 @@ def running_milestones(
     offsets = sums.withColumn(
         "offset", F.coalesce(F.sum("bucket_sum").over(earlier), F.lit(0).cast("long"))
     ).drop("bucket_sum")
+    if carried is not None:
+        so_far = carried.select(*key, F.col("total_score").alias("so_far"))
+        offset = F.col("offset") + F.coalesce("so_far", F.lit(0))
+        offsets = offsets.join(so_far, key, "left").withColumn("offset", offset).drop("so_far")
 
     upto_here = (
         Window.partitionBy(*key, "bucket")

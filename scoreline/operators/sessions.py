@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoreline.functions import MAX_MILLIS, millis_to_instant
+
 MINUTE_MS = 60 * 1000
 DEFAULT_GAP_MS = 5 * MINUTE_MS
 # Time bucket of the ordered pass.  One bucket of a user is one task's sort of
@@ -33,10 +35,12 @@ def sessions(
     ``events`` needs ``key`` and ``event_ms`` (epoch milliseconds).  Returns
     ``key, session_start, session_end, events, minutes`` with
     ``session_end = last event + gap`` and whole minutes truncated.  Events
-    without a time that a timestamp can hold belong to no session.
+    without a time, or so late that no timestamp can hold the end of their
+    session, belong to no session.
     """
     # Events of the same millisecond are one row, which bounds what a bucket has to sort.
-    moments = events.where(F.col("event_ms").isNotNull()).groupBy(key, "event_ms").agg(F.count(F.lit(1)).alias("n"))
+    held = events.where(F.col("event_ms").between(-MAX_MILLIS, MAX_MILLIS - gap_ms))
+    moments = held.groupBy(key, "event_ms").agg(F.count(F.lit(1)).alias("n"))
     timed = moments.withColumn("bucket", F.floor(F.col("event_ms") / F.lit(bucket_ms)))
 
     # Last event of every earlier bucket of the key (one row per key and bucket).
@@ -88,7 +92,8 @@ def sessions_by_end_window(sessions_df: DataFrame, length_ms: int) -> DataFrame:
     last_instant = F.unix_millis("session_end") - F.lit(1)
     start = last_instant - F.pmod(last_instant, F.lit(length_ms))
     return (
-        sessions_df.withColumn("window_start", F.timestamp_millis(start))
+        sessions_df.withColumn("window_start", millis_to_instant(start))
+        .where(F.col("window_start").isNotNull())
         .groupBy("window_start")
         .agg(F.avg(F.col("minutes").cast("double")).alias("mean_duration"))
     )

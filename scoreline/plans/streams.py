@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreline.functions import local_label, millis_to_instant
+from scoreline.functions import MAX_MILLIS, local_label
 from scoreline.operators import scoring
 from scoreline.operators.arrival import counted_before, with_seen_max
 from scoreline.operators.messages import (
@@ -96,7 +96,12 @@ def _seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def _windowed(frame: DataFrame, minutes: int) -> DataFrame:
     length = minutes * MINUTE_MS
     start = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(length))
-    return frame.withColumn("window_start_ms", start).withColumn("window_end_ms", start + F.lit(length))
+    # Windows whose bounds no timestamp can hold do not exist, here as in the batch jobs.
+    return (
+        frame.where(F.col("event_ms").between(length - MAX_MILLIS, MAX_MILLIS))
+        .withColumn("window_start_ms", start)
+        .withColumn("window_end_ms", start + F.lit(length))
+    )
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,7 +361,8 @@ def archive_stream_windows(
     """Raw payloads of messages with a valid time attribute, by 10-minute window, late ones dropped."""
     unique = messages(spark, data_dir)
     timed = unique.withColumn("event_ms", message_millis(unique))
-    timed = timed.where(millis_to_instant(F.col("event_ms")).isNotNull())
+    # Both bounds of an archived window name its files.
+    timed = timed.where(F.col("event_ms").between(-MAX_MILLIS, MAX_MILLIS - window_minutes * MINUTE_MS))
     seen = _windowed(with_seen_max(timed), window_minutes)
     counted = seen.where(counted_before(F.col("window_end_ms"), slack_ms=slack_minutes * MINUTE_MS))
     return counted.select(

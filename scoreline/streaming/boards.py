@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreline.sinks.live import LiveTable
-from scoreline.streaming import game
+from scoreline.streaming import game, panes
 
 FEED_COLUMNS = ["message_id", "publish_time", "user", "team", "score", "event_time"]
 TEAM_BOARD, USER_BOARD = "team_board", "user_board"
@@ -37,6 +37,8 @@ def start_leaderboard(
 ) -> list[StreamingQuery]:
     """Hourly team totals and all-time user totals, in the tables ``team_board`` and ``user_board``.
 
+    Team totals come as early, on-time and late panes, labelled in ``timing``.
+
     Returns the queries in the order in which events pass them: feed, teams, users.
     """
     parse, events = start_event_feed(stream, feed, f"{checkpoint}/feed", trigger)
@@ -44,7 +46,7 @@ def start_leaderboard(
     users = LiveTable(database, USER_BOARD)
     return [
         parse,
-        game.start_team_leaderboard(events, teams, f"{checkpoint}/{TEAM_BOARD}", trigger),
+        panes.start_team_panes(events, teams, f"{checkpoint}/{TEAM_BOARD}", trigger),
         game.start_user_leaderboard(events, users, f"{checkpoint}/{USER_BOARD}", trigger),
     ]
 

@@ -22,27 +22,26 @@ column only: Spark's late-row filter and state eviction then both compare
 the *window end* with the watermark, so an event is dropped exactly when the
 watermark has passed its window end, and the message-id de-duplication,
 keyed by (message_id, window), forgets ids on the same schedule.  Jobs
-without windows de-duplicate under a watermark on the time of reading: no
-message can be late against that, however long the broker held it back.
+without windows look every message up in a stored table of ids
+(:func:`scoreline.streaming.carried.unseen_messages`), so a copy adds nothing
+however late it is read, and no message is ever too late.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from scoreline.functions import local_label
+from scoreline.functions import local_label, millis_to_instant
 from scoreline.operators import scoring
-from scoreline.operators.messages import parse_game_messages
+from scoreline.operators.messages import attribute_millis, parse_game_messages
+from scoreline.operators.milestones import running_milestones
 from scoreline.session import configure
+from scoreline.sinks.files import BOUND_FORMAT, sharded_by_window, window_folder
 from scoreline.sinks.live import LiveTable, beside, read_batches, write_batch
+from scoreline.streaming.carried import Carried, add_to_totals, newest_events, unseen_messages
 
-# Copies of a redelivered message are read within this time of each other.
-REDELIVERY_DELAY = "10 minutes"
 # Default watermark slack behind the largest event time read so far.
 DEFAULT_SLACK_MINUTES = 0
 EVENT_COLUMNS = ["message_id", "user", "team", "score", "timestamp_ms", "event_time"]
@@ -75,13 +74,6 @@ def accepted_events(stream: DataFrame) -> DataFrame:
     return parse_game_messages(stream).where(F.col("accepted"))
 
 
-def unique_messages(stream: DataFrame) -> DataFrame:
-    """One row per message id; however old a message is, it is never dropped as late."""
-    configure(stream.sparkSession)
-    watermarked = stream.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", REDELIVERY_DELAY)
-    return watermarked.dropDuplicatesWithinWatermark(["message_id"]).drop("read_at")
-
-
 def windowed_events(
     stream: DataFrame, length_minutes: int, lateness_minutes: int, slack_minutes: int
 ) -> DataFrame:
@@ -92,13 +84,24 @@ def windowed_events(
     """
     watermarked = accepted_events(stream).withWatermark("event_time", f"{lateness_minutes + slack_minutes} minutes")
     windowed = watermarked.withColumn("window", F.window("event_time", f"{length_minutes} minutes"))
-    return windowed.drop("event_time").dropDuplicates(["message_id", "window"])
+    timed = windowed.withColumn("event_ms", F.unix_millis("event_time"))
+    return timed.drop("event_time").dropDuplicates(["message_id", "window"])
 
 
 def _window_start(length_minutes: int = 0):
     return F.col("window.start")
 
 
+def _for_each_batch(work, checkpoint: str):
+    """foreachBatch function doing ``work`` on the messages that no earlier micro-batch had."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with unseen_messages(batch, checkpoint, batch_id) as messages:
+            work(messages, batch_id)
+
+    return write
+
+
 # ---------------------------------------------------------------- ingestion
 
 
@@ -107,17 +110,18 @@ def start_ingest_messages(stream: DataFrame, output: str | LiveTable, checkpoint
 
     Written per batch under ``status=accepted`` and ``status=rejected``.
     """
-    parsed = parse_game_messages(unique_messages(stream))
+    configure(stream.sparkSession)
 
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+    def write(messages: DataFrame, batch_id: int) -> None:
         status = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected"))
-        return batch.select(
+        rows = parse_game_messages(messages).select(
             *EVENT_COLUMNS,
             F.when(~F.col("accepted"), F.col("value")).alias("value"),
             status.alias("status"),
         )
+        write_batch(rows, output, checkpoint, batch_id, ["status"])
 
-    return _start(parsed, _batch_writer(output, checkpoint, prepare, ["status"]), checkpoint, trigger)
+    return _start(stream, _for_each_batch(write, checkpoint), checkpoint, trigger)
 
 
 def read_ingested(spark, output: str | LiveTable) -> DataFrame:
@@ -136,16 +140,18 @@ def start_user_leaderboard(
 ) -> StreamingQuery:
     """All-time total per user, re-emitted for users with new events at each trigger.
 
-    No event is ever too late.  In production use a processing-time trigger
-    of about ten minutes; every refresh is appended as new rows.
+    No event is ever too late, and a copy never counts again.  In production
+    use a processing-time trigger of about ten minutes; every refresh is
+    appended as new rows.
     """
-    events = accepted_events(unique_messages(stream))
-    totals = events.groupBy("user").agg(F.sum(F.col("score").cast("long")).alias("total_score"))
 
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn("processing_time", F.current_timestamp())
+    def write(events: DataFrame, batch_id: int) -> None:
+        _, totals = add_to_totals(events, ["user"], checkpoint, batch_id)
+        changed = totals.join(events.select("user").distinct(), "user", "left_semi")
+        rows = changed.select("user", "total_score", F.current_timestamp().alias("processing_time"))
+        write_batch(rows, output, checkpoint, batch_id)
 
-    return _start(totals, _batch_writer(output, checkpoint, prepare), checkpoint, trigger, mode="update")
+    return _start(accepted_events(stream), _for_each_batch(write, checkpoint), checkpoint, trigger)
 
 
 def read_user_panes(spark, output: str | LiveTable) -> DataFrame:
@@ -156,7 +162,7 @@ def read_user_panes(spark, output: str | LiveTable) -> DataFrame:
 def read_user_leaderboard(spark, output: str | LiveTable) -> DataFrame:
     """The latest total of every user."""
     panes = read_user_panes(spark, output)
-    latest = panes.groupBy("user").agg(F.max_by(F.struct("total_score", "processing_time"), "processing_time").alias("p"))
+    latest = panes.groupBy("user").agg(F.max_by(F.struct("total_score", "processing_time"), "batch").alias("p"))
     return latest.select("user", "p.total_score", "p.processing_time")
 
 
@@ -224,7 +230,7 @@ def read_team_leaderboard(spark, output: str | LiveTable) -> DataFrame:
     """The last emission of every team and window."""
     panes = read_team_panes(spark, output)
     fields = ["total_score", "window_label", "timing", "processing_time"]
-    latest = panes.groupBy("team", "window_start").agg(F.max_by(F.struct(*fields), "processing_time").alias("p"))
+    latest = panes.groupBy("team", "window_start").agg(F.max_by(F.struct(*fields), "batch").alias("p"))
     return latest.select("team", "window_start", *[f"p.{f}" for f in fields])
 
 
@@ -327,49 +333,22 @@ def read_mean_session_length(spark, output: str | LiveTable) -> DataFrame:
 
 # ------------------------------------------------------------- milestones
 
-MILESTONE_SCHEMA = StructType(
-    [
-        StructField("message_id", StringType()),
-        StructField("team", StringType()),
-        StructField("window_start", TimestampType()),
-        StructField("total_score", LongType()),
-    ]
-)
-TOTAL_STATE = StructType([StructField("total", LongType())])
-
-
-def _milestone_function(threshold: int, windowed: bool):
-    def emit(key, frames, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        batch = pd.concat(list(frames), ignore_index=True)
-        if windowed and int(batch["window_end_ms"].iloc[0]) <= state.getCurrentWatermarkMs():
-            return  # the window closed before these events were read
-        batch = batch.sort_values(["publish_time", "message_id"], kind="stable")
-        total = int(state.get[0]) if state.exists else 0
-        rows = []
-        for message_id, score in zip(batch["message_id"], batch["score"]):
-            new = total + int(score)
-            if _tdiv(total, threshold) < _tdiv(new, threshold):
-                rows.append((message_id, key[0], key[1] if windowed else None, new))
-            total = new
-        state.update((total,))
-        if windowed:
-            state.setTimeoutTimestamp(int(batch["window_end_ms"].iloc[0]))
-        if rows:
-            frame = pd.DataFrame(rows, columns=["message_id", "team", "window_start", "total_score"])
-            if windowed:
-                frame["window_start"] = pd.to_datetime(frame["window_start"])
-            yield frame
-
-    return emit
-
-
-def _tdiv(a: int, n: int) -> int:
-    """Integer division truncating toward zero."""
-    q = abs(a) // n
-    return q if a >= 0 else -q
+
+def _write_milestones(
+    events: DataFrame, carried: DataFrame, key: list[str], threshold: int, output, checkpoint: str, batch_id: int
+) -> None:
+    """The milestones of a micro-batch, its events taken in order of publishing."""
+    found = running_milestones(
+        events.withColumn("arrival_us", F.unix_micros("publish_time")),
+        threshold=threshold,
+        order=["message_id"],
+        key=key,
+        time_ms="arrival_us",
+        bucket_ms=60_000_000,
+        carried=carried,
+    )
+    rows = found.select("message_id", *key, "total_score", F.current_timestamp().alias("processing_time"))
+    write_batch(rows, output, checkpoint, batch_id)
 
 
 def start_team_milestones(
@@ -382,24 +361,15 @@ def start_team_milestones(
     """A row each time an event makes its team's running total pass a multiple.
 
     Events are taken in arrival order (publish time, then message id) within
-    each micro-batch; the total per team lives in the state store and
-    survives restarts.
+    each micro-batch; the teams' totals are carried from batch to batch.  A
+    busy team's events are summed minute by minute, so no task orders them all.
     """
-    events = accepted_events(unique_messages(stream))
-    keyed = events.select("team", F.lit(None).cast("timestamp").alias("window_start"), "message_id",
-                          "publish_time", "score")
-    emitted = keyed.groupBy("team", "window_start").applyInPandasWithState(
-        _milestone_function(threshold, False),
-        MILESTONE_SCHEMA,
-        TOTAL_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
 
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.select("message_id", "team", "total_score", F.current_timestamp().alias("processing_time"))
+    def write(events: DataFrame, batch_id: int) -> None:
+        before, _ = add_to_totals(events, ["team"], checkpoint, batch_id)
+        _write_milestones(events, before, ["team"], threshold, output, checkpoint, batch_id)
 
-    return _start(emitted, _batch_writer(output, checkpoint, prepare), checkpoint, trigger)
+    return _start(accepted_events(stream), _for_each_batch(write, checkpoint), checkpoint, trigger)
 
 
 def start_windowed_team_milestones(
@@ -414,32 +384,29 @@ def start_windowed_team_milestones(
     """Milestones with the running total restarting in every event-time window.
 
     Late events (watermark past the window end) are dropped; a window's
-    state is removed by an event-time timeout once it closes.
+    total is forgotten once it closes.
     """
     events = windowed_events(stream, window_minutes, 0, slack_minutes)
-    keyed = events.select(
-        "team",
-        _window_start(window_minutes).alias("window_start"),
-        "message_id",
-        "publish_time",
-        "score",
-        F.unix_millis(F.col("window.end")).alias("window_end_ms"),
-        "window",
-    )
-    emitted = keyed.groupBy("team", "window_start").applyInPandasWithState(
-        _milestone_function(threshold, True),
-        MILESTONE_SCHEMA,
-        TOTAL_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    keyed = events.select("team", "window", "message_id", "publish_time", "score", "event_ms")
+    key = ["team", "window_start"]
+    totals = Carried(checkpoint, "window-totals", "team string, window_start timestamp, total_score long")
 
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.select(
-            "message_id", "team", "window_start", "total_score", F.current_timestamp().alias("processing_time")
-        )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("window_start", _window_start()).drop("window").persist()
+        try:
+            earlier, newest = newest_events(batch, checkpoint, batch_id)
+            open_length = (window_minutes + slack_minutes) * 60_000
+            start_ms = F.unix_millis("window_start")
+            before = totals.before(batch.sparkSession, batch_id)
+            punctual = batch.where(start_ms > earlier - open_length)
+            _write_milestones(punctual, before, key, threshold, output, checkpoint, batch_id)
+            sums = punctual.groupBy(*key).agg(F.sum(F.col("score").cast("long")).alias("total_score"))
+            after = before.unionByName(sums).groupBy(*key).agg(F.sum("total_score").alias("total_score"))
+            totals.after(after.where(start_ms > newest - open_length), batch_id)
+        finally:
+            batch.unpersist()
 
-    return _start(emitted, _batch_writer(output, checkpoint, prepare), checkpoint, trigger)
+    return _start(keyed, write, checkpoint, trigger)
 
 
 def read_milestones(spark, output: str | LiveTable, windowed: bool = False) -> DataFrame:
@@ -461,34 +428,44 @@ def start_archive_windows(
 ) -> StreamingQuery:
     """Raw payloads of messages with a valid time attribute, one file set per window.
 
-    Files go under ``window=<start>--<end>`` (UTC bounds) and, per
-    micro-batch, ``batch=<id>``; a replayed batch overwrites only its own
-    folders.  Late messages (watermark past the window end) are dropped.
+    Files go under ``window=<start>--<end>`` (UTC bounds).  Without ``shards``
+    they are written as messages arrive, in a folder ``batch=<id>`` for each
+    micro-batch; one that runs again overwrites only its own.  With ``shards``
+    a window's lines are kept beside the checkpoint until the watermark closes
+    it, and then written to exactly that many files.  Late messages (watermark
+    past the window end) are dropped.
     """
-    from scoreline.operators.messages import attribute_millis
-    from scoreline.sinks.files import window_folder
-    from scoreline.functions import millis_to_instant
-
     configure(stream.sparkSession)
     timed = stream.withColumn("event_time", millis_to_instant(attribute_millis(F.col("attributes"))))
     events = timed.where(F.col("event_time").isNotNull()).withWatermark("event_time", f"{slack_minutes} minutes")
     windowed = events.withColumn("window", F.window("event_time", f"{window_minutes} minutes"))
-    unique = windowed.drop("event_time").dropDuplicates(["message_id", "window"])
+    timed = windowed.withColumn("event_ms", F.unix_millis("event_time"))
+    unique = timed.drop("event_time").dropDuplicates(["message_id", "window"])
+    waiting = Carried(checkpoint, "open-windows", "window string, end_ms long, value string")
+
+    def save(rows: DataFrame, *folders: str) -> None:
+        files = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        files.partitionBy(*folders).text(output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
+        lines = batch.select(
             window_folder(F.col("window.start"), F.col("window.end")).alias("window"),
-            F.lit(batch_id).alias("batch"),
-            F.col("value"),
-        )
-        if shards:
-            rows = rows.repartition(F.col("window"), F.pmod(F.xxhash64("value"), F.lit(shards)))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("window", "batch")
-            .text(output)
-        )
+            F.unix_millis("window.end").alias("end_ms"),
+            "value",
+            "event_ms",
+        ).persist()
+        try:
+            earlier, newest = newest_events(lines, checkpoint, batch_id)
+            punctual = lines.where(F.col("end_ms") > earlier - slack_minutes * 60_000)
+            if not shards:
+                save(punctual.select("window", F.lit(batch_id).alias("batch"), "value"), "window", "batch")
+                return
+            held = waiting.before(batch.sparkSession, batch_id).unionByName(punctual.drop("event_ms"))
+            closed = F.col("end_ms") <= newest - slack_minutes * 60_000
+            save(sharded_by_window(held.where(closed).select("window", "value"), shards), "window")
+            waiting.after(held.where(~closed), batch_id)
+        finally:
+            lines.unpersist()
 
     return _start(unique, write, checkpoint, trigger)
 
@@ -497,10 +474,9 @@ def read_archive(spark, output: str) -> DataFrame:
     """Archived lines with their window bounds, read back from the folder names."""
     lines = spark.read.text(output)
     bounds = F.split(F.col("window"), "--")
-    fmt = "yyyyMMdd'T'HHmmss.SSS'Z'"
     return lines.select(
-        F.to_timestamp(bounds[0], fmt).alias("window_start"),
-        F.to_timestamp(bounds[1], fmt).alias("window_end"),
+        F.to_timestamp(bounds[0], BOUND_FORMAT).alias("window_start"),
+        F.to_timestamp(bounds[1], BOUND_FORMAT).alias("window_end"),
         F.col("value").alias("line"),
     )
 

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over backend JSON log messages, into catalog tables.
 
-Messages are de-duplicated by id under a read-time watermark and validated
-with the strict JSON gate of :mod:`scoreline.operators.logs`.  Every table is
+Messages whose id came before are left out, however long ago that was; the
+others are validated with the strict JSON gate of :mod:`scoreline.operators.logs`.  Every table is
 created when first needed and holds one partition per micro-batch, so a batch
 that runs again after a failure does not add rows twice.
 """
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreline.operators import logs
+from scoreline.session import configure
 from scoreline.sinks.live import LiveTable, read_batches, write_batch
-from scoreline.streaming.game import unique_messages
+from scoreline.streaming.carried import unseen_messages
 
 LOG_TABLE = "logs"
 DEAD_LETTERS = "dead_letters"
@@ -22,10 +23,16 @@ UNROUTED = "unrouted"
 
 
 def _start(frame: DataFrame, write, checkpoint: str, trigger) -> StreamingQuery:
+    configure(frame.sparkSession)
+
+    def write_unseen(batch: DataFrame, batch_id: int) -> None:
+        with unseen_messages(batch, checkpoint, batch_id) as messages:
+            write(messages, batch_id)
+
     writer = frame.writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.foreachBatch(write).start()
+    return writer.foreachBatch(write_unseen).start()
 
 
 def start_json_to_table(stream: DataFrame, database: str, checkpoint: str, trigger=None) -> StreamingQuery:
@@ -46,7 +53,7 @@ def start_json_to_table(stream: DataFrame, database: str, checkpoint: str, trigg
         finally:
             checked.unpersist()
 
-    return _start(unique_messages(stream), write, checkpoint, trigger)
+    return _start(stream, write, checkpoint, trigger)
 
 
 def read_json_table(spark, database: str) -> DataFrame:
@@ -86,7 +93,7 @@ def start_route_logs(
         finally:
             routed.unpersist()
 
-    return _start(unique_messages(stream), write, checkpoint, trigger)
+    return _start(stream, write, checkpoint, trigger)
 
 
 def read_routed(spark, database: str, destination: str) -> DataFrame:

@@ -7,73 +7,39 @@ as a *pane*:
   unreported event, while the window is still open;
 * ``ON_TIME`` once, when the watermark passes the window end;
 * ``LATE`` about ``late_delay`` after unreported late events, until the
-  watermark passes window end + allowed lateness, when the state expires
+  watermark passes window end + allowed lateness, when the window is forgotten
   (emitting a last ``LATE`` pane if input is still unreported).
 
-Panes accumulate: each carries the full total so far.  The transitions are
-the pure functions :func:`on_input` and :func:`on_tick`, with the clock and
-watermark passed in, so they can be tested without a running stream.
-:class:`TeamPaneProcessor` wires them into ``transformWithStateInPandas`` in
-processing-time mode: a short polling timer lets every key see the
-watermark advance, and events of expired windows are dropped by the
-processor itself.  Message ids are remembered per (team, window) until the
-window expires, so a redelivered message is counted once.
+Panes accumulate: each carries the full total so far.  Every micro-batch sums
+its scores per team and window and joins the sums with the open windows that
+the micro-batch before it left, so the work on open windows does not grow
+with the number of messages.  :func:`advance` is one such step, with the clock
+and watermark passed in.  A pane is written by the first micro-batch after it
+is due; a stream at rest writes none.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import time
+from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
-from pyspark.sql.types import (
-    BooleanType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
-from scoreline.streaming.game import accepted_events
+from scoreline.functions import local_label
+from scoreline.sinks.live import LiveTable, read_batches, write_batch
+from scoreline.streaming.carried import Carried, newest_events
+from scoreline.streaming.game import windowed_events
 
 MINUTE_MS = 60_000
-# Polling timers expire at the next micro-batch, so every key sees each new watermark.
-POLL_MS = 1
-STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-PANE_SCHEMA = StructType(
-    [
-        StructField("team", StringType()),
-        StructField("window_start", TimestampType()),
-        StructField("total_score", LongType()),
-        StructField("timing", StringType()),
-        StructField("processing_time", TimestampType()),
-    ]
-)
-STATE_SCHEMA = StructType(
-    [
-        StructField("total", LongType()),
-        StructField("unreported", BooleanType()),
-        StructField("on_time_sent", BooleanType()),
-        StructField("fire_at", LongType()),
-    ]
+KEY = ["team", "window_start"]
+# ``fire_at`` is when the next early or late pane is due, in milliseconds of processing time.
+OPEN_WINDOWS = (
+    "team string, window_start timestamp, total_score long, unreported boolean, on_time_sent boolean, fire_at long"
 )
 
 
-@dataclass(frozen=True)
-class Pane:
-    """State of one (team, window): running total and what is still to report."""
-
-    total: int = 0
-    unreported: bool = False
-    on_time_sent: bool = False
-    fire_at: int | None = None
-
-
 @dataclass(frozen=True)
 class Rules:
     window_ms: int = 60 * MINUTE_MS
@@ -82,119 +48,48 @@ class Rules:
     late_delay_ms: int = 10 * MINUTE_MS
 
 
-def expired(window_start_ms: int, watermark_ms: int, rules: Rules) -> bool:
-    """True once the watermark has passed window end + allowed lateness."""
-    return watermark_ms > window_start_ms + rules.window_ms + rules.lateness_ms
-
-
-def on_input(pane: Pane, added: int, now_ms: int, rules: Rules) -> Pane:
-    """Add new scores; the first unreported input schedules a pane after the delay."""
-    fire_at = pane.fire_at
-    if fire_at is None:
-        delay = rules.late_delay_ms if pane.on_time_sent else rules.early_delay_ms
-        fire_at = now_ms + delay
-    return replace(pane, total=pane.total + added, unreported=True, fire_at=fire_at)
-
-
-def on_tick(
-    pane: Pane, window_start_ms: int, now_ms: int, watermark_ms: int, rules: Rules
-) -> tuple[Pane | None, list[tuple[int, str]]]:
-    """Advance the clock and watermark; returns the new state (None when expired) and panes."""
-    out: list[tuple[int, str]] = []
-    window_end = window_start_ms + rules.window_ms
-    if not pane.on_time_sent and watermark_ms >= window_end:
-        out.append((pane.total, "ON_TIME"))
-        pane = replace(pane, on_time_sent=True, unreported=False, fire_at=None)
-    elif pane.fire_at is not None and now_ms >= pane.fire_at:
-        if pane.unreported:
-            out.append((pane.total, "LATE" if pane.on_time_sent else "EARLY"))
-        pane = replace(pane, unreported=False, fire_at=None)
-    if expired(window_start_ms, watermark_ms, rules):
-        if pane.unreported:
-            out.append((pane.total, "LATE"))
-        return None, out
-    return pane, out
-
-
-class TeamPaneProcessor(StatefulProcessor):
-    """Keyed by (team, window start in ms); input rows carry message_id and score."""
-
-    def __init__(self, rules: Rules):
-        self.rules = rules
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.pane = handle.getValueState("pane", STATE_SCHEMA)
-        self.seen = handle.getMapState("seen", "message_id string", "present boolean")
-
-    def _load(self) -> Pane:
-        if not self.pane.exists():
-            return Pane()
-        total, unreported, on_time_sent, fire_at = self.pane.get()
-        return Pane(total, unreported, on_time_sent, fire_at)
-
-    def _save(self, pane: Pane) -> None:
-        self.pane.update((pane.total, pane.unreported, pane.on_time_sent, pane.fire_at))
-
-    def _emit(self, team: str, window_start_ms: int, panes, now_ms: int):
-        if not panes:
-            return
-        yield pd.DataFrame(
-            {
-                "team": [team] * len(panes),
-                "window_start": [pd.Timestamp(window_start_ms, unit="ms")] * len(panes),
-                "total_score": [total for total, _ in panes],
-                "timing": [timing for _, timing in panes],
-                "processing_time": [pd.Timestamp(now_ms, unit="ms")] * len(panes),
-            }
-        )
-
-    def _poll(self, now_ms: int) -> None:
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-        self.handle.registerTimer(now_ms + POLL_MS)
-
-    def handleInputRows(self, key, rows, timerValues):
-        team, window_start_ms = key[0], int(key[1])
-        now = timerValues.getCurrentProcessingTimeInMs()
-        watermark = timerValues.getCurrentWatermarkInMs()
-        if expired(window_start_ms, watermark, self.rules):
-            return iter(())
-        pane = self._load()
-        added = 0
-        fresh = 0
-        for frame in rows:
-            for message_id, score in zip(frame["message_id"], frame["score"]):
-                if not self.seen.containsKey((message_id,)):
-                    self.seen.updateValue((message_id,), (True,))
-                    added += int(score)
-                    fresh += 1
-        if fresh:
-            pane = on_input(pane, added, now, self.rules)
-        self._save(pane)
-        self._poll(now)
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        team, window_start_ms = key[0], int(key[1])
-        now = timerValues.getCurrentProcessingTimeInMs()
-        watermark = timerValues.getCurrentWatermarkInMs()
-        pane, panes = on_tick(self._load(), window_start_ms, now, watermark, self.rules)
-        if pane is None:
-            self.pane.clear()
-            self.seen.clear()
-        else:
-            self._save(pane)
-            self._poll(now)
-        yield from self._emit(team, window_start_ms, panes, now)
-
-    def close(self) -> None:
-        pass
+def advance(windows: DataFrame, added: DataFrame, now_ms: int, watermark_ms: int, rules: Rules) -> DataFrame:
+    """The open ``windows`` after adding the scores of ``added`` and moving the clock on.
+
+    ``added`` has ``team, window_start`` and the summed ``score``.  Column
+    ``timing`` labels the pane that a window emits now, null if it emits none;
+    ``expired`` marks windows that are to be forgotten; ``added`` must hold no
+    events of windows that expired before.
+    """
+    end = F.unix_millis("window_start") + rules.window_ms
+    merged = windows.join(added, KEY, "full_outer").select(
+        *KEY,
+        (F.coalesce("total_score", F.lit(0)) + F.coalesce("score", F.lit(0))).alias("total_score"),
+        (F.coalesce("unreported", F.lit(False)) | F.col("score").isNotNull()).alias("unreported"),
+        F.coalesce("on_time_sent", F.lit(False)).alias("on_time_sent"),
+        "fire_at",
+    )
+    delay = F.when(F.col("on_time_sent"), rules.late_delay_ms).otherwise(rules.early_delay_ms)
+    due = F.when(F.col("unreported"), F.coalesce("fire_at", F.lit(now_ms) + delay))
+    closes = ~F.col("on_time_sent") & (end <= watermark_ms)
+    expired = end + rules.lateness_ms < watermark_ms
+    timed = merged.withColumns({"fire_at": due, "closes": closes, "expired": expired})
+    fires = F.coalesce(F.col("unreported") & ((F.col("fire_at") <= now_ms) | F.col("expired")), F.lit(False))
+    timing: Column = (
+        F.when(F.col("closes"), "ON_TIME")
+        .when(fires & F.col("on_time_sent"), "LATE")
+        .when(fires, "EARLY")
+    )
+    emits = F.col("timing").isNotNull()
+    return timed.withColumn("timing", timing).select(
+        *KEY,
+        "total_score",
+        (F.col("unreported") & ~emits).alias("unreported"),
+        (F.col("on_time_sent") | F.col("closes")).alias("on_time_sent"),
+        F.when(~emits, F.col("fire_at")).alias("fire_at"),
+        "timing",
+        "expired",
+    )
 
 
 def start_team_panes(
     stream: DataFrame,
-    output: str,
+    output: str | LiveTable,
     checkpoint: str,
     trigger: dict | None = None,
     window_minutes: int = 60,
@@ -203,51 +98,55 @@ def start_team_panes(
     early_delay_minutes: int = 5,
     late_delay_minutes: int = 10,
 ) -> StreamingQuery:
-    """Start the labelled leaderboard; every pane is appended to ``output/batch=<id>``.
+    """Start the labelled leaderboard; every pane is appended to ``output``.
 
-    The watermark (event time minus ``slack_minutes``) only closes windows;
-    allowed lateness is enforced by the processor, which drops events of
-    windows whose end + lateness the watermark has passed.
+    The watermark is the largest event time read so far minus
+    ``slack_minutes``.  Events are dropped once it has passed the end of their
+    window by more than the allowed lateness.
     """
-    spark = stream.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").find("RocksDB") < 0:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_PROVIDER)
     rules = Rules(
         window_ms=window_minutes * MINUTE_MS,
         lateness_ms=lateness_minutes * MINUTE_MS,
         early_delay_ms=early_delay_minutes * MINUTE_MS,
         late_delay_ms=late_delay_minutes * MINUTE_MS,
     )
-    events = accepted_events(stream).withWatermark("event_time", f"{slack_minutes} minutes")
-    ms = F.unix_millis("event_time")
-    keyed = events.select(
-        "team",
-        (ms - F.pmod(ms, F.lit(rules.window_ms))).alias("window_start_ms"),
-        "message_id",
-        "score",
-    )
-    panes = keyed.groupBy("team", "window_start_ms").transformWithStateInPandas(
-        TeamPaneProcessor(rules), PANE_SCHEMA, "Append", "ProcessingTime"
-    )
+    events = windowed_events(stream, window_minutes, lateness_minutes, slack_minutes)
+    keyed = events.select("team", "window", "score", "event_ms")
+    open_windows = Carried(checkpoint, "open-windows", OPEN_WINDOWS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        from scoreline.functions import local_label
-
-        batch.withColumn("window_label", local_label(F.col("window_start"))).write.mode(
-            "overwrite"
-        ).parquet(f"{output}/batch={batch_id}")
-
-    writer = panes.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+        batch = batch.persist()
+        try:
+            earlier, newest = newest_events(batch, checkpoint, batch_id)
+            slack_ms = slack_minutes * MINUTE_MS
+            allowed = F.unix_millis("window.end") + rules.lateness_ms >= earlier - slack_ms
+            added = batch.where(allowed).groupBy("team", F.col("window.start").alias("window_start")).agg(
+                F.sum(F.col("score").cast("long")).alias("score")
+            )
+            now_ms = int(time.time() * 1000)
+            before = open_windows.before(batch.sparkSession, batch_id)
+            after = advance(before, added, now_ms, newest - slack_ms, rules).persist()
+            panes = after.where(F.col("timing").isNotNull()).select(
+                *KEY,
+                "total_score",
+                local_label(F.col("window_start")).alias("window_label"),
+                "timing",
+                F.timestamp_millis(F.lit(now_ms)).alias("processing_time"),
+            )
+            write_batch(panes, output, checkpoint, batch_id)
+            open_windows.after(after.where(~F.col("expired")).drop("timing", "expired"), batch_id)
+            after.unpersist()
+        finally:
+            batch.unpersist()
+
+    writer = keyed.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.foreachBatch(write).start()
 
 
-def read_final_panes(spark, output: str) -> DataFrame:
+def read_final_panes(spark, output: str | LiveTable) -> DataFrame:
     """The last pane of every team and window."""
-    panes = spark.read.parquet(output)
     fields = ["total_score", "window_label", "timing", "processing_time"]
-    latest = panes.groupBy("team", "window_start").agg(
-        F.max_by(F.struct(*fields), F.struct("batch", "total_score")).alias("p")
-    )
-    return latest.select("team", "window_start", *[f"p.{f}" for f in fields])
+    latest = read_batches(spark, output).groupBy(*KEY).agg(F.max_by(F.struct(*fields), "batch").alias("p"))
+    return latest.select(*KEY, *[f"p.{f}" for f in fields])

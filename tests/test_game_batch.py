@@ -199,7 +199,7 @@ def test_hourly_report_files(spark, sf0001, scratch_dir):
     assert len(folders) == written.select("window").distinct().count()
     for folder in folders:
         parts = [f for f in os.listdir(os.path.join(out, folder)) if f.startswith("part-")]
-        assert 1 <= len(parts) <= 3
+        assert len(parts) == min(3, spark.read.text(os.path.join(out, folder)).count())
         assert ":" not in folder
 
 

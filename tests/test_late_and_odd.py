@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreline.operators.external import Call, run_once
-from scoreline.plans import game
+from scoreline.plans import activity, game, streams
+from scoreline.session import fresh_folder, materialize
 from scoreline.streaming import game as live
-from tests.replay import stream_of
+from tests.replay import MESSAGE, stream_of
 
 START = datetime(2026, 10, 31, tzinfo=timezone.utc)
 
@@ -25,12 +26,11 @@ def message(number, event_minute, publish_minute, score=3):
 def test_messages_far_behind_the_newest_are_kept_once(spark, scratch_dir):
     batches = [[message(1, 0, 60)], [message(2, 0, 30), message(1, 0, 60)], [message(3, 0, 90)], [message(4, 0, 0)]]
     stream = stream_of(spark, os.path.join(scratch_dir, "in"), batches)
-    query = (
-        live.unique_messages(stream).writeStream.format("memory").queryName("lagging")
-        .option("checkpointLocation", os.path.join(scratch_dir, "state")).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    assert sorted(row.message_id for row in spark.table("lagging").collect()) == ["m1", "m2", "m3", "m4"]
+    output = os.path.join(scratch_dir, "out")
+    live.start_ingest_messages(
+        stream, output, os.path.join(scratch_dir, "state"), trigger={"availableNow": True}
+    ).awaitTermination()
+    assert sorted(row.message_id for row in live.read_ingested(spark, output).collect()) == ["m1", "m2", "m3", "m4"]
 
 
 def test_windowed_milestones_drop_events_of_closed_windows(spark, scratch_dir):
@@ -73,3 +73,32 @@ def test_a_timeout_ends_the_children_of_a_program_too(scratch_dir):
     assert result is None and error.cause == "timeout"
     time.sleep(3)
     assert not os.path.exists(mark)
+
+
+EXTREMES = [9223372036854775, -9223372036854775, 9223372036854775807, -9223372036854775808, 9223372036854775 - 200_000]
+GAME_JOBS = [
+    game.ingest_game_events, game.user_scores, game.hourly_team_scores, game.hourly_user_scores, game.spammer_users,
+    game.windowed_spammer_users, game.user_sessions, game.backfill_mean_session_length, game.backfill_clean_team_scores,
+    game.backfill_team_milestones, activity.player_retention, activity.concurrent_players, streams.ingest_game_messages,
+    streams.user_leaderboard, streams.team_leaderboard, streams.leaderboard, streams.late_event_counts,
+    streams.clean_team_scores, streams.mean_session_length, streams.game_stats, streams.team_milestones,
+    streams.windowed_team_milestones, streams.archive_stream_windows,
+]
+
+
+@pytest.fixture(scope="module")
+def ends_of_time(spark):
+    """Made-up events at both ends of what numbers and timestamps can hold, and one ordinary event."""
+    folder = fresh_folder(spark, "ends-of-time")
+    times = [int(START.timestamp() * 1000), *EXTREMES]
+    lines = [f"ada_TealOtter,TealOtter,6000,{ms},2026-10-31 00:00:00.000" for ms in times]
+    spark.createDataFrame([("f", line) for line in lines], "file string, value string").write.parquet(f"{folder}/game_lines.parquet")
+    messages = [(f"m{at}", START + timedelta(minutes=at), {"timestamp_ms": str(ms)}, lines[at]) for at, ms in enumerate(times)]
+    spark.createDataFrame(messages, MESSAGE).write.parquet(f"{folder}/game_messages.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", GAME_JOBS, ids=[job.__name__ for job in GAME_JOBS])
+def test_jobs_survive_the_ends_of_time(spark, ends_of_time, job):
+    result = job(spark, ends_of_time)
+    assert materialize(result, "survived").columns == result.columns

@@ -1,45 +1,54 @@
 """Early, on-time and late panes of the team leaderboard, on an injected clock."""
 
-from scoreline.streaming.panes import Pane, Rules, expired, on_input, on_tick
+from datetime import datetime
+
+import pytest
+
+from scoreline.streaming.panes import OPEN_WINDOWS, Rules, advance
 
 MIN = 60_000
 RULES = Rules(window_ms=20 * MIN, lateness_ms=60 * MIN)
+START = datetime(1970, 1, 1)
 
 
 class Board:
-    """Drives one window (start 0) for several teams through the pure transitions."""
+    """Drives one window (start 0) for several teams, one step at a time."""
 
-    def __init__(self):
+    def __init__(self, spark):
+        self.spark = spark
         self.now = 0
         self.watermark = 0
-        self.panes = {}
+        self.windows = []
         self.emitted = []
 
+    def step(self, added=()):
+        windows = self.spark.createDataFrame(self.windows, OPEN_WINDOWS)
+        scores = self.spark.createDataFrame(list(added), "team string, window_start timestamp, score long")
+        rows = sorted(advance(windows, scores, self.now, self.watermark, RULES).collect())
+        self.emitted += [(row.team, row.total_score, row.timing) for row in rows if row.timing]
+        self.windows = [tuple(row)[:-2] for row in rows if not row.expired]
+
     def add(self, team, score):
-        if expired(0, self.watermark, RULES):
-            return
-        self.panes[team] = on_input(self.panes.get(team, Pane()), score, self.now, RULES)
-
-    def tick(self):
-        for team in sorted(self.panes):
-            pane, out = on_tick(self.panes[team], 0, self.now, self.watermark, RULES)
-            self.emitted += [(team, total, timing) for total, timing in out]
-            if pane is None:
-                del self.panes[team]
-            else:
-                self.panes[team] = pane
+        # Spark leaves out events of expired windows before they get here.
+        if self.watermark <= RULES.window_ms + RULES.lateness_ms:
+            self.step([(team, START, score)])
 
     def clock(self, minutes):
         self.now += int(minutes * MIN)
-        self.tick()
+        self.step()
 
     def watermark_to(self, ms):
         self.watermark = ms
-        self.tick()
+        self.step()
+
+
+@pytest.fixture()
+def board(spark):
+    return Board(spark)
 
 
-def test_on_time():
-    b = Board()
+def test_on_time(board):
+    b = board
     for team, score in [("blue", 3), ("blue", 2), ("red", 3), ("blue", 5)]:
         b.add(team, score)
     b.watermark_to(3 * MIN)
@@ -50,8 +59,8 @@ def test_on_time():
     assert all(timing == "ON_TIME" for _, _, timing in b.emitted)
 
 
-def test_early_panes():
-    b = Board()
+def test_early_panes(board):
+    b = board
     b.add("blue", 3)
     b.add("blue", 2)
     b.clock(10)
@@ -66,8 +75,8 @@ def test_early_panes():
     assert sorted(e for e in b.emitted if e[2] == "ON_TIME") == [("blue", 10, "ON_TIME"), ("red", 9, "ON_TIME")]
 
 
-def test_late_allowed():
-    b = Board()
+def test_late_allowed(board):
+    b = board
     b.add("blue", 3)
     b.add("blue", 5)
     b.clock(10)
@@ -88,8 +97,8 @@ def test_late_allowed():
     assert b.emitted[-1] == ("red", 27, "LATE")
 
 
-def test_late_dropped_after_expiry():
-    b = Board()
+def test_late_dropped_after_expiry(board):
+    b = board
     b.add("blue", 12)
     b.add("red", 3)
     b.watermark_to(20 * MIN - 1)

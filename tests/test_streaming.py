@@ -103,15 +103,7 @@ def test_team_leaderboard(spark, game_dir, messages):
 
 
 def test_labelled_team_panes(spark, game_dir, messages):
-    # Its timers keep the query busy, so it is stopped some batches after the last message has closed all windows.
-    out = fresh_folder(spark, "panes")
-    query = labelled.start_team_panes(messages(), out, fresh_folder(spark, "panes-checkpoint"))
-    marks = []
-    while query.isActive and sum(mark > "2100" for mark in marks) < 4:
-        query.awaitTermination(0.5)
-        marks = [progress["eventTime"].get("watermark", "") for progress in query.recentProgress]
-    query.stop()
-    assert query.exception() is None
+    out = finish(spark, messages(), labelled.start_team_panes)
     got = labelled.read_final_panes(spark, out).where(f"team != '{LAST_PLAYER}'").select(
         "team", "window_start", "total_score"
     )
@@ -164,8 +156,12 @@ def test_ingest_archive_tail(spark, game_dir, messages):
     out = finish(spark, messages(), live.start_ingest_messages)
     same(live.read_ingested(spark, out).where(f"user != '{LAST_PLAYER}'"), streams.ingest_game_messages(spark, game_dir))
     assert live.read_quarantined(spark, out).count() == 2
-    out = finish(spark, messages(), live.start_archive_windows, shards=2)
-    same(live.read_archive(spark, out).where(f"line not like '{LAST_PLAYER}%'"), streams.archive_stream_windows(spark, game_dir))
+    archived = streams.archive_stream_windows(spark, game_dir)
+    for shards in (None, 2):
+        out = finish(spark, messages(), live.start_archive_windows, shards=shards)
+        same(live.read_archive(spark, out).where(f"line not like '{LAST_PLAYER}%'"), archived)
+    files = spark.read.text(out).groupBy("window").agg(F.count_distinct("_metadata.file_path").alias("files"), F.count("*").alias("lines"))
+    assert files.count() > 20 and files.where("files != least(lines, 2)").count() == 0
     out = finish(spark, messages(), live.start_tail)
     same(live.read_tail(spark, out).where(f"line not like '%{LAST_PLAYER}%'"), streams.tail_stream(spark, game_dir))
 
@@ -214,6 +210,7 @@ def test_leaderboard_fills_two_tables_and_resumes(spark, halves):
         users.selectExpr("'user' board", "user name", "null window_start", "total_score")
     )
     same(got.where(f"name != '{LAST_PLAYER}'"), want.select("board", "name", "window_start", "total_score"))
+    assert "ON_TIME" in {row.timing for row in teams.select("timing").distinct().collect()}
 
 
 def test_game_stats_fills_two_tables_and_resumes(spark, halves):
@@ -260,6 +257,23 @@ def test_log_streams(spark, scratch_dir):
         live_logs.start_route_logs(stream, "live_routes", f"{scratch_dir}/case", destinations=("T3", "t3"))
 
 
+def test_copies_read_much_later_and_after_a_restart_add_nothing(spark, scratch_dir):
+    first = _message(1, 0, 0, "u1_red", "red", 60)
+    later = [[_message(at, 60 * at, 60 * at, "u1_red", "red", 0)] for at in range(2, 5)]
+    jobs = {"users": live.start_user_leaderboard, "events": live.start_ingest_messages, "steps": live.start_team_milestones}
+    for number, batches in enumerate([[[first], *later], [[first, first], [_message(9, 500, 500, "u1_red", "red", 50)]]]):
+        for at, rows in enumerate(batches):
+            add_batch(spark, f"{scratch_dir}/in", 10 * number + at, rows)
+        for name, job in jobs.items():
+            options = {"threshold": 100} if name == "steps" else {}
+            run(job(open_stream(spark, f"{scratch_dir}/in"), f"{scratch_dir}/{name}", f"{scratch_dir}/{name}-state", **options))
+    assert [row.total_score for row in live.read_user_leaderboard(spark, f"{scratch_dir}/users").collect()] == [110]
+    assert live.read_ingested(spark, f"{scratch_dir}/events").count() == 5
+    assert [(row.message_id, row.total_score) for row in live.read_milestones(spark, f"{scratch_dir}/steps").collect()] == [
+        ("m00009", 110)
+    ]
+
+
 def test_a_repeated_batch_replaces_its_rows(spark):
     table = LiveTable("live_batches", "totals")
     for checkpoint, batch, value in [("a", 0, 1), ("a", 1, 2), ("b", 1, 3), ("a", 1, 4)]:

@@ -82,7 +82,10 @@ def test_windowed_word_count_laws(spark, sf001, scratch_dir):
     totals = got.groupBy("word").agg(F.sum("count").alias("count"))
     plain = text.word_count(spark, sf001).select("word", "count")
     assert bags.bag_difference(totals, plain).count() == 0
-    assert spark.read.text(out).count() == got.count()
+    written = spark.read.text(out)
+    assert written.count() == got.count()
+    files = written.groupBy("window").agg(F.count_distinct("_metadata.file_path").alias("files")).collect()
+    assert {row.files for row in files} == {2}
 
 
 def test_bag_difference_sides(spark):
