@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 # Times in the data are absolute instants; labels are rendered by explicit
 # time-zone conversion, which assumes a UTC session.
 SESSION_TIME_ZONE = "UTC"
+# Bytes that Python workers are handed at a time, unless the session says otherwise:
+# rows may hold very long texts, and memory should not depend on that.
+ARROW_BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -32,6 +36,8 @@ def ship_package(spark: SparkSession) -> None:
     driver and added with ``addPyFile``, which hands it to every executor.
     """
     context = spark.sparkContext
+    if not context.getConf().contains(_BATCH_SETTING):
+        spark.conf.set(_BATCH_SETTING, str(ARROW_BATCH_BYTES))
     if context.applicationId in _shipped:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
