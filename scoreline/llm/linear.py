@@ -26,8 +26,8 @@ class Features:
     offsets: np.ndarray
 
     def rows(self) -> list[np.ndarray]:
-        """Distinct features of each row."""
-        return [np.unique(self.indices[a:b]) for a, b in zip(self.offsets[:-1], self.offsets[1:])]
+        """Distinct features of each row, in half the memory."""
+        return [np.unique(self.indices[a:b]).astype(np.int32) for a, b in zip(self.offsets[:-1], self.offsets[1:])]
 
 
 def word_features(words: WordBlock, bits: int, gaps: Sequence[int] = (0, 1, 2)) -> Features:
@@ -55,10 +55,11 @@ def word_features(words: WordBlock, bits: int, gaps: Sequence[int] = (0, 1, 2))
 
 
 def frequent(rows: Sequence[np.ndarray], least: int) -> list[np.ndarray]:
-    """The rows without the features that fewer than ``least`` of them have."""
-    if not rows:
-        return []
-    known = np.bincount(np.concatenate(rows)) >= least
+    """The rows, each of distinct features, without the features that fewer than ``least`` of them have."""
+    counts = np.zeros(1 + max((int(row.max(initial=0)) for row in rows), default=0), np.int32)
+    for row in rows:
+        counts[row] += 1
+    known = counts >= least
     return [row[known[row]] for row in rows]
 
 

@@ -30,8 +30,9 @@ COORDINATES = 128
 POSTED_COORDINATES = 12
 # Such a pair collides in 96 of 128 coordinates on average; 66 leaves six standard deviations.
 LEAST_COLLISIONS = 66
-# Sets of a posting list that a task compares at a time.
+# Sets of a posting list that a task compares at a time, and shingles that they have on average at most.
 BLOCK_SETS = 1024
+BLOCK_SHINGLES = 1 << 21
 
 _MULTIPLIERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -105,15 +106,24 @@ def _close_pairs(postings: np.ndarray, sketches: np.ndarray, coordinate: int) ->
     return close
 
 
+def _signatures(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The postings and sketches of a table's sets, one row each."""
+    sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    postings = table["postings"].combine_chunks().flatten().to_numpy().reshape(-1, POSTED_COORDINATES)
+    return postings, sketches
+
+
 def _compare_lists(members: DataFrame) -> DataFrame:
-    """``class_id, posting, low, high, partners`` for every set with close partners in a block.
+    """``class_id, posting, low, high`` for every set that has a close partner in a block.
 
-    A set that is only the later one of its pairs comes with no partners.
+    Only the sets are listed, not their pairs: a thousand near copies are a
+    thousand rows.
     """
-    sizes = members.groupBy("posting").agg(F.count("*").alias("list_sets"))
+    sizes = members.groupBy("posting").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+    # Long texts make smaller blocks, since a block's full sets are compared in one task.
+    blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.least(F.col("shingles") / BLOCK_SHINGLES, "sets")))
     dealt = (
-        members.join(sizes, "posting")
-        .withColumn("blocks", F.ceil(F.col("list_sets") / BLOCK_SETS).cast("int"))
+        members.join(sizes.select("posting", blocks.cast("int").alias("blocks")), "posting")
         .withColumn("own_block", F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int"))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("own_block", "other_block"))
@@ -123,28 +133,21 @@ def _compare_lists(members: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, ["posting", "low", "high"]):
-            sets = table["class_id"].to_numpy()
-            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(sets), COORDINATES)
-            postings = table["postings"].combine_chunks().flatten().to_numpy().reshape(len(sets), POSTED_COORDINATES)
+            postings, sketches = _signatures(table)
             lists = table["posting"].to_numpy()
-            rows, partners = [], []
+            rows = []
             for start, end in zip(cuts[:-1], cuts[1:]):
                 if end - start > 1:
                     close = _close_pairs(postings[start:end], sketches[start:end], int(lists[start]) >> 32)
-                    for at in np.flatnonzero(close.any(0) | close.any(1)):
-                        rows.append(start + at)
-                        partners.append(sets[start:end][close[at]])
-            yield pa.RecordBatch.from_arrays(
-                [table[name].take(pa.array(rows, pa.int64())).combine_chunks() for name in names]
-                + [pa.array(partners, pa.list_(pa.int64()))],
-                [*names, "partners"],
-            )
+                    rows.append(start + np.flatnonzero(close.any(0) | close.any(1)))
+            chosen = table.select(names).take(pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
+            yield from chosen.combine_chunks().to_batches()
 
     names = ["class_id", "posting", "low", "high"]
     return (
         dealt.repartition("posting", "low", "high")
         .sortWithinPartitions("posting", "low", "high", "class_id")
-        .mapInArrow(run, "class_id long, posting long, low int, high int, partners array<long>")
+        .mapInArrow(run, "class_id long, posting long, low int, high int")
     )
 
 
@@ -155,12 +158,12 @@ def _similar(one: np.ndarray, other: np.ndarray) -> bool:
     return 100 * shared >= SIMILAR_PERCENT * (len(both) - shared)
 
 
-def _block_links(sets: np.ndarray, shingles: list[np.ndarray], partners: list[np.ndarray]) -> list[tuple[int, int]]:
+def _block_links(sets: np.ndarray, shingles: list[np.ndarray], close: np.ndarray) -> list[tuple[int, int]]:
     """Confirmed links that connect all similar sets of a block; connected pairs are skipped."""
     links = []
     joined = np.unique(sets, return_inverse=True)[1]
-    for at, names in enumerate(partners):
-        left = np.flatnonzero(np.isin(sets, names)) if len(names) else names
+    for at in np.flatnonzero(close.any(1)):
+        left = np.flatnonzero(close[at])
         while len(left := left[joined[left] != joined[at]]):
             other, left = left[0], left[1:]
             if _similar(shingles[at], shingles[other]):
@@ -169,36 +172,38 @@ def _block_links(sets: np.ndarray, shingles: list[np.ndarray], partners: list[np
     return links
 
 
-def _confirmed_links(documents: DataFrame, close: DataFrame) -> DataFrame:
+def _confirmed_links(documents: DataFrame, close: DataFrame, classes: DataFrame) -> DataFrame:
     """``a, b``: links between classes, confirmed on shingle sets computed from the whole texts."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array([shingles.tobytes() for shingles in shingle_sets(batch.column("text"))], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("class_id"), batch.column("blocks"), sets], ["class_id", "blocks", "shingles"]
-            )
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sets], [*batch.schema.names[:-1], "shingles"])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, ["posting", "low", "high"]):
-            sets, partners = table["class_id"].to_numpy(), table["partners"].to_pylist()
+            sets, lists = table["class_id"].to_numpy(), table["posting"].to_numpy()
+            postings, sketches = _signatures(table)
             shingles = [np.frombuffer(value.as_buffer(), np.uint64) for value in table["shingles"]]
             links = []
             for a, b in zip(cuts[:-1], cuts[1:]):
-                links += _block_links(sets[a:b], shingles[a:b], [np.array(p, np.int64) for p in partners[a:b]])
+                pairs = _close_pairs(postings[a:b], sketches[a:b], int(lists[a]) >> 32)
+                links += _block_links(sets[a:b], shingles[a:b], pairs)
             left, right = zip(*links) if links else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
-    block = "struct<posting:bigint,low:int,high:int,partners:array<bigint>>"
-    wanted = close.groupBy("class_id").agg(F.collect_list(F.struct("posting", "low", "high", "partners")).alias("blocks"))
+    block = "struct<posting:bigint,low:int,high:int>"
+    wanted = close.groupBy("class_id").agg(F.collect_list(F.struct("posting", "low", "high")).alias("blocks"))
+    wanted = wanted.join(classes.select("class_id", "postings", "sketch"), "class_id")
     texts = documents.select(F.col("doc_id").cast("long").alias("class_id"), "text")
+    columns = ["class_id", "postings", "sketch", "blocks"]
     return (
         # The same join at every size: neither side is bounded.
         texts.hint("merge").join(wanted, "class_id")
-        .select("class_id", "blocks", "text")
-        .mapInArrow(compute, f"class_id long, blocks array<{block}>, shingles binary")
-        .select("class_id", "shingles", F.explode("blocks").alias("block"))
-        .select("block.*", "class_id", "shingles")
+        .select(*columns, "text")
+        .mapInArrow(compute, f"class_id long, postings array<long>, sketch binary, blocks array<{block}>, shingles binary")
+        .select("class_id", "postings", "sketch", "shingles", F.explode("blocks").alias("block"))
+        .select("block.*", "class_id", "postings", "sketch", "shingles")
         .repartition("posting", "low", "high")
         .sortWithinPartitions("posting", "low", "high", "class_id")
         .mapInArrow(confirm, "a long, b long")
@@ -219,14 +224,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     classes = materialize(
         sketches.filter("n_shingles > 0 and doc_id is not null")
         .groupBy("set_key")
-        .agg(F.min("doc_id").alias("class_id"), F.first("postings").alias("postings"), F.first("sketch").alias("sketch")),
+        .agg(
+            F.min("doc_id").alias("class_id"),
+            *(F.first(name).alias(name) for name in ("n_shingles", "postings", "sketch")),
+        ),
         "shingle-classes",
     )
     postings = classes.select("class_id", F.explode("postings").alias("posting"))
     lists = postings.groupBy("posting").count().filter("count > 1").select("posting")
     members = postings.join(lists, "posting").join(classes, "class_id")
     close = materialize(_compare_lists(members), "close-sets")
-    components = connected_components(_confirmed_links(documents, close))
+    components = connected_components(_confirmed_links(documents, close, classes))
 
     named = classes.select("set_key", "class_id").join(
         components.withColumnRenamed("node", "class_id"), "class_id", "left"
@@ -256,8 +264,12 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     smallest id stays, one without an id only if no other has one.  Rows
     without words all stay.
     """
-    keyed = documents.withColumn("document_row", F.xxhash64("doc_id", "text"))
-    groups = near_duplicate_groups(keyed.select(F.col("document_row").alias("doc_id"), "text")).filter("n_shingles > 0")
+    # The documents' own columns stay apart from the key, whatever their names.
+    keyed = documents.select(
+        F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("document"),
+        F.xxhash64("doc_id", "text").alias("document_row"),
+    )
+    groups = near_duplicate_groups(keyed.select(F.col("document_row").alias("doc_id"), "document.text")).filter("n_shingles > 0")
     # Only groups of several rows lose any.
     shared = groups.groupBy("component_id").count().filter("count > 1").select("component_id")
     members = materialize(
@@ -267,7 +279,7 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
         "grouped-rows",
     )
     first = (
-        members.join(keyed.select("document_row", "doc_id"), "document_row")
+        members.join(keyed.select("document_row", "document.doc_id"), "document_row")
         .groupBy("component_id")
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document_row")).alias("first"))
     )
@@ -277,4 +289,4 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     if not repeated.isEmpty():
         once = kept.join(repeated, "document_row", "left_semi").dropDuplicates(["document_row"])
         kept = kept.join(repeated, "document_row", "left_anti").unionByName(once)
-    return kept.select(*documents.columns)
+    return kept.select("document.*")

@@ -6,7 +6,9 @@ stand, so the corpus falls into small groups that can be searched apart.
 Neighbouring windows whose anchor stands at the same place form a fragment; equal fragments are merged
 into one with a count.  A group with a single fragment needs no search.  The
 others are joined into texts of bounded size and searched with a suffix array.
-Groups too large for one task have their windows hashed and counted instead.
+Groups too large for one search are divided by longer strings around the
+anchor, as often as it takes: what stands next to it on the side where a window
+has more left.
 """
 
 from __future__ import annotations
@@ -73,9 +75,12 @@ def _fragments(block: TextBlock, length: int) -> tuple[np.ndarray, ...]:
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
-    """The documents with hashes that name their row and their text."""
-    return documents.withColumn("passage_row", F.xxhash64("doc_id", "text")).withColumn(
-        "passage_text", F.xxhash64("text", F.crc32(F.col("text").cast("binary")))
+    """The documents as structs, whatever their columns, with hashes that name their row and their text."""
+    return documents.select(
+        F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("document"),
+        "text",
+        F.xxhash64("doc_id", "text").alias("passage_row"),
+        F.xxhash64("text", F.crc32(F.col("text").cast("binary"))).alias("passage_text"),
     )
 
 
@@ -97,16 +102,15 @@ def _cut_fragments(keyed: DataFrame, length: int) -> DataFrame:
 
 
 def _fragment_bytes(keyed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """``anchor, content, large, copies, windows, bytes`` of one example of each wanted fragment."""
+    """``anchor, content, copies, windows, bytes`` of one example of each wanted fragment."""
     by_row = wanted.groupBy("passage_row").agg(
-        F.collect_list(F.struct("anchor", "content", "large", "copies", "start", "windows")).alias("wanted")
+        F.collect_list(F.struct("anchor", "content", "copies", "start", "windows")).alias("wanted")
     )
     texts = keyed.select("passage_row", F.col("text").cast("binary").alias("data")).join(by_row, "passage_row")
     piece = texts.select("data", F.explode("wanted").alias("piece"))
     return piece.select(
         "piece.anchor",
         "piece.content",
-        "piece.large",
         "piece.copies",
         "piece.windows",
         F.expr(f"substring(data, int(piece.start) + 1, int(piece.windows) + {length - 1})").alias("bytes"),
@@ -166,89 +170,94 @@ def _search_text(table: pa.Table, length: int) -> pa.RecordBatch:
     )
 
 
-def _count_windows(fragments: DataFrame, length: int) -> DataFrame:
-    """Like ``_search``, but every window is a row of its own, so groups may have any size."""
+_PARTS = (
+    "anchor long, content long, copies long, at int, part_anchor long, part_content long, "
+    "windows long, bytes binary, left int, right int"
+)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                windows = part.column("windows").to_numpy()
-                running = prefix_hashes(np.frombuffer(b"".join(part.column("bytes").to_pylist()), np.uint8))
-                owner = np.repeat(np.arange(len(windows)), windows)
-                at = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-                begins = np.cumsum(windows + length - 1) - (windows + length - 1)
-                hashes = slice_hashes(running, begins[owner] + at, begins[owner] + at + length)
-                columns = [part.column(name).take(pa.array(owner)) for name in ("anchor", "content", "copies")]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(at), pa.array(hashes.view(np.int64))],
-                    ["anchor", "content", "copies", "at", "window"],
-                )
-
-    windows = fragments.select("anchor", "content", "copies", "windows", "bytes").mapInArrow(
-        run, "anchor long, content long, copies long, at long, window long"
-    )
-    # The same fragment may come more than once, so places are compared, not counted.
-    repeated = (
-        windows.groupBy("anchor", "window")
-        .agg(
-            (
-                (F.max("copies") > 1) | (F.min("content") != F.max("content")) | (F.min("at") != F.max("at"))
-            ).alias("repeated")
-        )
-        .filter("repeated")
-        .select("anchor", "window")
-    )
-    return (
-        windows.join(repeated, ["anchor", "window"])
-        .groupBy("anchor", "content")
-        .agg(F.sort_array(F.collect_set("at")).alias("at"))
-        .select(
-            "anchor",
-            "content",
-            F.expr("filter(at, (x, i) -> i = 0 or at[i - 1] < x - 1)").alias("first"),
-            F.expr("filter(at, (x, i) -> i = size(at) - 1 or at[i + 1] > x + 1)").alias("last"),
-        )
-        .select("anchor", "content", F.arrays_zip("first", "last").alias("repeats"))
-    )
 
+def _divide(fragments: DataFrame, length: int) -> DataFrame:
+    """Each fragment in one or two parts, keyed by a longer string that all windows of the part contain.
 
-def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
-    """The documents with ``repeats``, the byte spans covered by strings that start elsewhere too.
-
-    A string counts if all its ``length`` bytes also start at any other place,
-    in this document or another; strings never cross documents.  ``repeats``
-    is an array of ``first, last`` windows, null where nothing repeats.  Null
-    and short texts repeat nothing.  ``length`` must be at least 32.
+    ``left`` and ``right`` bound that string within ``bytes``, first the
+    anchor itself.  What a window holds beside it, it holds at least half of on
+    one side; that half is added.  ``at`` is the part's first window.
     """
+    short = anchor_bytes(length)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["anchor", "content", "copies", "windows", "bytes", "left", "right"]
+        for batch in batches:
+            rows = []
+            for anchor, content, copies, windows, data, left, right in zip(*(batch.column(n).to_pylist() for n in names)):
+                running = prefix_hashes(np.frombuffer(data, np.uint8))
+                if left is None:
+                    at = np.arange(len(data) - short + 1)
+                    left = int((slice_hashes(running, at, at + short).view(np.int64) == anchor).argmax())
+                    right = left + short
+                half = -(-(length - right + left) // 2)
+                cut = min(max(left - half + 1, 0), windows)
+                for first, last, start, end in ((0, cut, left - half, right), (cut, windows, left, right + half)):
+                    if first < last:
+                        stop = last + length - 1
+                        keys = slice_hashes(running, np.array([start, first]), np.array([end, stop])).view(np.int64)
+                        rows.append(
+                            (anchor, content, copies, first, *keys.tolist(), last - first, data[first:stop], start - first, end - first)
+                        )
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32()]
+            columns = list(zip(*rows)) or [()] * len(types)
+            fields = [part.split()[0] for part in _PARTS.split(", ")]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], fields)
+
+    return fragments.select("anchor", "content", "copies", "windows", "bytes", "left", "right").mapInArrow(run, _PARTS)
+
+
+def _search_groups(fragments: DataFrame, length: int) -> DataFrame:
+    """Like ``_search``, for groups of any size."""
+    sizes = fragments.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("size"), F.count("*").alias("rows"))
+    large = materialize(sizes.filter(F.col("size") > SEARCH_BYTES).filter("rows > 1").select("anchor"), "large-groups")
+    if large.isEmpty():
+        return _search(fragments, length)
+    # A row that the table of documents repeats gives its examples more than once.
+    divided = fragments.join(large, "anchor", "left_semi").dropDuplicates(["anchor", "content"])
+    parts = materialize(_divide(divided, length), "fragment-parts")
+    # Equal parts become one, so a passage that is the same everywhere ends as a single row.
+    same = [F.first(name).alias(name) for name in ("windows", "bytes", "left", "right")]
+    merged = parts.groupBy("part_anchor", "part_content").agg(F.sum("copies").alias("copies"), *same)
+    merged = merged.withColumnsRenamed({"part_anchor": "anchor", "part_content": "content"})
+    found = _search_groups(materialize(merged, "merged-parts"), length)
+    found = found.withColumnsRenamed({"anchor": "part_anchor", "content": "part_content"})
+    moved = F.transform("repeats", lambda run: F.struct((run["first"] + F.col("at")).alias("first"), (run["last"] + F.col("at")).alias("last")))
+    of_parts = parts.join(found, ["part_anchor", "part_content"]).select("anchor", "content", moved.alias("repeats"))
+    return _search(fragments.join(large, "anchor", "left_anti"), length).unionByName(of_parts)
+
+
+def _with_repeats(documents: DataFrame, length: int) -> DataFrame:
+    """``document, repeats``: the documents as structs with their repeated spans."""
     ship_package(documents.sparkSession)
-    keyed = _keyed(documents.drop("repeats", "passage_row", "passage_text"))
+    keyed = _keyed(documents)
     cut = materialize(_cut_fragments(keyed.filter(F.octet_length("text") >= length), length), "fragments")
     shared = (
         cut.groupBy("anchor")
         .agg(
             F.count("*").alias("met"),
             (F.min("content") == F.max("content")).alias("single"),
-            (F.sum(F.col("windows") + length) > SEARCH_BYTES).alias("large"),
         )
         .filter("met > 1")
-        .select("anchor", "single", "large")
+        .select("anchor", "single")
     )
+    # With a table on both sides, Spark can split the rows of a very common anchor between tasks.
+    shared = materialize(shared, "shared-anchors")
     candidates = materialize(cut.join(shared, "anchor"), "shared-fragments")
 
     searched = candidates.filter("not single")
     example = F.min(F.struct("passage_row", "start", "windows")).alias("example")
-    wanted = searched.groupBy("anchor", "content", "large").agg(F.count("*").alias("copies"), example).select(
-        "anchor", "content", "large", "copies", "example.*"
+    wanted = searched.groupBy("anchor", "content").agg(F.count("*").alias("copies"), example).select(
+        "anchor", "content", "copies", "example.*"
     )
-    fragments = _fragment_bytes(keyed, wanted, length)
-    if searched.filter("large").isEmpty():
-        found = _search(fragments, length)
-    else:
-        fragments = materialize(fragments, "fragment-bytes")
-        found = _search(fragments.filter("not large"), length).unionByName(
-            _count_windows(fragments.filter("large"), length)
-        )
+    nowhere = F.lit(None).cast("int")
+    fragments = materialize(_fragment_bytes(keyed, wanted, length), "fragment-bytes")
+    found = _search_groups(fragments.withColumns({"left": nowhere, "right": nowhere}), length)
     spans = (
         candidates.filter("single")
         .select("passage_text", F.struct("start", (F.col("start") + F.col("windows") - 1).alias("last")).alias("span"))
@@ -264,7 +273,17 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> Data
         )
     )
     by_text = spans.groupBy("passage_text").agg(F.collect_set("span").alias("repeats"))
-    return keyed.join(by_text, "passage_text", "left").drop("passage_row", "passage_text")
+    return keyed.select("document", "passage_text").join(by_text, "passage_text", "left").select("document", "repeats")
+
+def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+    """The documents with ``repeats``, the byte spans covered by strings that start elsewhere too.
+
+    A string counts if all its ``length`` bytes also start at any other place,
+    in this document or another; strings never cross documents.  ``repeats``
+    is an array of ``first, last`` windows, null where nothing repeats.  Null
+    and short texts repeat nothing.  ``length`` must be at least 32.
+    """
+    return _with_repeats(documents.drop("repeats"), length).select("document.*", "repeats")
 
 
 def _merged(repeats: list[dict] | None, length: int) -> list[tuple[int, int]]:
@@ -313,10 +332,10 @@ def remove_passages(documents: DataFrame, length: int = PASSAGE_BYTES, most_word
     document that was null or empty before stays too.
     """
 
-    @F.udf("string")
+    @F.udf("string", useArrow=True)
     def shorten(text: str | None, repeats: list | None) -> str | None:
-        if not repeats:
-            return text
+        if text is None:
+            return None
         data = text.encode()
         spans = []
         for start, end in _merged(repeats, length):
@@ -328,6 +347,14 @@ def remove_passages(documents: DataFrame, length: int = PASSAGE_BYTES, most_word
                 spans.append((start, end))
         return _without(data, spans).decode()
 
-    shortened = repeated_passages(documents, length).withColumn("shortened", shorten("text", "repeats"))
-    left = shortened.filter(F.col("shortened").eqNullSafe(F.col("text")) | (F.trim("shortened") != ""))
-    return left.withColumn("text", F.col("shortened")).select(*documents.columns)
+    found = _with_repeats(documents, length)
+    # Texts without repeats are not sent to Python.
+    touched = F.when(F.col("repeats").isNotNull(), F.col("document.text"))
+    shortened = found.withColumn("shortened", F.coalesce(shorten(touched, "repeats"), "document.text"))
+    left = shortened.filter(F.col("shortened").eqNullSafe(F.col("document.text")) | (F.trim("shortened") != ""))
+    return left.select(
+        *(
+            F.col("shortened").alias(name) if name == "text" else F.col(f"document.`{name}`").alias(name)
+            for name in documents.columns
+        )
+    )

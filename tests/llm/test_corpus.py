@@ -91,11 +91,19 @@ def test_repeated_passages_match_all_windows(documents, monkeypatch, search_byte
         spans = passages._merged([r.asDict() for r in row.repeats or []], length)
         got[row.doc_id, sum(end - start for start, end in spans)] += 1
     assert got == want
+    assert passages.remove_passages(documents, length).select("repeats").distinct().count() == 1
     kept = passages.remove_passages(documents, length)
     assert kept.columns == documents.columns
     assert {1, 2, 3, 4, 9, 10, 13} <= {row.doc_id for row in kept.collect()}
 
 
+def test_own_columns_outlive_both_stages_whatever_their_names(spark):
+    schema = "doc_id long, text string, document_row int, passage_row int, repeats int, document string, shortened int"
+    table = spark.createDataFrame([(at, prose(150), 1, 2, 3, "d", 4) for at in range(4)], schema)
+    left = passages.remove_passages(near_duplicates.keep_one_of_each(table)).collect()
+    assert {tuple(row)[2:] for row in left} == {(1, 2, 3, "d", 4)} and len(left) == 4
+
+
 def test_pipeline_cuts_shared_passages_of_more_than_fifty_words(spark):
     words = [word[:5] for word in VOCABULARY]
     long, short = " ".join(words[:51]), " ".join(words[100:148])
