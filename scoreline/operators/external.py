@@ -5,13 +5,16 @@ row it is called with a fresh result-file path first and the row's value as
 the next argument -- an argument list, never a shell string.  A call fails
 when the value is null, the arguments exceed the limit, the program times
 out (it is killed), exits non-zero or leaves no result file; failures are
-returned as rows with the cause, the exit code and the first line of each
-output, so one bad row does not fail the job.  Calls within a task run on a small
-thread pool (``concurrency``), since they wait on child processes.
+returned as rows with the cause, the exit code and what the program printed,
+so one bad row does not fail the job.  Calls within a task run on a small
+thread pool, since they wait on child processes.  All tasks of a worker share
+``concurrency`` places for a program, held as file locks that end with their
+process, so a worker never runs more of them at a time.
 """
 
 from __future__ import annotations
 
+import fcntl
 import os
 import re
 import shutil
@@ -19,9 +22,11 @@ import signal
 import stat
 import subprocess
 import tempfile
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import astuple, dataclass
+from contextlib import contextmanager
+from dataclasses import astuple, dataclass, field
 
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -39,7 +44,13 @@ WRITE_ARGUMENT = os.path.join(PROGRAMS_DIR, "write_argument.sh")
 WRITE_NON_EMPTY = os.path.join(PROGRAMS_DIR, "write_non_empty.sh")
 WRITE_ASCII = os.path.join(PROGRAMS_DIR, "write_ascii.sh")
 
-FAILURE_SCHEMA = "argument string, cause string, exit_code int, error_line string, output_line string"
+# Pause between two looks for a free place on the worker.
+PLACE_WAIT_SECONDS = 0.02
+
+FAILURE_SCHEMA = (
+    "argument string, cause string, exit_code int, error_line string, output_line string, "
+    "error_log string, output_log string"
+)
 
 
 @dataclass(frozen=True)
@@ -50,6 +61,9 @@ class Failure:
     exit_code: int | None = None
     error_line: str | None = None
     output_line: str | None = None
+    # All that the program printed; does not count when failures are compared.
+    error_log: str | None = field(default=None, compare=False)
+    output_log: str | None = field(default=None, compare=False)
 
 
 @dataclass(frozen=True)
@@ -76,8 +90,31 @@ def _local_program(name: str) -> str:
     return path
 
 
-def _first_line(data: bytes | None) -> str | None:
-    return LINE_BREAK.split(data.decode("utf-8", errors="replace"), maxsplit=1)[0] if data else None
+def _printed(errors: bytes | None, output: bytes | None) -> list[str | None]:
+    """First line of each output, then both in full; null where nothing was printed."""
+    logs = [data.decode("utf-8", errors="replace") if data else None for data in (errors, output)]
+    return [*(log and LINE_BREAK.split(log, maxsplit=1)[0] for log in logs), *logs]
+
+
+@contextmanager
+def worker_place(folder: str, program: str, concurrency: int) -> Iterator[None]:
+    """Hold one of the places that all tasks sharing ``folder`` have for ``program``."""
+    places = [open(os.path.join(folder, f".{program}.place-{n}"), "a") for n in range(max(1, concurrency))]
+    try:
+        while not any(_lock(place) for place in places):
+            time.sleep(PLACE_WAIT_SECONDS)
+        yield
+    finally:
+        for place in places:
+            place.close()
+
+
+def _lock(file) -> bool:
+    try:
+        fcntl.flock(file, fcntl.LOCK_EX | fcntl.LOCK_NB)
+        return True
+    except BlockingIOError:
+        return False
 
 
 def _run_in_group(command: list[str], timeout: float, workdir: str) -> subprocess.CompletedProcess:
@@ -112,10 +149,10 @@ def run_once(program_path: str, call: Call, value: str | None) -> tuple[bytes |
         try:
             done = _run_in_group([program_path, *args], call.timeout, workdir)
         except subprocess.TimeoutExpired as err:
-            return None, Failure("timeout", None, _first_line(err.stderr), _first_line(err.output))
+            return None, Failure("timeout", None, *_printed(err.stderr, err.output))
         except (OSError, ValueError):
             return None, Failure("not_started")
-        printed = _first_line(done.stderr), _first_line(done.stdout)
+        printed = _printed(done.stderr, done.stdout)
         if done.returncode != 0:
             return None, Failure("exit", done.returncode, *printed)
         if not os.path.exists(result_path):
@@ -137,23 +174,30 @@ def _run_all(rows: DataFrame, call: Call, result: str, split: Callable[[bytes],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         program_path = _local_program(call.program)
+        # Files that come with the application lie in one folder for each worker.
+        shared = os.path.dirname(program_path)
+
+        def call_program(value: str | None) -> tuple[bytes | None, Failure | None]:
+            with worker_place(shared, call.program, call.concurrency):
+                return run_once(program_path, call, value)
+
         with ThreadPoolExecutor(max_workers=max(1, call.concurrency)) as pool:
             for batch in batches:
                 keys, values = batch.column("key").to_pylist(), batch.column("value").to_pylist()
                 found = []
                 for key, value, (data, failure) in zip(
-                    keys, values, pool.map(lambda v: run_once(program_path, call, v), values)
+                    keys, values, pool.map(call_program, values)
                 ):
                     if failure:
                         found.append((key, None, value, *astuple(failure)))
                     else:
-                        found += [(key, part, *[None] * 5) for part in split(data)]
+                        found += [(key, part, *[None] * 7) for part in split(data)]
                 columns = list(zip(*found)) or [()] * len(types)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     part = pa.binary() if result.endswith("binary") else pa.string()
-    types = [pa.string(), part, pa.string(), pa.string(), pa.int32(), pa.string(), pa.string()]
-    names = ["key", result.split()[0], "argument", "cause", "exit_code", "error_line", "output_line"]
+    types = [pa.string(), part, pa.string(), pa.string(), pa.int32(), *[pa.string()] * 4]
+    names = ["key", result.split()[0], *(column.split()[0] for column in FAILURE_SCHEMA.split(", "))]
     return rows.select("key", "value").mapInArrow(run, schema)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions import MAX_MILLIS, millis_to_instant
+from scoreline.session import materialize
 
 MINUTE_MS = 60 * 1000
 DEFAULT_GAP_MS = 5 * MINUTE_MS
@@ -40,7 +41,8 @@ def sessions(
     """
     # Events of the same millisecond are one row, which bounds what a bucket has to sort.
     held = events.where(F.col("event_ms").between(-MAX_MILLIS, MAX_MILLIS - gap_ms))
-    moments = held.groupBy(key, "event_ms").agg(F.count(F.lit(1)).alias("n"))
+    # They are written once, as three steps below read them.
+    moments = materialize(held.groupBy(key, "event_ms").agg(F.count(F.lit(1)).alias("n")), "moments")
     timed = moments.withColumn("bucket", F.floor(F.col("event_ms") / F.lit(bucket_ms)))
 
     # Last event of every earlier bucket of the key (one row per key and bucket).

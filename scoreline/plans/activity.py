@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions import millis_to_instant, window_start_millis
+from scoreline.operators.combine import best_results, combine_per_key
+from scoreline.operators.scoring import sum_scores, with_window
 from scoreline.plans.game import game_events, user_sessions
 from scoreline.session import configure, materialize
 from scoreline.sources import read_table
@@ -152,3 +156,56 @@ def page_flow(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> Data
     """How visitors move through the web site: entries, moves and exits per pair of pages."""
     configure(spark)
     return page_moves(read_table(spark, data_dir, "click_log"), gap_minutes)
+
+
+def team_standings(spark: SparkSession, data_dir: str, window_minutes: int = 60) -> DataFrame:
+    """The league table after every window: each team's score so far, its place and how far it climbed.
+
+    Only windows with an event are listed.  A team is listed from its first
+    event on; teams with equal scores share a place.
+    """
+    events = with_window(game_events(spark, data_dir), window_minutes * MINUTE_MS)
+    added = materialize(sum_scores(events, "team", by=["window_start"]), "window-scores")
+    first = added.groupBy("team").agg(F.min("window_start").alias("first_window"))
+    listed = added.select("window_start").distinct()
+    # One row for each row of the result: teams and windows are few, whatever the number of events.
+    places = listed.join(first, F.col("window_start") >= F.col("first_window")).drop("first_window")
+    by_time = Window.partitionBy("team").orderBy("window_start")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = places.join(added, ["window_start", "team"], "left").select(
+        "window_start", "team", F.sum(F.coalesce("total_score", F.lit(0))).over(so_far).alias("total_score")
+    )
+    standing = F.rank().over(Window.partitionBy("window_start").orderBy(F.desc("total_score"))).cast("long")
+    ranked = totals.withColumn("standing", standing)
+    return ranked.withColumn("climbed", F.lag("standing").over(by_time) - F.col("standing"))
+
+
+def player_bests(
+    spark: SparkSession, data_dir: str, key: str = "user", merge: Callable[[list, list], list] = best_results
+) -> DataFrame:
+    """The results of every player merged to one value, by default the three best.
+
+    ``merge`` takes two lists of ``score, timestamp_ms`` and returns one; see
+    :func:`scoreline.operators.combine.combine_per_key` for other values.
+    """
+    events = game_events(spark, data_dir)
+    result = F.array(F.struct("score", "timestamp_ms"))
+    return combine_per_key(events, key, result, merge).withColumnRenamed("value", "best")
+
+
+def site_traffic(spark: SparkSession, data_dir: str, window_minutes: int = 60) -> DataFrame:
+    """Clicks and distinct visitors per page and window, per page, per window and overall.
+
+    Totals have a null ``window_start``, ``page`` or both.  Rows that are equal
+    in every column are one click.
+    """
+    configure(spark)
+    clicks = read_table(spark, data_dir, "click_log").distinct()
+    start = millis_to_instant(window_start_millis(F.unix_millis("click_time"), window_minutes * MINUTE_MS))
+    # Busy visitors become one row per page and window before the totals are formed.
+    visits = clicks.groupBy(start.alias("window_start"), "page", "user_id").agg(F.count("*").alias("clicks"))
+    return visits.cube("window_start", "page").agg(
+        F.sum("clicks").alias("clicks"),
+        F.count_distinct("user_id").alias("visitors"),
+        F.coalesce(F.sum(F.when(F.col("user_id").isNull(), F.col("clicks"))), F.lit(0)).alias("anonymous_clicks"),
+    )

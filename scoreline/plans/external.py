@@ -1,7 +1,8 @@
 """Batch jobs passing keyed rows (table ``command_inputs``) through external programs.
 
 Every job runs its programs once and keeps all outcomes; with ``failures`` the
-failed calls of that same run are written to the folder of that name.
+failed calls of that same run are written to the folder of that name, with all
+that their programs printed.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from scoreline.session import configure, materialize
 from scoreline.sources import read_table, spread
 
 FAILURE_COLUMNS = ["key", "stage", "argument", "cause", "exit_code", "error_line", "output_line"]
+LOG_COLUMNS = ["error_log", "output_log"]
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +35,13 @@ def _call(spark: SparkSession, program: str, extra_args: tuple[str, ...], timeou
 
 def _results(outcomes: DataFrame, column: str, failures: str | None) -> DataFrame:
     if failures:
-        failed_calls(outcomes).write.parquet(failures)
+        failed_calls(outcomes, LOG_COLUMNS).write.parquet(failures)
     return outcomes.where(F.col("cause").isNull()).select("key", column)
 
 
-def failed_calls(outcomes: DataFrame) -> DataFrame:
-    """The failed calls among outcomes: what was passed, why it failed and what was printed."""
-    return outcomes.where(F.col("cause").isNotNull()).select(*FAILURE_COLUMNS)
+def failed_calls(outcomes: DataFrame, logs: list[str] | None = None) -> DataFrame:
+    """The failed calls among outcomes: what was passed, why it failed and what was printed first."""
+    return outcomes.where(F.col("cause").isNotNull()).select(*FAILURE_COLUMNS, *(logs or []))
 
 
 def external_command_lines(

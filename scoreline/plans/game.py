@@ -17,7 +17,7 @@ from scoreline.operators import events as ev
 from scoreline.operators import scoring
 from scoreline.operators.milestones import DEFAULT_THRESHOLD, running_milestones
 from scoreline.operators.sessions import sessions, sessions_by_end_window
-from scoreline.session import configure
+from scoreline.session import configure, materialize
 from scoreline.sinks import append_checked, write_lines, write_windowed_lines
 from scoreline.sources import read_table, spread
 
@@ -185,8 +185,9 @@ def spammer_users(
 
 
 def _windowed_user_team(spark: SparkSession, data_dir: str, window_minutes: int) -> DataFrame:
+    """Totals per window, user and team, written once so that the lines are read once."""
     events = scoring.event_millis(game_events(spark, data_dir))
-    return scoring.windowed_user_team_totals(events, window_minutes * MINUTE_MS)
+    return materialize(scoring.windowed_user_team_totals(events, window_minutes * MINUTE_MS), "window-totals")
 
 
 def windowed_spammer_users(spark: SparkSession, data_dir: str, window_minutes: int = 60) -> DataFrame:
@@ -228,7 +229,9 @@ def backfill_team_milestones(
     """
     configure(spark)
     parsed = ev.parse_game_lines(spread(read_table(spark, data_dir, "game_lines"), "value"))
-    events = ev.accepted_events(parsed, keep=["value"])
+    events = ev.accepted_events(parsed, keep=["value"]).select("team", "score", "timestamp_ms", "event_time", "value")
+    # Both passes over the events read this table instead of parsing the lines again.
+    events = materialize(events, "milestone-events")
     found = running_milestones(events, threshold=threshold, order=["value"])
     return found.select("team", "event_time", "total_score")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions import MAX_MILLIS, local_label
-from scoreline.operators import scoring
+from scoreline.operators import health, scoring
 from scoreline.operators.arrival import counted_before, with_seen_max
 from scoreline.operators.messages import (
     TIME_ATTRIBUTE,
@@ -75,7 +75,8 @@ def seen_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = (spark.sparkContext.applicationId, data_dir, _table_version(spark, data_dir, "game_messages"))
     if key not in _staged_events:
-        events = with_seen_max(message_events(spark, data_dir)).drop("value")
+        # Finding the maximum reads the events three times.
+        events = with_seen_max(materialize(message_events(spark, data_dir).drop("value"), "message-events"))
         _staged_events[key] = materialize(events, "seen-events")
     return _staged_events[key]
 
@@ -363,7 +364,7 @@ def archive_stream_windows(
     timed = unique.withColumn("event_ms", message_millis(unique))
     # Both bounds of an archived window name its files.
     timed = timed.where(F.col("event_ms").between(-MAX_MILLIS, MAX_MILLIS - window_minutes * MINUTE_MS))
-    seen = _windowed(with_seen_max(timed), window_minutes)
+    seen = _windowed(with_seen_max(materialize(timed, "timed-messages")), window_minutes)
     counted = seen.where(counted_before(F.col("window_end_ms"), slack_ms=slack_minutes * MINUTE_MS))
     return counted.select(
         F.timestamp_millis("window_start_ms").alias("window_start"),
@@ -372,6 +373,14 @@ def archive_stream_windows(
     )
 
 
+def stream_health(spark: SparkSession, data_dir: str, window_minutes: int = 60) -> DataFrame:
+    """Messages, redelivered copies, faults and delays per window of arrival."""
+    length_ms = window_minutes * MINUTE_MS
+    deliveries = read_table(spark, data_dir, "game_messages")
+    tallies = health.tally_messages(messages(spark, data_dir), length_ms)
+    return health.report_health(health.add_tallies(tallies.unionByName(health.tally_deliveries(deliveries, length_ms))))
+
+
 def tail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``Received at <payload>`` for every delivery, redeliveries included."""
     configure(spark)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scoreline.operators import bags, words
-from scoreline.functions import whole_match
+from scoreline.functions import letter_runs, whole_match
 from scoreline.session import configure, materialize
 from scoreline.sinks import write_lines, write_windowed_lines
 from scoreline.sources import read_table, spread
@@ -173,3 +173,28 @@ def word_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("file", "word", "count", "files_with_word",
                 (share * F.log(F.lit(files) / F.col("files_with_word"))).alias("weight"))
     )
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of neighbouring words of a line, with how much more often it occurs than chance has it.
+
+    ``lift`` is the pair's count times the number of all pairs, over the
+    counts of pairs with the same first and with the same second word.
+    """
+    found = letter_runs(F.col("value"))
+    pairs = F.transform(
+        F.slice("found", 2, F.greatest(F.size("found") - 1, F.lit(0))),
+        lambda word, at: F.struct(F.get("found", at).alias("first_word"), word.alias("second_word")),
+    )
+    words_of_line = _lines(spark, data_dir).select(found.alias("found")).where(F.size("found") > 1)
+    counted = words_of_line.select(F.inline(pairs)).groupBy("first_word", "second_word").agg(F.count("*").alias("count"))
+    counts = materialize(counted, "word-pairs")
+    total = counts.select(F.sum("count")).scalar()
+    firsts = counts.groupBy("first_word").agg(F.sum("count").alias("with_first"))
+    seconds = counts.groupBy("second_word").agg(F.sum("count").alias("with_second"))
+    by_chance = F.col("with_first").cast("double") * F.col("with_second")
+    return (
+        counts.join(firsts, "first_word")
+        .join(seconds, "second_word")
+        .select("first_word", "second_word", "count", (F.col("count").cast("double") * total / by_chance).alias("lift"))
+    )

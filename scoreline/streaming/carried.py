@@ -66,24 +66,27 @@ def unseen_messages(batch: DataFrame, checkpoint: str, batch_id: int) -> Iterato
 
     The ids of all messages are kept by day of publishing.  A copy of a
     message has the same time of publishing, so only the days that occur in
-    this micro-batch are read.
+    this micro-batch are read.  Meanwhile the micro-batch itself is kept too,
+    so that it is read, and counted by the job's counters, once.
     """
     folder = f"{checkpoint}/seen"
+    batch.persist()
     day = F.coalesce(F.to_date("publish_time"), F.to_date(F.lit(NO_DAY)))
-    dated = batch.dropDuplicates(["message_id"]).withColumn("day", day)
+    unseen = batch.dropDuplicates(["message_id"]).withColumn("day", day)
     if batch_id > 0:
         days = [row.day for row in batch.select(day.alias("day")).distinct().collect()]
         seen = batch.sparkSession.read.schema(SEEN_SCHEMA).parquet(folder)
         earlier = seen.where(F.col("day").isin(days) & (F.col("batch") < batch_id))
-        dated = dated.join(earlier.select("message_id", "day"), ["message_id", "day"], "left_anti")
-    dated = dated.persist()
+        unseen = unseen.join(earlier.select("message_id", "day"), ["message_id", "day"], "left_anti")
+    unseen.persist()
     try:
-        ids = dated.select("message_id", "day", F.lit(batch_id).cast("long").alias("batch"))
+        ids = unseen.select("message_id", "day", F.lit(batch_id).cast("long").alias("batch"))
         files = ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         files.partitionBy("day", "batch").parquet(folder)
-        yield dated.drop("day")
+        yield unseen.drop("day")
     finally:
-        dated.unpersist()
+        unseen.unpersist()
+        batch.unpersist()
 
 
 def add_to_totals(

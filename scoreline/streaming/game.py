@@ -35,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoreline.functions import local_label, millis_to_instant
 from scoreline.operators import scoring
+from scoreline.operators.events import observe_parse
 from scoreline.operators.messages import attribute_millis, parse_game_messages
 from scoreline.operators.milestones import running_milestones
 from scoreline.session import configure
@@ -66,12 +67,22 @@ def _batch_writer(output: str | LiveTable, checkpoint: str, prepare=None, partit
     return write
 
 
+# Name under which a running job reports how many messages it read and how many it could not parse.
+PARSE_COUNTERS = "parse"
+
+
+def parsed_messages(stream: DataFrame) -> DataFrame:
+    """Parsed messages; the running job counts them and those that it rejects."""
+    configure(stream.sparkSession)
+    return observe_parse(parse_game_messages(stream), PARSE_COUNTERS)
+
+
 def accepted_events(stream: DataFrame) -> DataFrame:
     """Accepted events of a stream of messages; a stream of events is taken as it is."""
     configure(stream.sparkSession)
     if "event_time" in stream.columns:
         return stream
-    return parse_game_messages(stream).where(F.col("accepted"))
+    return parsed_messages(stream).where(F.col("accepted"))
 
 
 def windowed_events(
@@ -110,18 +121,17 @@ def start_ingest_messages(stream: DataFrame, output: str | LiveTable, checkpoint
 
     Written per batch under ``status=accepted`` and ``status=rejected``.
     """
-    configure(stream.sparkSession)
 
     def write(messages: DataFrame, batch_id: int) -> None:
         status = F.when(F.col("accepted"), F.lit("accepted")).otherwise(F.lit("rejected"))
-        rows = parse_game_messages(messages).select(
+        rows = messages.select(
             *EVENT_COLUMNS,
             F.when(~F.col("accepted"), F.col("value")).alias("value"),
             status.alias("status"),
         )
         write_batch(rows, output, checkpoint, batch_id, ["status"])
 
-    return _start(stream, _for_each_batch(write, checkpoint), checkpoint, trigger)
+    return _start(parsed_messages(stream), _for_each_batch(write, checkpoint), checkpoint, trigger)
 
 
 def read_ingested(spark, output: str | LiveTable) -> DataFrame:
