@@ -1,10 +1,12 @@
 """Finding licence notices in documents with a trained paragraph classifier.
 
 A sparse logistic regression per licence family over hashed words and word
-pairs reads every line.  It learns from reworded notices and, as the unknown
-class, from a bounded sample of the corpus itself.  A calibrated probability
-decides between the families and the unknown class, and a prediction only
-counts if the line also holds most words of one of the family's notices.
+pairs reads every line, and every few neighbouring lines of wrapped paragraphs.
+It learns from reworded notices and, as the unknown class, from a bounded
+sample of the corpus itself.  Only families count whose notices the text
+resembles: it must hold most words of one of them and a word that tells the
+family from its relatives.  A calibrated probability decides between these
+families and the unknown class.
 """
 
 from __future__ import annotations
@@ -49,9 +51,36 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "CC BY-ND": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "CC BY-SA": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ),
+    "AGPL": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+        "You can redistribute it under the terms of the GNU Affero General Public License as published by the Foundation.",
+    ),
+    "Boost": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software.",
+    ),
+    "Eclipse": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program is made available under the terms of the Eclipse Public License.",
+    ),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "You can redistribute it and/or modify it under the terms of the GNU General Public License.",
+        "You can redistribute it under the terms of the GNU General Public License as published by the Foundation.",
+    ),
+    "LGPL": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "You can redistribute it under the terms of the GNU Lesser General Public License as published by the Foundation.",
     ),
     "MIT": (
         "Released under the MIT License.",
@@ -62,6 +91,25 @@ NOTICES = {
     "All rights reserved": ("Copyright by the author. All rights reserved.", "All rights reserved."),
 }
 
+# A notice holds one of its family's words here and none of those behind the bar.
+TELLING_WORDS = {
+    "AGPL": "affero",
+    "All rights reserved": "reserved",
+    "Apache": "apache",
+    "BSD": "bsd bsd-style redistribution",
+    "Boost": "boost organization",
+    "CC BY": "by attribution",
+    "CC BY-NC": "by-nc attribution-noncommercial",
+    "CC BY-ND": "by-nd attribution-noderivatives attribution-noderivs",
+    "CC BY-SA": "by-sa attribution-sharealike",
+    "Eclipse": "eclipse",
+    "GPL": "general | affero lesser library",
+    "LGPL": "lesser",
+    "MIT": "mit granted | boost organization",
+    "MPL": "mozilla",
+    "Public domain": "domain",
+}
+
 # Sentences that speak of licences without granting one.
 OTHER_USES = (
     "You need a driving licence to rent a car.",
@@ -75,6 +123,9 @@ CORPUS_ROWS = 2_000
 WORDINGS = 60
 LEAST_PROBABILITY = 0.5
 LEAST_SHARED_WORDS = 0.7
+# A notice may be wrapped over so many lines, each of at most so many bytes.
+WRAPPED_LINES = 4
+WRAPPED_BYTES = 160
 
 _WORD_ENDS = separators(bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in "-"))
 
@@ -106,6 +157,14 @@ def _known_words() -> dict[str, list[np.ndarray]]:
     }
 
 
+def _telling_words() -> dict[str, list[np.ndarray]]:
+    """Hashes of the words that a family's notice holds one of, and of those that it must not hold."""
+    return {
+        family: [words.hashes for part in (f"{listed} |").split("|")[:2] for _, _, words, _ in _lines(pa.array([part]))]
+        for family, listed in TELLING_WORDS.items()
+    }
+
+
 def _shared_words(line: np.ndarray, notices: list[np.ndarray]) -> float:
     """Largest share of a notice's words that the line holds."""
     return max(float(np.isin(notice, line).mean()) for notice in notices)
@@ -115,11 +174,16 @@ def _train(table: pa.Table) -> dict[str, np.ndarray]:
     random = np.random.default_rng(7)
     corpus: list[np.ndarray] = []
     known = _known_words()
+    marks = np.concatenate([words for words, _ in _telling_words().values()])
     for _, _, words, features in _lines(table["text"]):
+        if len(corpus) >= 4 * CORPUS_ROWS:
+            break
+        marked = np.concatenate([[0], np.cumsum(np.isin(words.hashes, marks))])[words.offsets]
         for at, row in enumerate(features.rows()):
             line = words.hashes[words.offsets[at] : words.offsets[at + 1]]
             # Notices that the corpus itself holds are no examples of the unknown class.
-            if len(row) and len(corpus) < 4 * CORPUS_ROWS and max(_shared_words(line, n) for n in known.values()) < 0.5:
+            plain = marked[at + 1] == marked[at] or max(_shared_words(line, n) for n in known.values()) < 0.5
+            if len(row) and plain and len(corpus) < 4 * CORPUS_ROWS:
                 corpus.append(row)
     filler = " ".join(text or "" for text in table["text"][:20].to_pylist()).split()[:500]
     texts, families = [], []
@@ -147,7 +211,7 @@ def _train(table: pa.Table) -> dict[str, np.ndarray]:
 def find_licences(documents: DataFrame) -> DataFrame:
     """``doc_id, line, family, probability, shared_words, notice`` for each licence notice.
 
-    ``line`` counts from 0.  Null and empty texts have none; a document with
+    ``line`` is the notice's first line, from 0.  Null and empty texts have none; a document with
     several notices gives several rows, and repeated documents repeat them.
     """
     spark = documents.sparkSession
@@ -157,7 +221,7 @@ def find_licences(documents: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, known, families = shared.value, _known_words(), list(NOTICES)
+        found, known, telling, families = shared.value, _known_words(), _telling_words(), list(NOTICES)
         if not found:
             return
         weights = [dense(found[f"{name} positions"], found[f"{name} values"], FEATURE_BITS) for name in families]
@@ -165,27 +229,55 @@ def find_licences(documents: DataFrame) -> DataFrame:
         upper = np.maximum(np.max(weights, axis=0), 0)
         # Below this sum of positive weights no family can reach the least probability.
         needed = float(np.min(-scales[:, 2] / scales[:, 1] - scales[:, 0]))
+        marks = np.concatenate([words for words, _ in telling.values()])
+
+        def judge(words: np.ndarray, features: np.ndarray) -> tuple[str, float, float] | None:
+            """Family, probability and share of a notice's words, if the text is a notice."""
+            alike = {}
+            for at, name in enumerate(families):
+                wanted, barred = telling[name]
+                if np.isin(wanted, words).any() and not np.isin(barred, words).any():
+                    overlap = _shared_words(words, known[name])
+                    if overlap >= LEAST_SHARED_WORDS:
+                        alike[at] = overlap
+            if not alike:
+                return None
+            one, chosen = Features(features, np.array([0, len(features)])), list(alike)
+            outputs = np.array([margins(weights[at], scales[at][0], one)[0] for at in chosen])
+            chances = sigmoid(scales[chosen, 1] * outputs + scales[chosen, 2])
+            # What no family claims is left to the unknown class.
+            chances = chances / (chances.sum() + np.prod(1 - chances))
+            best = int(chances.argmax())
+            if chances[best] < LEAST_PROBABILITY:
+                return None
+            return families[chosen[best]], float(chances[best]), alike[chosen[best]]
+
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             rows = []
             for lines, texts, words, features in _lines(batch.column("text")):
                 running = np.concatenate([[0.0], np.cumsum(upper[features.indices], dtype=np.float64)])
-                most = running[features.offsets[1:]] - running[features.offsets[:-1]]
-                for at in np.flatnonzero((most >= needed - 1e-3) & (np.diff(features.offsets) > 0)):
-                    span = features.indices[features.offsets[at] : features.offsets[at + 1]]
-                    one = Features(span, np.array([0, len(span)]))
-                    outputs = np.array([margins(w, s[0], one)[0] for w, s in zip(weights, scales)])
-                    chances = sigmoid(scales[:, 1] * outputs + scales[:, 2])
-                    # What no family claims is left to the unknown class.
-                    chances = chances / (chances.sum() + np.prod(1 - chances))
-                    best = int(chances.argmax())
-                    line = words.hashes[words.offsets[at] : words.offsets[at + 1]]
-                    overlap = _shared_words(line, known[families[best]])
-                    if chances[best] >= LEAST_PROBABILITY and overlap >= LEAST_SHARED_WORDS:
-                        number = int(at - np.searchsorted(texts, texts[at]))
-                        notice = lines.data[lines.offsets[at] : lines.offsets[at + 1]].tobytes().decode().strip()
-                        doc_id = ids[lines.first + texts[at]]
-                        rows.append((doc_id, number, families[best], float(chances[best]), overlap, notice))
+                marked = np.concatenate([[0], np.cumsum(np.isin(words.hashes, marks))])
+                filled, short = np.diff(words.offsets) > 0, np.diff(lines.offsets) <= WRAPPED_BYTES
+                taken = np.zeros(len(texts), bool)
+                for count in range(1, WRAPPED_LINES + 1):
+                    first = np.arange(len(texts) - count + 1)
+                    begin, end = features.offsets[first], features.offsets[first + count]
+                    likely = (running[end] - running[begin] >= needed - 1e-3) & filled[first]
+                    likely &= marked[words.offsets[first + count]] > marked[words.offsets[first]]
+                    for more in range(count if count > 1 else 0):
+                        likely &= filled[first + more] & short[first + more] & (texts[first + more] == texts[first])
+                    for at in np.flatnonzero(likely):
+                        # A notice that fewer lines hold is listed with those.
+                        if taken[at : at + count].any():
+                            continue
+                        held = words.hashes[words.offsets[at] : words.offsets[at + count]]
+                        judged = judge(held, features.indices[begin[at] : end[at]])
+                        if judged:
+                            taken[at : at + count] = True
+                            number = int(at - np.searchsorted(texts, texts[at]))
+                            notice = lines.data[lines.offsets[at] : lines.offsets[at + count]].tobytes().decode().strip()
+                            rows.append((ids[lines.first + texts[at]], number, *judged, notice))
             columns = list(zip(*rows)) or [()] * 6
             types = (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string())
             names = ["doc_id", "line", "family", "probability", "shared_words", "notice"]

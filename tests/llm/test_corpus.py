@@ -211,6 +211,12 @@ def test_plain_notices_of_every_family_are_found(spark):
         "BSD": "Use of this source code is governed by a BSD-style license.",
         "CC BY": "Licensed under CC BY 4.0.",
         "CC BY-NC": "Licensed under CC BY-NC 4.0.",
+        "CC BY-SA": "Licensed under CC BY-SA 4.0.",
+        "CC BY-ND": "Licensed under CC BY-ND 4.0.",
+        "Boost": "Distributed under the Boost Software License, Version 1.0.",
+        "Eclipse": "This program is made available under the terms of the Eclipse Public License 2.0.",
+        "LGPL": "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "AGPL": "This work is licensed under the GNU Affero General Public License, version 3.",
         "GPL": "This work is licensed under the GNU General Public License, version 3.",
         "MIT": "Released under the MIT License.",
         "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -222,6 +228,22 @@ def test_plain_notices_of_every_family_are_found(spark):
     assert sorted((row.doc_id, row.line, row.family) for row in found) == [(at, 1, name) for at, name in enumerate(plain)]
 
 
+def test_wrapped_notices_and_unknown_licences(spark):
+    header = (
+        "This program is free software: you can redistribute it and/or modify\n"
+        "it under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation, either version 3 of the License, or\n"
+        "(at your option) any later version."
+    )
+    unknown = ["Licensed under CC BY-NC-SA 4.0.", "Licensed under the Zope Public License, version 2.1.", "The general public reserved a table."]
+    granted = "Permission is hereby granted,\nfree of charge, to any person\nobtaining a copy of this software"
+    texts = [header, header.replace("GNU General", "GNU Lesser General"), granted, *unknown]
+    rows = [(at, f"{prose(12)}\n\n{text}\n\n{prose(12)}") for at, text in enumerate(texts)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.family) for row in found) == [(0, "GPL"), (1, "LGPL"), (2, "MIT")]
+    assert [row.notice for row in found if row.doc_id == 2] == [granted]
+
+
 def test_classifiers_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     toxic = toxicity.toxicity_scores(spark, sf001).filter("held_out").join(labels, "doc_id")
