@@ -63,8 +63,13 @@ def destination(record: Column) -> Column:
     return F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string"))
 
 
-def without_key(record: Column, key: str = DEST_KEY) -> Column:
-    """A valid object's text without its member ``key``, whose value is a string.
+# JSON values as they are written in a valid record.
+STRING_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+PLAIN_TEXT = rf"(?:{STRING_TEXT}|null|-?\d++(?![.eE]))"
+
+
+def without_key(record: Column, key: str = DEST_KEY, value: str = STRING_TEXT) -> Column:
+    """A valid object's text without its member ``key``, whose value is written like the pattern ``value``.
 
     Everything else stays as it is written.  Nested objects may have members
     of that name too; then the one is cut without which the object itself no
@@ -72,7 +77,7 @@ def without_key(record: Column, key: str = DEST_KEY) -> Column:
     """
     # Any letter of the key may be written as an escape.
     name = "".join(rf"(?:{re.escape(c)}|(?i:\\u{ord(c):04x}))" for c in key)
-    member = rf'(?<!\\)"{name}"\s*:\s*"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    member = rf'(?<!\\)"{name}"\s*:\s*{value}'
     pattern = rf"{member}\s*,|,\s*{member}|{member}"
     found = F.regexp_extract_all(record, F.lit(pattern), F.lit(0))
     between = F.split(record, pattern, -1)
@@ -103,6 +108,51 @@ def route(checked: DataFrame, destinations=DEFAULT_DESTINATIONS) -> DataFrame:
     return _derive(checked, destination(F.col("record")), columns)
 
 
+# Columns of a typed log table unless others are declared.
+DEFAULT_FIELDS = {"X": "string", "Y": "bigint", "ts_ms": "bigint"}
+# Columns that every typed log table has.
+_COMMON_COLUMNS = ("dest", "message_id", "misfits", "rest")
+
+
+def typed_fields(routed: DataFrame, fields: dict[str, str] = DEFAULT_FIELDS) -> DataFrame:
+    """The declared ``fields`` of each routed ``record`` as columns, and whatever is left of it.
+
+    A ``string`` field takes JSON strings, a ``bigint`` field numbers written
+    without fraction or exponent that fit.  Nothing is converted: other values
+    except null are listed by key in ``misfits`` and stay, as they are written,
+    in ``rest`` beside the keys that aren't declared.
+    """
+    names = [name.lower() for name in [*fields, *_COMMON_COLUMNS]]
+    if len(set(names)) < len(names) or not all(re.fullmatch(r"\w+", name, re.ASCII) for name in fields):
+        raise ValueError(f"fields {list(fields)} can't all be columns of one table")
+    if not set(fields.values()) <= {"string", "bigint"}:
+        raise ValueError("fields are of type string or bigint")
+    members = F.try_variant_get(F.try_parse_json("record"), "$", "map<string,variant>")
+
+    def columns(found: Column) -> list[Column]:
+        typed, misfits, stored = [], [], []
+        for name, kind in fields.items():
+            member = F.try_element_at(found, F.lit(name))
+            written = F.schema_of_variant(member)
+            typed.append(F.when(written == kind.upper(), F.try_variant_get(member, "$", kind)).alias(name))
+            plain = written.isin(kind.upper(), "VOID")
+            misfits.append(F.when(~plain, F.lit(name)))
+            stored.append(F.when(plain, F.lit(name)))
+        return [
+            F.struct(*typed).alias("typed"),
+            F.array_compact(F.array(*misfits)).alias("misfits"),
+            F.array_compact(F.array(*stored)).alias("stored"),
+        ]
+
+    frame = _derive(routed.select("dest", "message_id", "record"), members, columns)
+    for name in fields:
+        # One field at a time, as each is cut from the text that the one before has left.
+        before = F.col("record")
+        after = F.when(F.array_contains("stored", name), without_key(before, name, PLAIN_TEXT)).otherwise(before)
+        frame = _derive(frame, after, lambda text: [text.alias("left")]).drop("record").withColumnRenamed("left", "record")
+    return frame.select("dest", "message_id", "typed.*", "misfits", F.col("record").alias("rest"))
+
+
 def _typed_paths(value, path: str = "") -> Iterator[tuple[str, str]]:
     """(path, type) of a parsed JSON value and of everything in it; numbers come as their type's name."""
     if isinstance(value, dict):

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreline.functions import millis_to_instant, window_start_millis
 from scoreline.operators.combine import best_results, combine_per_key
+from scoreline.operators.forecast import forecast_returns
 from scoreline.operators.scoring import sum_scores, with_window
 from scoreline.plans.game import game_events, user_sessions
 from scoreline.session import configure, materialize
@@ -18,6 +20,8 @@ MINUTE_MS = 60_000
 DAY_MS = 24 * 60 * MINUTE_MS
 # Clicks of one user are ordered within time buckets of this length.
 CLICK_BUCKET_SECONDS = 15 * 60
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+FORECAST_FROM = datetime(2026, 11, 1, 12, tzinfo=timezone.utc)
 
 
 def player_retention(spark: SparkSession, data_dir: str, period_ms: int = DAY_MS) -> DataFrame:
@@ -193,6 +197,21 @@ def player_bests(
     return combine_per_key(events, key, result, merge).withColumnRenamed("value", "best")
 
 
+def return_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = FORECAST_FROM, horizon: timedelta = timedelta(hours=12)
+) -> DataFrame:
+    """How likely every player is to play again within the horizon after the cut-off, to win back the others.
+
+    Lists the players seen before the cut-off and learns from events before it
+    alone.  Events whose time no timestamp can hold are left out.
+    """
+    timed = game_events(spark, data_dir).where(F.col("event_time").isNotNull())
+    millisecond = timedelta(milliseconds=1)
+    return forecast_returns(
+        timed.select("user", F.unix_millis("event_time").alias("ms")), (cutoff - EPOCH) // millisecond, horizon // millisecond
+    )
+
+
 def site_traffic(spark: SparkSession, data_dir: str, window_minutes: int = 60) -> DataFrame:
     """Clicks and distinct visitors per page and window, per page, per window and overall.
 

@@ -61,6 +61,13 @@ def routed_logs(
     )
 
 
+def typed_logs(
+    spark: SparkSession, data_dir: str, destinations=logs.DEFAULT_DESTINATIONS, fields=logs.DEFAULT_FIELDS
+) -> DataFrame:
+    """Routed messages with their declared fields as typed columns and all else as JSON, so nothing is lost."""
+    return logs.typed_fields(routed_logs(spark, data_dir, destinations), fields)
+
+
 def unrouted_logs(
     spark: SparkSession, data_dir: str, destinations=logs.DEFAULT_DESTINATIONS
 ) -> DataFrame:

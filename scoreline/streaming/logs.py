@@ -20,6 +20,7 @@ from scoreline.streaming.carried import unseen_messages
 LOG_TABLE = "logs"
 DEAD_LETTERS = "dead_letters"
 UNROUTED = "unrouted"
+TYPED_SUFFIX = "_typed"
 
 
 def _start(frame: DataFrame, write, checkpoint: str, trigger) -> StreamingQuery:
@@ -64,6 +65,11 @@ def read_dead_letters(spark, database: str) -> DataFrame:
     return read_batches(spark, LiveTable(database, DEAD_LETTERS)).select("message_id", "value", "target", "error")
 
 
+def _check_names(names: list[str]) -> None:
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"two of the tables {names} have the same name")
+
+
 def start_route_logs(
     stream: DataFrame,
     database: str,
@@ -76,9 +82,7 @@ def start_route_logs(
     Catalogs ignore the case of table names, so destinations that differ only
     in case, or one called ``unrouted``, are refused.
     """
-    names = [name.lower() for name in [*destinations, UNROUTED]]
-    if len(set(names)) < len(names):
-        raise ValueError(f"destinations {list(destinations)} need tables of the same name")
+    _check_names([*destinations, UNROUTED])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         routed = logs.route(logs.classify_json(batch), destinations).persist()
@@ -102,3 +106,36 @@ def read_routed(spark, database: str, destination: str) -> DataFrame:
 
 def read_unrouted(spark, database: str) -> DataFrame:
     return read_batches(spark, LiveTable(database, UNROUTED)).select("message_id", "value", "reason")
+
+
+def start_typed_logs(
+    stream: DataFrame,
+    database: str,
+    checkpoint: str,
+    trigger=None,
+    destinations=logs.DEFAULT_DESTINATIONS,
+    fields=logs.DEFAULT_FIELDS,
+) -> StreamingQuery:
+    """Each declared destination's records to a table with typed columns, named after it.
+
+    See :func:`scoreline.operators.logs.typed_fields` for the columns.
+    Messages that cannot be routed are left to :func:`start_route_logs`.
+    """
+    _check_names(list(destinations))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        routed = logs.route(logs.classify_json(batch), destinations).where(F.col("dest").isNotNull())
+        records = routed.withColumn("record", logs.without_key(F.col("record")))
+        typed = logs.typed_fields(records, fields).persist()
+        try:
+            for name in destinations:
+                rows = typed.where(F.col("dest") == name).drop("dest")
+                write_batch(rows, LiveTable(database, name + TYPED_SUFFIX), checkpoint, batch_id)
+        finally:
+            typed.unpersist()
+
+    return _start(stream, write, checkpoint, trigger)
+
+
+def read_typed(spark, database: str, destination: str) -> DataFrame:
+    return read_batches(spark, LiveTable(database, destination + TYPED_SUFFIX)).drop("run", "batch")
