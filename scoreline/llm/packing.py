@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -137,34 +138,53 @@ def _pieces(batch: pa.RecordBatch, encode: Callable[[str], list[int]], capacity:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def fillings(counts: np.ndarray, space: int, most_waste: int, most: int = 4) -> list[tuple[int, ...]]:
+def fillings(counts: np.ndarray, space: int, most_waste: int, most: int = 4, most_tried: int = 64) -> list[tuple[int, ...]]:
     """The best undominated sets of available lengths for ``space``, least waste first.
 
     A filling is dominated if two of its lengths could be swapped for one
-    available length of the same sum, or if another length still fits.
+    available length of the same sum, or if another length still fits.  Bit
+    ``n`` of ``sums[i]`` says whether the ``i`` shortest lengths can add up to
+    ``n``, so only sets of the wanted sum are ever built.  The first one found
+    is never dominated, as sets with longer lengths come first; of the others
+    for the least waste, ``most_tried`` are looked at.
     """
-    found: list[tuple[int, tuple[int, ...]]] = []
-    steps = 0
-
-    def search(left: int, largest: int, chosen: tuple[int, ...]) -> None:
-        nonlocal steps
-        lengths = np.flatnonzero(counts[: min(left, largest) + 1])[::-1]
-        lengths = [int(n) for n in lengths if chosen.count(int(n)) < counts[n]]
-        if not lengths:
-            smallest = next((int(n) for n in np.flatnonzero(counts[: left + 1]) if chosen.count(int(n)) < counts[n]), 0)
-            if left <= most_waste and not smallest and not _merges(counts, chosen):
-                found.append((left, chosen))
+    lengths = [int(n) for n in np.flatnonzero(counts[: space + 1])]
+    copies = [min(int(counts[n]), space // n) for n in lengths]
+    sums, within = [1], (1 << (space + 1)) - 1
+    for length, number in zip(lengths, copies):
+        reached, step = sums[-1], 1
+        while number:
+            step = min(step, number)
+            reached |= (reached << (length * step)) & within
+            number, step = number - step, step * 2
+        sums.append(reached)
+
+    def sets(last: int, total: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
             return
-        # Lengths that leave no gap, alone or with one more, come first.
-        perfect = [n for n in lengths if n == left or (left - n <= n and counts[left - n] > (left - n == n))]
-        for length in dict.fromkeys([*perfect[:most], *lengths[:most]]):
-            steps += 1
-            if steps > 2_000 or sum(waste == 0 for waste, _ in found) >= most:
-                return
-            search(left - length, length, (*chosen, length))
-
-    search(space, space, ())
-    return [chosen for _, chosen in sorted(set(found), key=lambda item: (item[0], len(item[1]), item[1]))[:most]]
+        while sums[last] >> total & 1:
+            last -= 1
+            length = lengths[last]
+            for number in range(min(copies[last], total // length), 0, -1):
+                if sums[last] >> (total - number * length) & 1:
+                    for others in sets(last, total - number * length):
+                        yield (length,) * number + others
+
+    fullest = sums[-1].bit_length() - 1
+    if space - fullest > most_waste:
+        return []
+    # Less full sets follow only if they leave no room for another length.
+    found: list[tuple[int, ...]] = []
+    shortest = lengths[0] if lengths else space + 1
+    least = max(space - most_waste, space - shortest + 1, 0)
+    candidates = (chosen for total in range(fullest, least - 1, -1) for chosen in sets(len(lengths), total))
+    for chosen in islice(candidates, most_tried):
+        if not _merges(counts, chosen):
+            found.append(chosen)
+            if len(found) == most:
+                break
+    return found
 
 
 def _merges(counts: np.ndarray, chosen: tuple[int, ...]) -> bool:
@@ -193,35 +213,39 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], i
     return plan
 
 
-def complete_bins(counts: np.ndarray, capacity: int, most_steps: int = 3_000) -> list[tuple[tuple[int, ...], int]]:
+def complete_bins(counts: np.ndarray, capacity: int, most_steps: int = 10_000) -> list[tuple[tuple[int, ...], int]]:
     """A plan with as few sequences as the search finds, for ``counts[length]`` documents of each length.
 
     The best-fit plan is the first incumbent.  The search stops once the
-    sequences reach the lower bound that the total length sets, or when
-    ``most_steps`` fillings after its own first plan have not reached it.
+    sequences reach the lower bound that the total length sets, or after
+    ``most_steps`` choices of a filling in all; best fit then completes the
+    plan at hand.  A choice covers all sequences that can be filled alike, so
+    their number hardly depends on that of the documents.
     """
     total = int(np.arange(len(counts)) @ counts)
     least = -(-total // capacity)
     best = best_fit(counts, capacity)
     used = sum(times for _, times in best)
     stack: list[tuple[np.ndarray, tuple, int, int]] = [(counts.copy(), (), 0, 0)]
-    steps, complete = 0, False
-    while stack and used > least and steps < most_steps:
+    steps = 0
+    while stack and used > least:
         left, plan, bins, waste = stack.pop()
-        if not left.any():
-            complete = True
+        steps += 1
+        if steps > most_steps or not left.any():
+            rest = best_fit(left, capacity)
+            bins += sum(times for _, times in rest)
             if bins < used:
-                used, best = bins, _unlink(plan)
+                used, best = bins, _unlink(plan) + rest
+            if steps > most_steps:
+                break
             continue
         spare = (used - 1) * capacity - total - waste
         if spare < 0:
-            complete = True
             continue
         longest = int(np.flatnonzero(left)[-1])
         left[longest] -= 1
         options = fillings(left, capacity - longest, min(spare, capacity))
         left[longest] += 1
-        steps += complete * (1 + len(options))
         for option in reversed(options):
             chosen = (longest, *option)
             gap = capacity - sum(chosen)
