@@ -2,10 +2,10 @@
 
 One classifier reads what a document says (its words and word pairs), the
 other how its page presents itself: source, language, length and layout.
-Both start from the same labelled rows.  In each round, either one labels the
-unlabelled documents it is surest about and hands them to the other as
-further examples.  At the end both are calibrated on labelled rows that
-neither has learned from, and every document is scored by both.
+Both start from the same labelled rows.  In each round they score all
+unlabelled documents; either one labels those it is surest about, and a bounded
+sample of them teaches the other.  Both are calibrated on labelled rows that
+neither has learned from, and at the end every document is scored by both.
 """
 
 from __future__ import annotations
@@ -32,16 +32,19 @@ from scoreline.llm.linear import (
 )
 from scoreline.llm.tables import read_documents
 from scoreline.llm.text_arrays import mix, prefix_hashes, slice_hashes, text_blocks, word_hashes
-from scoreline.session import ship_package
+from scoreline.session import materialize, ship_package
 from scoreline.sources import read_table
 
 TEXT_BITS = 18
 PAGE_BITS = 12
 LABELLED_ROWS = 12_000
-UNLABELLED_ROWS = 8_000
 ROUNDS = 3
-# Share of the unlabelled pool that each classifier labels per round, by class.
+# Share of all unlabelled documents that each classifier labels in the first round, by class; later ones add as much.
 CONFIDENT_SHARE = 0.1
+# A classifier labels no document whose class it takes to be less likely than this.
+LEAST_CONFIDENCE = 0.75
+# Documents of a class that either classifier learns from the other.
+LESSON_ROWS = 1_500
 KEEP_FROM = 0.5
 
 _PAGE_COLUMNS = ("source", "lang")
@@ -109,61 +112,80 @@ def _outputs(model: Ftrl, rows: list[np.ndarray]) -> np.ndarray:
     return np.array([weights[row].sum() + model.bias for row in rows])
 
 
-def _surest(outputs: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows at both ends of the ranking, if the model is on the right side of even there."""
-    count = max(1, int(len(outputs) * share))
-    order = np.argsort(outputs, kind="stable")
-    bad = order[:count][outputs[order[:count]] < -1]
-    good = order[-count:][outputs[order[-count:]] > 1]
-    return np.concatenate([bad, good]), np.concatenate([np.zeros(len(bad)), np.ones(len(good))])
+def _train_views(table: pa.Table) -> dict[str, np.ndarray]:
+    """Both classifiers, from labelled rows and from what each is taught by the other."""
 
+    def numbers(name: str) -> np.ndarray:
+        return table[name].cast(pa.float64()).to_numpy(zero_copy_only=False)
 
-def _co_train(table: pa.Table) -> dict[str, np.ndarray]:
-    labels = table["quality"].cast(pa.float64()).to_numpy(zero_copy_only=False)
-    views = {
-        "text": frequent([row for features in _text_view(table) for row in features.rows()], 3),
-        "page": _page_view(table).rows(),
-    }
-    makers = {"text": lambda: Ftrl(TEXT_BITS, l1=3.0, rate=0.3), "page": lambda: Ftrl(PAGE_BITS, l1=0.5, rate=0.3)}
+    labels = numbers("quality")
     known = np.flatnonzero(~np.isnan(labels))
     check = known[::5]
     learn = np.setdiff1d(known, check)
-    pool = np.flatnonzero(np.isnan(labels))
-    lessons = {name: (np.zeros(0, np.int64), np.zeros(0)) for name in views}
-    for step in range(ROUNDS + 1):
-        models = {}
-        for name, rows in views.items():
-            borrowed, guesses = lessons[name]
-            chosen = np.concatenate([learn, borrowed])
-            answers = np.concatenate([labels[learn], guesses])
-            models[name] = makers[name]().fit([rows[i] for i in chosen], answers, passes=2)
-        if step == ROUNDS or not len(pool):
-            break
-        for name, other in (("text", "page"), ("page", "text")):
-            sure, guesses = _surest(
-                _outputs(models[other], [views[other][i] for i in pool]), CONFIDENT_SHARE * (step + 1)
-            )
-            lessons[name] = (pool[sure], guesses)
+    views = {
+        "text": (frequent([row for features in _text_view(table) for row in features.rows()], 3), Ftrl(TEXT_BITS, l1=3.0, rate=0.3)),
+        "page": (_page_view(table).rows(), Ftrl(PAGE_BITS, l1=0.5, rate=0.3)),
+    }
     found: dict[str, np.ndarray] = {}
-    for name, model in models.items():
-        slope, offset = calibrate(_outputs(model, [views[name][i] for i in check]), labels[check])
+    for name, (rows, model) in views.items():
+        lessons = numbers(f"{name}_lesson")
+        taught = np.flatnonzero(~np.isnan(lessons))
+        answers = np.concatenate([labels[learn], lessons[taught]])
+        model.fit([rows[i] for i in np.concatenate([learn, taught])], answers, passes=2)
+        slope, offset = calibrate(_outputs(model, [rows[i] for i in check]), labels[check])
         found |= {f"{name} {part}": values for part, values in sparse(model.weights()).items()}
         found[f"{name} scale"] = np.array([model.bias, slope, offset])
     return found
 
 
+def choose_lessons(scored: DataFrame, share: float) -> DataFrame:
+    """What the classifiers teach each other: ``doc_id, text_lesson, page_lesson`` (1 good, 0 bad, or null).
+
+    ``scored`` holds ``doc_id, text_quality, page_quality`` of every unlabelled
+    document.  Each classifier labels the ``share`` at either end of its own
+    ranking, as far as it is sure there.  Of those, about ``LESSON_ROWS`` of
+    each class become lessons of the other, chosen by the hash of their id.
+    """
+    teachers = {"page_lesson": "text_quality", "text_lesson": "page_quality"}
+    ends = scored.agg(*[F.percentile_approx(score, [share, 1 - share], 10_000).alias(score) for score in teachers.values()])
+    low_high = ends.first()
+    sure = {}
+    for lesson, score in teachers.items():
+        low, high = low_high[score] or (0.0, 1.0)
+        sure[lesson, 0] = F.col(score) <= min(low, 1 - LEAST_CONFIDENCE)
+        sure[lesson, 1] = F.col(score) >= max(high, LEAST_CONFIDENCE)
+    sizes = scored.agg(*[F.count_if(rows) for rows in sure.values()]).first()
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    taken = {at: rows & (draw < 1_000_000 * LESSON_ROWS // max(size, 1)) for (at, rows), size in zip(sure.items(), sizes)}
+    lessons = [F.when(taken[name, 0], 0.0).when(taken[name, 1], 1.0).alias(name) for name in ("text_lesson", "page_lesson")]
+    return scored.select("doc_id", *lessons).where("text_lesson is not null or page_lesson is not null")
+
+
 def train_quality(labelled: DataFrame, unlabelled: DataFrame) -> dict[str, np.ndarray]:
-    """Co-train both classifiers on bounded samples of the given rows.
+    """Co-train both classifiers.
 
     Both frames need ``doc_id, text, source, lang``, the first also
-    ``quality`` (1 good, 0 bad; rows with a null label teach nothing).
+    ``quality`` (1 good, 0 bad; rows with a null label teach nothing).  The
+    labelled rows must fit one task; the others are scored in Spark in every
+    round, and any of them can become a lesson.
     """
     ship_package(labelled.sparkSession)
     columns = ["doc_id", "text", "source", "lang"]
-    rows = labelled.select(*columns, F.col("quality").cast("double")).unionByName(
-        unlabelled.select(*columns, F.lit(None).cast("double").alias("quality"))
+    nothing = F.lit(None).cast("double")
+    rows = materialize(
+        labelled.select(
+            *columns, F.col("quality").cast("double"), nothing.alias("text_lesson"), nothing.alias("page_lesson")
+        ),
+        "labelled-documents",
     )
-    return train_in_one_task(rows, "doc_id", _co_train)
+    model = train_in_one_task(rows, "doc_id", _train_views)
+    others = unlabelled.select(*columns)
+    for step in range(ROUNDS if model else 0):
+        scored = score_quality(others, model).select("doc_id", "text_quality", "page_quality")
+        lessons = choose_lessons(materialize(scored, "unlabelled-scores"), CONFIDENT_SHARE * (step + 1))
+        taught = others.join(F.broadcast(lessons), "doc_id").withColumn("quality", nothing)
+        model = train_in_one_task(rows.unionByName(taught), "doc_id", _train_views)
+    return model
 
 
 def score_quality(documents: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
@@ -201,12 +223,11 @@ def score_quality(documents: DataFrame, model: dict[str, np.ndarray]) -> DataFra
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
-    """Train on bounded samples of the labelled documents and of the whole table."""
+    """Train on a bounded sample of the labelled documents and on all others without a label."""
     judged = labels.filter("doc_id is not null and quality is not null").select("doc_id", "quality")
     sample = bounded_sample(judged, "doc_id", LABELLED_ROWS)
     columns = documents.select("doc_id", "text", "source", "lang")
-    pool = bounded_sample(columns.join(judged, "doc_id", "left_anti").select("doc_id"), "doc_id", UNLABELLED_ROWS)
-    return train_quality(columns.join(F.broadcast(sample), "doc_id"), columns.join(F.broadcast(pool), "doc_id"))
+    return train_quality(columns.join(F.broadcast(sample), "doc_id"), columns.join(judged, "doc_id", "left_anti"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
