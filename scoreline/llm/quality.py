@@ -161,13 +161,14 @@ def choose_lessons(scored: DataFrame, share: float) -> DataFrame:
     return scored.select("doc_id", *lessons).where("text_lesson is not null or page_lesson is not null")
 
 
-def train_quality(labelled: DataFrame, unlabelled: DataFrame) -> dict[str, np.ndarray]:
+def train_quality(labelled: DataFrame, documents: DataFrame, judged: DataFrame) -> dict[str, np.ndarray]:
     """Co-train both classifiers.
 
-    Both frames need ``doc_id, text, source, lang``, the first also
+    The first two frames need ``doc_id, text, source, lang``, the first also
     ``quality`` (1 good, 0 bad; rows with a null label teach nothing).  The
-    labelled rows must fit one task; the others are scored in Spark in every
-    round, and any of them can become a lesson.
+    labelled rows must fit one task.  All ``documents`` are scored in every
+    round, and any whose ``doc_id`` isn't in ``judged`` can become a lesson.
+    Only ids and scores are shuffled for that, no texts.
     """
     ship_package(labelled.sparkSession)
     columns = ["doc_id", "text", "source", "lang"]
@@ -179,10 +180,13 @@ def train_quality(labelled: DataFrame, unlabelled: DataFrame) -> dict[str, np.nd
         "labelled-documents",
     )
     model = train_in_one_task(rows, "doc_id", _train_views)
-    others = unlabelled.select(*columns)
+    others = documents.select(*columns)
     for step in range(ROUNDS if model else 0):
-        scored = score_quality(others, model).select("doc_id", "text_quality", "page_quality")
-        lessons = choose_lessons(materialize(scored, "unlabelled-scores"), CONFIDENT_SHARE * (step + 1))
+        scored = materialize(
+            score_quality(others, model).select("doc_id", "text_quality", "page_quality"), "interim-scores"
+        )
+        unlabelled = materialize(scored.join(judged.select("doc_id"), "doc_id", "left_anti"), "unlabelled-scores")
+        lessons = choose_lessons(unlabelled, CONFIDENT_SHARE * (step + 1))
         taught = others.join(F.broadcast(lessons), "doc_id").withColumn("quality", nothing)
         model = train_in_one_task(rows.unionByName(taught), "doc_id", _train_views)
     return model
@@ -227,7 +231,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> dict[str, np.ndarr
     judged = labels.filter("doc_id is not null and quality is not null").select("doc_id", "quality")
     sample = bounded_sample(judged, "doc_id", LABELLED_ROWS)
     columns = documents.select("doc_id", "text", "source", "lang")
-    return train_quality(columns.join(F.broadcast(sample), "doc_id"), columns.join(judged, "doc_id", "left_anti"))
+    return train_quality(columns.join(F.broadcast(sample), "doc_id"), columns, judged)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
