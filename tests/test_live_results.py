@@ -53,3 +53,12 @@ def test_panes_end_at_final_totals(spark, sf001):
     )
     user_final = streams.user_leaderboard(spark, sf001).select("user", "total_score")
     assert user_last.exceptAll(user_final).count() == 0
+
+
+def test_refreshes_deal_messages_out_by_id_before_looking_for_copies(spark, sf0001, monkeypatch):
+    # Refreshes follow arrival alone: nothing is staged to find out what was late.
+    monkeypatch.setattr(streams, "seen_events", None)
+    assert streams.user_leaderboard_panes(spark, sf0001).count() > 0
+    plan = streams.messages(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("Exchange hashpartitioning(message_id", 1)[1]
+    assert "Aggregate" not in before_shuffle and "Exchange" not in before_shuffle
