@@ -62,3 +62,16 @@ def test_refreshes_deal_messages_out_by_id_before_looking_for_copies(spark, sf00
     plan = streams.messages(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     before_shuffle = plan.split("Exchange hashpartitioning(message_id", 1)[1]
     assert "Aggregate" not in before_shuffle and "Exchange" not in before_shuffle
+
+
+def test_both_boards_come_from_one_parse(spark, sf0001, monkeypatch):
+    parsed = []
+
+    def parse(messages, parse=streams.parse_game_messages):
+        parsed.append(messages)
+        return parse(messages)
+
+    monkeypatch.setattr(streams, "parse_game_messages", parse)
+    monkeypatch.setattr(streams, "_staged_events", {})
+    boards = streams.leaderboard(spark, sf0001).groupBy("board").count().collect()
+    assert {row.board for row in boards} == {"team", "user"} and len(parsed) == 1
