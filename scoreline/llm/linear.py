@@ -166,6 +166,9 @@ def train_in_one_task(
         rows = list(batches)
         if rows:
             model = train(pa.Table.from_batches(rows))
+            # The worker lives on for other tasks; it should not keep the sample's memory.
+            rows.clear()
+            pa.default_memory_pool().release_unused()
             yield pa.RecordBatch.from_pydict(
                 {"name": list(model), "value": [np.asarray(v, np.float64).tobytes() for v in model.values()]}
             )
